@@ -68,7 +68,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        v = round(v, 6)
+        return 0.0 if v == 0 else v
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v
