@@ -19,7 +19,9 @@ ALNUM_TOKEN_PATTERN = "[a-z0-9]+"
 # Maximal runs of ASCII letters, matched before lower-casing.
 ALPHA_TOKEN_PATTERN = "[A-Za-z]+"
 # White space stripped around raw key/value lines: space, tab, CR, LF, VT, FF.
-EDGE_WHITESPACE_PATTERN = "^[ \\t\\r\\n\\x0B\\f]+|[ \\t\\r\\n\\x0B\\f]+$"
+EDGE_WHITESPACE = " \\t\\r\\n\\x0B\\f"
+# The narrower set a line-oriented mapper output is stripped of: space, tab, CR, LF.
+LINE_WHITESPACE = " \\t\\r\\n"
 # A line counts as blank when it holds only space, tab, CR or LF.
 BLANK_LINE_PATTERN = "^[ \\t\\r\\n]*$"
 
@@ -57,9 +59,13 @@ def base_name(uri: Column | str) -> Column:
     return F.substring_index(_col(uri), "/", -1)
 
 
-def strip_whitespace(c: Column | str) -> Column:
-    """Strip spaces, tabs, carriage returns, line feeds, vertical tabs and form feeds."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE_PATTERN, "")
+def strip_whitespace(c: Column | str, chars: str = EDGE_WHITESPACE) -> Column:
+    """Strip leading and trailing characters of the regex class ``chars``.
+
+    The default removes spaces, tabs, carriage returns, line feeds, vertical
+    tabs and form feeds (``trim`` alone would remove only spaces).
+    """
+    return F.regexp_replace(_col(c), f"^[{chars}]+|[{chars}]+$", "")
 
 
 def is_blank(line: Column | str) -> Column:

@@ -14,8 +14,10 @@ than the extra jobs.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import shared_root
 
@@ -50,6 +52,40 @@ def global_row_number(df: DataFrame, order_by: list[Column], name: str = "rank")
     return numbered.drop(_PART, _MID, "__first", "__offset")
 
 
+def ordered_prefix_sum(df: DataFrame, order_by: list[Column], weight: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows strictly before each row in ``order_by`` order.
+
+    Same scheme as :func:`global_row_number`: a distributed sort, one weight
+    total per sorted partition, a running sum over that small table, and a
+    broadcast of the per-partition bases.  Inside each partition the running
+    sum is continued over the Arrow batches in order, so no second shuffle
+    is needed.  ``order_by`` must be a total order.
+    """
+    shared_root(df.sparkSession)
+    tagged = (
+        df.orderBy(*order_by).select("*", F.spark_partition_id().alias(_PART)).checkpoint(eager=True)
+    )
+    sizes = tagged.groupBy(_PART).agg(F.sum(weight).alias("__w"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select(_PART, F.coalesce(F.sum("__w").over(before), F.lit(0)).cast("long").alias("__base"))
+    joined = tagged.join(F.broadcast(bases), _PART)
+    out_schema = T.StructType(
+        [f for f in joined.schema.fields] + [T.StructField(name, T.LongType(), False)]
+    )
+
+    def running(batches):
+        done = 0
+        for pdf in batches:
+            w = pdf[weight].astype("int64")
+            cum = w.cumsum()
+            pdf[name] = (pdf["__base"].astype("int64") + done + cum - w).astype("int64")
+            if len(pdf):
+                done += int(cum.iloc[-1])
+            yield pdf
+
+    return joined.mapInPandas(running, out_schema).drop(_PART, "__base")
+
+
 def small_row_number(df: DataFrame, order_by: list[Column], name: str = "rank") -> DataFrame:
     """Row number over a DataFrame known to hold only a handful of rows."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)))
