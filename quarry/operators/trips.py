@@ -96,7 +96,7 @@ def monthly_metrics(curated: DataFrame, month: int) -> DataFrame:
     )
 
 
-def _expensive_order() -> list[Column]:
+def expensive_order() -> list[Column]:
     return [
         F.desc_nulls_last("total_amount"),
         F.asc_nulls_last(PICKUP),
@@ -110,8 +110,8 @@ def expensive_trips(curated: DataFrame, k: int = 10) -> DataFrame:
     ``orderBy().limit()`` plans as a top-k (``TakeOrderedAndProject``): each
     task keeps only its k best rows, so nothing is fully sorted.
     """
-    head = curated.select(PICKUP, "trip_distance", "total_amount").orderBy(*_expensive_order()).limit(k)
-    return small_row_number(head, _expensive_order())
+    head = curated.select(PICKUP, "trip_distance", "total_amount").orderBy(*expensive_order()).limit(k)
+    return small_row_number(head, expensive_order())
 
 
 def monthly_hourly_metrics(curated: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def top_expensive_trips_per_month(curated: DataFrame, k: int = 10) -> DataFrame:
     A ``row_number() <= k`` filter lets Spark insert a partial window group
     limit before the shuffle, so each task sends at most k rows per month.
     """
-    w = Window.partitionBy("pickup_month").orderBy(*_expensive_order())
+    w = Window.partitionBy("pickup_month").orderBy(*expensive_order())
     return (
         curated.select("pickup_month", PICKUP, "trip_distance", "total_amount")
         .withColumn("rank", F.row_number().over(w))

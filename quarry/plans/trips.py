@@ -124,7 +124,7 @@ _STAGED = """VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_co
   mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
   Airport_fee, cbd_congestion_fee"""
 _CONVERTED = "make_timestamp((tpep_pickup_datetime // 1000000) * 1000000)"
-_CURATED_CTE = f"""conv AS (
+CURATED_CTE = f"""conv AS (
   SELECT {_CONVERTED} AS tpep_pickup_datetime, trip_distance, payment_type, total_amount
   FROM trip_records
 ),
@@ -138,35 +138,35 @@ _KEPT_CTE = f"""kept AS (
 
 SCAN_STAGED_TRIPS_SQL = f"SELECT {_STAGED} FROM trip_records"
 
-TRIP_PICKUP_CONVERSION_SQL = f"WITH {_CURATED_CTE} SELECT * FROM conv"
+TRIP_PICKUP_CONVERSION_SQL = f"WITH {CURATED_CTE} SELECT * FROM conv"
 
-TRIPS_IN_YEAR_SQL = f"""WITH {_CURATED_CTE}
+TRIPS_IN_YEAR_SQL = f"""WITH {CURATED_CTE}
 SELECT tpep_pickup_datetime, trip_distance, payment_type, total_amount FROM cur"""
 
-TRIPS_IN_MONTH_SQL = f"WITH {_CURATED_CTE} SELECT * FROM cur WHERE pickup_month = 1"
+TRIPS_IN_MONTH_SQL = f"WITH {CURATED_CTE} SELECT * FROM cur WHERE pickup_month = 1"
 
-CURATED_TABLE_SQL = f"WITH {_CURATED_CTE} SELECT * FROM cur"
+CURATED_TABLE_SQL = f"WITH {CURATED_CTE} SELECT * FROM cur"
 
-METRICS_SUMMARY_SQL = f"""WITH {_CURATED_CTE}
+METRICS_SUMMARY_SQL = f"""WITH {CURATED_CTE}
 SELECT count(*)::BIGINT AS total_trips, avg(trip_distance) AS avg_distance FROM cur"""
 
-TRAFFIC_HOURS_SQL = f"""WITH {_CURATED_CTE},
+TRAFFIC_HOURS_SQL = f"""WITH {CURATED_CTE},
 h AS (SELECT hour(tpep_pickup_datetime)::INTEGER AS traffic_hour, count(*)::BIGINT AS total_trips
       FROM cur GROUP BY 1)
 SELECT traffic_hour, total_trips,
        (row_number() OVER (ORDER BY total_trips DESC, traffic_hour))::INTEGER AS rank FROM h"""
 
-PAYMENT_METHODS_SQL = f"""WITH {_CURATED_CTE}
+PAYMENT_METHODS_SQL = f"""WITH {CURATED_CTE}
 SELECT payment_type, count(*)::BIGINT AS usage_count FROM cur GROUP BY payment_type"""
 
 _MONTH_METRICS = """WITH {cte}
 SELECT hour(tpep_pickup_datetime)::INTEGER AS hour, avg(total_amount) AS avg_cost,
        avg(trip_distance) AS avg_distance
 FROM cur WHERE pickup_month = {month} GROUP BY 1"""
-JANUARY_METRICS_SQL = _MONTH_METRICS.format(cte=_CURATED_CTE, month=1)
-FEBRUARY_METRICS_SQL = _MONTH_METRICS.format(cte=_CURATED_CTE, month=2)
+JANUARY_METRICS_SQL = _MONTH_METRICS.format(cte=CURATED_CTE, month=1)
+FEBRUARY_METRICS_SQL = _MONTH_METRICS.format(cte=CURATED_CTE, month=2)
 
-EXPENSIVE_TRIPS_SQL = f"""WITH {_CURATED_CTE},
+EXPENSIVE_TRIPS_SQL = f"""WITH {CURATED_CTE},
 r AS (SELECT tpep_pickup_datetime, trip_distance, total_amount,
              (row_number() OVER (ORDER BY total_amount DESC NULLS LAST,
                                  tpep_pickup_datetime ASC NULLS LAST,
@@ -174,30 +174,30 @@ r AS (SELECT tpep_pickup_datetime, trip_distance, total_amount,
       FROM cur)
 SELECT * FROM r WHERE rank <= 10"""
 
-MONTHLY_HOURLY_METRICS_SQL = f"""WITH {_CURATED_CTE}
+MONTHLY_HOURLY_METRICS_SQL = f"""WITH {CURATED_CTE}
 SELECT pickup_month, hour(tpep_pickup_datetime)::INTEGER AS hour, count(*)::BIGINT AS trips,
        avg(total_amount) AS avg_cost, avg(trip_distance) AS avg_distance
 FROM cur GROUP BY 1, 2"""
 
-TRIPS_PER_MONTH_SQL = f"""WITH {_CURATED_CTE}
+TRIPS_PER_MONTH_SQL = f"""WITH {CURATED_CTE}
 SELECT pickup_month, count(*)::BIGINT AS trips,
        round(sum(total_amount)::DECIMAL(38, 10), 2)::DOUBLE AS total_amount_sum
 FROM cur GROUP BY 1"""
 
-HOURLY_TRAFFIC_BY_MONTH_SQL = f"""WITH {_CURATED_CTE},
+HOURLY_TRAFFIC_BY_MONTH_SQL = f"""WITH {CURATED_CTE},
 h AS (SELECT pickup_month, hour(tpep_pickup_datetime)::INTEGER AS hour, count(*)::BIGINT AS total_trips
       FROM cur GROUP BY 1, 2)
 SELECT pickup_month, hour, total_trips,
        (row_number() OVER (PARTITION BY pickup_month ORDER BY total_trips DESC, hour))::INTEGER AS rank
 FROM h"""
 
-PAYMENT_SHARE_BY_MONTH_SQL = f"""WITH {_CURATED_CTE},
+PAYMENT_SHARE_BY_MONTH_SQL = f"""WITH {CURATED_CTE},
 p AS (SELECT pickup_month, payment_type, count(*)::BIGINT AS usage_count FROM cur GROUP BY 1, 2)
 SELECT pickup_month, payment_type, usage_count,
        usage_count / sum(usage_count) OVER (PARTITION BY pickup_month) AS share
 FROM p"""
 
-TOP_EXPENSIVE_TRIPS_PER_MONTH_SQL = f"""WITH {_CURATED_CTE},
+TOP_EXPENSIVE_TRIPS_PER_MONTH_SQL = f"""WITH {CURATED_CTE},
 r AS (SELECT pickup_month,
              (row_number() OVER (PARTITION BY pickup_month
                                  ORDER BY total_amount DESC NULLS LAST,
@@ -240,7 +240,7 @@ SELECT hour, count(*)::BIGINT AS trips, count(CASE WHEN d < 0 THEN 1 END)::BIGIN
        avg(CASE WHEN d >= 0 THEN d END) AS avg_duration_s
 FROM d GROUP BY hour"""
 
-TRIP_TOTAL_LINEAR_FIT_SQL = f"""WITH {_CURATED_CTE}
+TRIP_TOTAL_LINEAR_FIT_SQL = f"""WITH {CURATED_CTE}
 SELECT regr_count(total_amount, trip_distance)::BIGINT AS rows_used,
        regr_slope(total_amount, trip_distance) AS slope,
        regr_intercept(total_amount, trip_distance) AS intercept,
