@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import sketches
 from quarry.operators import text as ops
-from quarry.session import read_table
+from quarry.session import read_table, spread
+from quarry.sources.text import parse_kv_pairs
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus as lines: ``(file_uri, line_no, line)``."""
-    return read_table(spark, tables_dir, "corpus_lines").select("file_uri", "line_no", "line")
+    return spread(read_table(spark, tables_dir, "corpus_lines").select("file_uri", "line_no", "line"))
 
 
 def token_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +91,19 @@ def duplicate_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.duplicate_corpus_lines(corpus(spark, tables_dir))
 
 
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_vocabulary_size(corpus(spark, tables_dir))
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return sketches.approx_top_words(corpus(spark, tables_dir), k)
+
+
+def scan_kv_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ``key<TAB>value`` mapper lines of ``posting_lines`` parsed into pairs."""
+    return parse_kv_pairs(read_table(spark, tables_dir, "posting_lines"), "line")
+
+
 # --- The same results in SQL over the raw tables -------------------------------------------
 # DuckDB lower-cases U+0130 to a plain "i"; the JVM gives "i" plus U+0307 (combining dot),
 # which then separates tokens.  The SQL spells the JVM mapping out before lower().
@@ -203,3 +218,11 @@ FROM corpus_lines
 WHERE NOT regexp_matches(line, '^[ \\t\\r\\n]*$')
 GROUP BY line HAVING count(*) >= 2
 """
+
+SCAN_KV_PAIRS_SQL = """
+WITH s AS (
+  SELECT regexp_replace(line, '^[ \\t\\r\\n\\x0B\\f]+|[ \\t\\r\\n\\x0B\\f]+$', '', 'g') AS s
+  FROM posting_lines
+)
+SELECT s[1:strpos(s, chr(9)) - 1] AS key, s[strpos(s, chr(9)) + 1:] AS value FROM s WHERE strpos(s, chr(9)) > 0
+"""
