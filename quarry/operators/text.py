@@ -140,30 +140,31 @@ def document_frequency(corpus: DataFrame) -> DataFrame:
 def file_token_totals(corpus: DataFrame) -> DataFrame:
     """Per file: lines, blank lines, token occurrences, distinct words and UTF-8 bytes.
 
-    Line-level totals and distinct words are two aggregations keyed by
-    ``file_uri``; both outputs are one row per file, so joining them is cheap.
-    Files without tokens keep a row with zeros.
+    One scan and one tokenization.  Every line is exploded into its tokens
+    (a line without tokens keeps one row with a null word), and the line's
+    own figures ride on its first row only.  A first aggregation by file and
+    word folds repeats map-side; a second by file adds up lines, bytes and
+    tokens and counts the distinct words.  Files without tokens keep a row.
     """
-    with_tokens = corpus.select("file_uri", "line", alnum_tokens("line").alias("tokens"))
-    per_line = with_tokens.groupBy("file_uri").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(is_blank("line"), 1).otherwise(0)).cast("long").alias("blank_lines"),
-        F.sum(F.size("tokens")).cast("long").alias("tokens"),
-        F.sum(utf8_weight("line")).cast("long").alias("utf8_bytes"),
+    per_line = corpus.select(
+        "file_uri",
+        is_blank("line").cast("int").alias("blank"),
+        utf8_weight("line").alias("bytes"),
+        F.posexplode_outer(alnum_tokens("line")).alias("pos", "word"),
     )
-    distinct_words = (
-        with_tokens.select("file_uri", F.explode("tokens").alias("word"))
-        .distinct()
-        .groupBy("file_uri")
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_word = per_line.groupBy("file_uri", "word").agg(
+        F.count("word").alias("n"),
+        F.sum(F.when(first, 1).otherwise(0)).alias("lines"),
+        F.sum(F.when(first, F.col("blank")).otherwise(0)).alias("blank_lines"),
+        F.sum(F.when(first, F.col("bytes")).otherwise(0)).alias("utf8_bytes"),
     )
-    return per_line.join(distinct_words, "file_uri", "left").select(
-        "file_uri",
-        "lines",
-        "blank_lines",
-        "tokens",
-        F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"),
-        "utf8_bytes",
+    return per_word.groupBy("file_uri").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("blank_lines").cast("long").alias("blank_lines"),
+        F.sum("n").cast("long").alias("tokens"),
+        F.count("word").alias("distinct_words"),
+        F.sum("utf8_bytes").cast("long").alias("utf8_bytes"),
     )
 
 

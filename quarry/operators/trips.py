@@ -165,15 +165,16 @@ def top_expensive_trips_per_month(curated: DataFrame, k: int = 10) -> DataFrame:
 def trips_by_pickup_zone(kept: DataFrame) -> DataFrame:
     """``(PULocationID, trips, revenue, avg_distance, share)`` over year-kept staged rows.
 
-    The grand total is a scalar subquery, so no join or single-partition
-    window is needed for the share.
+    The grand total is a scalar subquery over the per-zone table, so the
+    share needs no join and no single-partition window, and Spark reuses
+    the per-zone shuffle for it instead of scanning again.
     """
     per_zone = kept.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue"),
         F.avg("trip_distance").alias("avg_distance"),
     )
-    total = kept.select(F.count(F.lit(1))).scalar()
+    total = per_zone.select(F.sum("trips")).scalar()
     return per_zone.withColumn("share", F.col("trips") / total)
 
 
