@@ -1,11 +1,16 @@
-"""Incremental loads: month refresh of the curated table and per-file upserts of text stores.
-
-Both stores are folders of Parquet partitions that a load rewrites
-selectively with dynamic partition overwrite; untouched partitions are never
-read or written.  Rows that a load rewrites are first materialized with a
-checkpoint in the shared checkpoint folder, so a load never reads the files it
-is replacing, and the stored rows carry the key of the load that wrote them,
-which makes a repeated load a replacement rather than an addition.
+"""Incremental loads that write only new data.
+
+* Curated trips are loaded batch by batch into folders
+  ``pickup_month=<m>/batch_id=<b>``.  A load overwrites only its own batch
+  folders (dynamic partition overwrite), so existing months are never read or
+  rewritten, late rows simply add a folder to their month, and a retried load
+  replaces what its failed attempt left.  A ledger of loaded batches makes a
+  reload a no-op.
+* Per-file text stores are logs: every merge appends its per-file word
+  counts under ``postings/load=<n>`` and the files it delivered under
+  ``versions/load=<n>``.  The current state of a file is its rows from the
+  latest load that delivered it, so a re-delivered file replaces its earlier
+  counts and a file delivered empty disappears, without rewriting anything.
 """
 
 from __future__ import annotations
@@ -16,8 +21,6 @@ from pyspark.sql import functions as F
 from quarry.functions.text import posting_list
 from quarry.operators import text as text_ops
 from quarry.operators import trips as trip_ops
-from quarry.session import shared_root
-from quarry.sinks.files import write_partitioned
 from quarry.sources.trips import CURATED_COLUMNS, PARTITION_COLUMN
 
 LEDGER_FOLDER = "_loaded_batches"
@@ -41,31 +44,25 @@ def batch_loaded(spark: SparkSession, target: str, batch_id: str) -> bool:
 
 
 def load_trip_batch(staged_batch: DataFrame, target: str, batch_id: str, year: int = 2026) -> bool:
-    """Merge one staged batch into the month-partitioned curated table at ``target``.
-
-    Only the months the batch touches are rewritten: their stored rows from
-    other batches are kept and this batch's rows are (re)placed.  Loaded
-    batch ids are recorded beside the data, so loading a batch again is a
-    no-op; and because stored rows carry their batch id, even a load that
-    failed after writing but before recording replaces its own rows on retry.
-    Returns False when the batch had been loaded already.
+    """Add one staged batch to the month-partitioned curated table at ``target``.
+
+    The batch's curated rows go to ``pickup_month=<m>/batch_id=<batch_id>``
+    for every month they touch; rows other batches placed there stay as they
+    are.  Returns False, doing nothing, when the ledger shows the batch as
+    loaded.  A load that failed before recording itself is retried by simply
+    loading again: it overwrites only its own folders.
     """
     spark = staged_batch.sparkSession
-    shared_root(spark)
     if batch_loaded(spark, target, batch_id):
         return False
     fresh = trip_ops.curate(staged_batch, year).withColumn("batch_id", F.lit(batch_id))
-    months = fresh.select(PARTITION_COLUMN).distinct()
-    merged = fresh
-    if _exists(spark, target):
-        kept = (
-            spark.read.parquet(target)
-            .join(months, PARTITION_COLUMN, "left_semi")
-            .where(F.col("batch_id") != F.lit(batch_id))
-        )
-        merged = kept.unionByName(fresh)
-    merged = merged.select(*CURATED_COLUMNS, "batch_id", PARTITION_COLUMN).checkpoint(eager=True)
-    write_partitioned(merged, target, PARTITION_COLUMN, "parquet", "present")
+    (
+        fresh.select(*CURATED_COLUMNS, PARTITION_COLUMN, "batch_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN, "batch_id")
+        .parquet(target)
+    )
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
         f"{target.rstrip('/')}/{LEDGER_FOLDER}"
     )
@@ -80,65 +77,62 @@ def read_refreshed_trips(spark: SparkSession, target: str) -> DataFrame:
 # --- Per-file text stores ---------------------------------------------------------------------
 
 
-def file_bucket(file_col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(file_col)), F.lit(buckets)).cast("int")
+def _next_load(spark: SparkSession, store: str) -> int:
+    versions = f"{store.rstrip('/')}/versions"
+    if not _exists(spark, versions):
+        return 1
+    latest = spark.read.parquet(versions).agg(F.max("load")).collect()[0][0]
+    return 1 if latest is None else int(latest) + 1
 
 
 def merge_file_counts(
     store: str,
     new_lines: DataFrame,
     delivered_files: DataFrame | None = None,
-    buckets: int = 64,
-) -> None:
-    """Upsert per-file word counts ``(file, word, count)`` for the delivered files.
+    load: int | None = None,
+) -> int:
+    """Merge per-file word counts ``(file, word, count)`` of the delivered files into ``store``.
 
     ``delivered_files`` (column ``file_uri``) lists every file of the batch,
     including files delivered with no lines; it defaults to the files of
-    ``new_lines``.  A delivered file's earlier rows are replaced by its new
-    counts, so re-delivering a file never adds to it and an emptied file
-    disappears.  The store is partitioned by a hash bucket of the file, and
-    only buckets holding a delivered file are rewritten.  Every rewritten
-    bucket keeps one marker row with a null file so that a bucket whose files
-    all became empty is still rewritten.
+    ``new_lines``.  ``load`` numbers the merge and must grow from merge to
+    merge; by default it is one more than the last recorded load.  Postings
+    are written before versions, so a merge interrupted in between leaves
+    only unreferenced rows and the store unchanged.  Returns the load number.
     """
     spark = new_lines.sparkSession
-    shared_root(spark)
+    load = _next_load(spark, store) if load is None else load
     if delivered_files is None:
         delivered_files = new_lines.select("file_uri")
-    delivered = delivered_files.select(F.col("file_uri").alias("file")).distinct()
-    delivered = delivered.withColumn("bucket", file_bucket("file", buckets))
-    touched = delivered.select("bucket").distinct()
-    fresh = text_ops.term_frequencies(new_lines).withColumn("bucket", file_bucket("file", buckets))
-    markers = touched.select(
-        F.lit(None).cast("string").alias("file"),
-        F.lit(None).cast("string").alias("word"),
-        F.lit(0).cast("long").alias("count"),
-        "bucket",
+    counts = text_ops.term_frequencies(new_lines).withColumn("load", F.lit(load))
+    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(
+        f"{store.rstrip('/')}/postings"
+    )
+    delivered = delivered_files.select(F.col("file_uri").alias("file")).distinct().withColumn("load", F.lit(load))
+    delivered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(
+        f"{store.rstrip('/')}/versions"
     )
-    merged = fresh.unionByName(markers)
-    if _exists(spark, store):
-        kept = (
-            spark.read.parquet(store)
-            .join(touched, "bucket", "left_semi")
-            .where(F.col("file").isNotNull())
-            .join(delivered.select("file"), "file", "left_anti")
-        )
-        merged = kept.select("file", "word", "count", "bucket").unionByName(merged)
-    merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, store, "bucket", "parquet", "present")
+    return load
 
 
 def stored_file_counts(spark: SparkSession, store: str) -> DataFrame:
-    """``(file, word, count)`` rows of a per-file count store."""
-    return spark.read.parquet(store).where(F.col("file").isNotNull()).select("file", "word", "count")
+    """``(file, word, count)``: each file's rows from the latest load that delivered it.
+
+    The latest-load table has one row per file; the join on ``(file, load)``
+    is an ordinary shuffle join that adaptive execution may broadcast when
+    that table turns out small.
+    """
+    latest = spark.read.parquet(f"{store.rstrip('/')}/versions").groupBy("file").agg(F.max("load").alias("load"))
+    postings = spark.read.parquet(f"{store.rstrip('/')}/postings")
+    return postings.join(latest, ["file", "load"], "left_semi").select("file", "word", "count")
 
 
 def word_totals_from_store(spark: SparkSession, store: str) -> DataFrame:
-    """``(word, total_occurrences)`` summed over the stored per-file counts."""
+    """``(word, total_occurrences)`` summed over the current per-file counts."""
     return text_ops.word_count_from_frequencies(stored_file_counts(spark, store))
 
 
 def index_from_store(spark: SparkSession, store: str) -> DataFrame:
-    """``(word, file_list)``: the inverted index of full URIs over the stored postings."""
+    """``(word, file_list)``: the inverted index of full URIs over the current postings."""
     postings = stored_file_counts(spark, store)
     return postings.groupBy("word").agg(posting_list(F.collect_list("file")).alias("file_list"))
