@@ -254,3 +254,18 @@ TRIP_YEAR_QUARANTINE_SQL = f"""SELECT CASE WHEN tpep_pickup_datetime IS NULL THE
                    ELSE 'outside_year' END AS reason, {_STAGED}
 FROM trip_records
 WHERE tpep_pickup_datetime IS NULL OR year({_CONVERTED}) <> 2026"""
+
+
+def _profile_select(column: str, numeric: bool) -> str:
+    neg = f"count(*) FILTER (WHERE {column} < 0)" if numeric else "0"
+    zero = f"count(*) FILTER (WHERE {column} = 0)" if numeric else "0"
+    return (
+        f"SELECT '{column}' AS column, count(*)::BIGINT AS rows, (count(*) - count({column}))::BIGINT AS nulls, "
+        f"({neg})::BIGINT AS negatives, ({zero})::BIGINT AS zeros, "
+        f"count(DISTINCT {column})::BIGINT AS distinct_values FROM trip_records"
+    )
+
+
+STAGED_TRIP_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_select(c.strip(), c.strip() != "store_and_fwd_flag") for c in _STAGED.split(",")
+)

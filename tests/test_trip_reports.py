@@ -40,3 +40,8 @@ def test_matches_sql_sf001(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_odd(spark, odd, name, sql):
     assert_same_rows(getattr(plans, name)(spark, odd), sql, odd)
+
+
+def test_quality_profile_matches_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_same_rows(plans.staged_trip_quality_profile(spark, d), plans.STAGED_TRIP_QUALITY_PROFILE_SQL, d)
