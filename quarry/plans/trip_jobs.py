@@ -108,12 +108,19 @@ def run_trip_reports(curated: DataFrame, base: str) -> None:
 
 
 def read_report_row_counts(spark: SparkSession, base: str) -> DataFrame:
-    """``(report, row_count)``: data rows in each written report file."""
-    counted = None
-    for name in REPORT_NAMES:
-        rows = spark.read.option("header", True).csv(f"{base}/{name}").select(F.lit(name).alias("report"))
-        counted = rows if counted is None else counted.unionByName(rows)
-    totals = counted.groupBy("report").agg(F.count(F.lit(1)).alias("row_count"))
+    """``(report, row_count)``: data rows in each written report file.
+
+    All report folders are read in one text scan; each file's first line is
+    its header, so a report's data rows are its lines minus one per file.
+    """
+    paths = [f"{base.rstrip('/')}/{name}" for name in REPORT_NAMES]
+    lines = spark.read.text(paths).select(
+        F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)/[^/]+$", 1).alias("report"),
+        F.col("_metadata.file_path").alias("file"),
+    )
+    totals = lines.groupBy("report").agg(
+        (F.count(F.lit(1)) - F.count_distinct("file")).alias("row_count")
+    )
     names = spark.createDataFrame([(n,) for n in REPORT_NAMES], "report string")
     return names.join(totals, "report", "left").select(
         "report", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
