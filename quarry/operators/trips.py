@@ -282,3 +282,39 @@ def quality_profile(staged: DataFrame) -> DataFrame:
         "rows",
         f"stack({len(STAGING_COLUMNS)}, {entries}) AS (column, nulls, negatives, zeros, distinct_values)",
     ).select("column", "rows", "nulls", "negatives", "zeros", "distinct_values")
+
+
+def zone_pair_flows(kept: DataFrame) -> DataFrame:
+    """``(PULocationID, DOLocationID, trips, revenue, avg_distance, share)`` per zone pair.
+
+    ``share`` is the pair's part of all kept trips.  A hot pickup zone
+    spreads over its drop-off zones, and map-side partial aggregation folds
+    each task's rows to one per pair before the shuffle, so no reducer
+    receives the hot zone's raw rows.  The grand total is a scalar over the
+    aggregated table, so the share needs no join and no global window.
+    """
+    per_pair = kept.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.avg("trip_distance").alias("avg_distance"),
+    )
+    total = per_pair.select(F.sum("trips")).scalar()
+    return per_pair.withColumn("share", F.col("trips") / total)
+
+
+def monthly_fare_component_drift(kept: DataFrame) -> DataFrame:
+    """Per pickup month: rows, the mean of each charged component and of the reconciliation gap.
+
+    A component's mean ignores its nulls; ``mean_difference`` is the mean
+    of ``total_amount`` minus the sum of components (nulls counted as 0)
+    over rows with a total.  One aggregation pass, partial per task.
+    """
+    raw_sum = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in FARE_COMPONENTS), F.lit(0.0))
+    gap = F.col("total_amount") - raw_sum
+    return kept.groupBy(month_of(micros_to_timestamp(PICKUP)).alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[F.avg(c).alias(f"mean_{c.lower()}") for c in FARE_COMPONENTS],
+        F.avg("total_amount").alias("mean_total_amount"),
+        F.avg(gap).alias("mean_difference"),
+        F.count(F.when(F.abs(gap) > F.lit(0.005), 1)).alias("mismatched_rows"),
+    )

@@ -118,6 +118,14 @@ def duplicate_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.duplicate_trip_rows(staged(spark, tables_dir))
 
 
+def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.zone_pair_flows(ops.in_year(staged(spark, tables_dir), YEAR))
+
+
+def monthly_fare_component_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.monthly_fare_component_drift(ops.in_year(staged(spark, tables_dir), YEAR))
+
+
 # --- The same results in SQL over the raw table --------------------------------------------
 _STAGED = """VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
   RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra,
@@ -269,3 +277,20 @@ def _profile_select(column: str, numeric: bool) -> str:
 STAGED_TRIP_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
     _profile_select(c.strip(), c.strip() != "store_and_fwd_flag") for c in _STAGED.split(",")
 )
+
+ZONE_PAIR_FLOWS_SQL = f"""WITH {_KEPT_CTE}
+SELECT PULocationID, DOLocationID, count(*)::BIGINT AS trips, sum(total_amount) AS revenue,
+       avg(trip_distance) AS avg_distance, count(*) / (SELECT count(*) FROM kept) AS share
+FROM kept GROUP BY PULocationID, DOLocationID"""
+
+_COMPONENTS = [
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "congestion_surcharge", "Airport_fee", "cbd_congestion_fee",
+]
+_GAP = "total_amount - (" + " + ".join(f"coalesce({c}, 0)" for c in _COMPONENTS) + ")"
+MONTHLY_FARE_COMPONENT_DRIFT_SQL = f"""WITH {_KEPT_CTE}
+SELECT month(ts)::INTEGER AS pickup_month, count(*)::BIGINT AS trips,
+       {", ".join(f"avg({c}) AS mean_{c.lower()}" for c in _COMPONENTS)},
+       avg(total_amount) AS mean_total_amount, avg({_GAP}) AS mean_difference,
+       count(*) FILTER (WHERE abs({_GAP}) > 0.005)::BIGINT AS mismatched_rows
+FROM kept GROUP BY 1"""

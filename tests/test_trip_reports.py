@@ -29,6 +29,8 @@ CASES = [
     ("trip_duration_by_hour", plans.TRIP_DURATION_BY_HOUR_SQL),
     ("trip_total_linear_fit", plans.TRIP_TOTAL_LINEAR_FIT_SQL),
     ("duplicate_trip_rows", plans.DUPLICATE_TRIP_ROWS_SQL),
+    ("zone_pair_flows", plans.ZONE_PAIR_FLOWS_SQL),
+    ("monthly_fare_component_drift", plans.MONTHLY_FARE_COMPONENT_DRIFT_SQL),
 ]
 
 
