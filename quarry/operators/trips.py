@@ -114,6 +114,59 @@ def expensive_trips(curated: DataFrame, k: int = 10) -> DataFrame:
     return small_row_number(head, expensive_order())
 
 
+def report_cube(curated: DataFrame) -> DataFrame:
+    """Counts and sums per ``(pickup_month, hour, payment_type)``, from one scan.
+
+    Reports A, B, C, E and F are sums over these cells, so the curated table
+    is read once for all five.  The cube holds at most 12 x 24 x (payment
+    codes) rows whatever the table size, and each task pre-aggregates its
+    rows before the shuffle.  Averages keep their sum and non-null count
+    apart so they can be re-added exactly.
+    """
+    return curated.groupBy("pickup_month", hour_of(PICKUP).alias("hour"), "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("trip_distance").alias("distance_sum"),
+        F.count("trip_distance").alias("distance_n"),
+        F.sum("total_amount").alias("amount_sum"),
+        F.count("total_amount").alias("amount_n"),
+    )
+
+
+def _mean(total: str, n: str) -> Column:
+    """The average of re-added cells: null when no cell had a value."""
+    return F.try_divide(F.sum(total), F.sum(n))
+
+
+def summary_from_cube(cube: DataFrame) -> DataFrame:
+    """Report A from :func:`report_cube`."""
+    return cube.agg(
+        F.coalesce(F.sum("trips"), F.lit(0)).cast("long").alias("total_trips"),
+        _mean("distance_sum", "distance_n").alias("avg_distance"),
+    )
+
+
+def traffic_hours_from_cube(cube: DataFrame) -> DataFrame:
+    """Report B from :func:`report_cube`."""
+    per_hour = cube.groupBy(F.col("hour").alias("traffic_hour")).agg(
+        F.sum("trips").cast("long").alias("total_trips")
+    )
+    return small_row_number(per_hour, [F.desc("total_trips"), F.asc("traffic_hour")])
+
+
+def payment_methods_from_cube(cube: DataFrame) -> DataFrame:
+    """Report C from :func:`report_cube`."""
+    return cube.groupBy("payment_type").agg(F.sum("trips").cast("long").alias("usage_count"))
+
+
+def monthly_metrics_from_cube(cube: DataFrame, month: int) -> DataFrame:
+    """Reports E and F from :func:`report_cube`."""
+    return (
+        cube.where(F.col("pickup_month") == F.lit(month))
+        .groupBy("hour")
+        .agg(_mean("amount_sum", "amount_n").alias("avg_cost"), _mean("distance_sum", "distance_n").alias("avg_distance"))
+    )
+
+
 def monthly_hourly_metrics(curated: DataFrame) -> DataFrame:
     """``(pickup_month, hour, trips, avg_cost, avg_distance)`` for all months at once."""
     return curated.groupBy("pickup_month", hour_of(PICKUP).alias("hour")).agg(

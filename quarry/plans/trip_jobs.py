@@ -7,15 +7,13 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import trips as ops
 from quarry.operators.ordering import small_row_number
 from quarry.plans.trips import CURATED_CTE, CURATED_TABLE_SQL, YEAR, staged
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, shared_root
 from quarry.sinks.files import read_lines_in_order, write_delimited, write_partitioned, write_single_csv
 from quarry.sources.trips import CURATED_COLUMNS, PARTITION_COLUMN, read_curated, read_staged_trips
 
@@ -86,25 +84,32 @@ REPORT_NAMES = (
 )
 
 
-def report_specs() -> dict[str, tuple[Callable[[DataFrame], DataFrame], list[Column]]]:
-    """Each named report: how it is computed from curated trips and the row order of its file."""
+def report_frames(curated: DataFrame, cube: DataFrame) -> dict[str, tuple[DataFrame, list[Column]]]:
+    """Each named report built from the small ``cube`` (or, for the top-k, from ``curated``)."""
     return {
-        "metrics_summary": (ops.metrics_summary, []),
+        "metrics_summary": (ops.summary_from_cube(cube), []),
         "traffic_hours": (
-            lambda c: ops.traffic_hours(c).drop("rank"),
+            ops.traffic_hours_from_cube(cube).drop("rank"),
             [F.desc("total_trips"), F.asc("traffic_hour")],
         ),
-        "payment_methods": (ops.payment_methods, [F.asc_nulls_last("payment_type")]),
-        "expensive_trips": (lambda c: ops.expensive_trips(c, 10).drop("rank"), ops.expensive_order()),
-        "january_metrics": (lambda c: ops.monthly_metrics(c, 1), [F.asc("hour")]),
-        "february_metrics": (lambda c: ops.monthly_metrics(c, 2), [F.asc("hour")]),
+        "payment_methods": (ops.payment_methods_from_cube(cube), [F.asc_nulls_last("payment_type")]),
+        "expensive_trips": (ops.expensive_trips(curated, 10).drop("rank"), ops.expensive_order()),
+        "january_metrics": (ops.monthly_metrics_from_cube(cube, 1), [F.asc("hour")]),
+        "february_metrics": (ops.monthly_metrics_from_cube(cube, 2), [F.asc("hour")]),
     }
 
 
 def run_trip_reports(curated: DataFrame, base: str) -> None:
-    """Write every report to ``<base>/<name>/`` as one headed CSV file, replacing earlier output."""
-    for name, (report, order) in report_specs().items():
-        write_single_csv(report(curated), f"{base}/{name}", order)
+    """Write every report to ``<base>/<name>/`` as one headed CSV file, replacing earlier output.
+
+    The curated table is scanned twice, not six times: once into the
+    month x hour x payment cube, checkpointed to the shared folder because
+    five reports read it, and once for the top-k of report D.
+    """
+    shared_root(curated.sparkSession)
+    cube = ops.report_cube(curated).checkpoint(eager=True)
+    for name, (frame, order) in report_frames(curated, cube).items():
+        write_single_csv(frame, f"{base}/{name}", order)
 
 
 def read_report_row_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -155,8 +160,8 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{fresh_dir(spark, 'csv-export')}/traffic_hours"
-    report, order = report_specs()["traffic_hours"]
-    write_single_csv(report(ops.curate(staged(spark, tables_dir))), target, order)
+    hours = ops.traffic_hours(ops.curate(staged(spark, tables_dir))).drop("rank")
+    write_single_csv(hours, target, [F.desc("total_trips"), F.asc("traffic_hour")])
     return _numbered_lines(spark, target)
 
 

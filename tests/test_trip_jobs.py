@@ -97,6 +97,38 @@ def test_trip_reports_job(spark, sf001):
     assert_same_rows(jobs.trip_reports_job(spark, sf001), jobs.TRIP_REPORTS_JOB_SQL, sf001)
 
 
+def _rows(df, digits=9):
+    return sorted(
+        (tuple(round(v, digits) if isinstance(v, float) else v for v in r) for r in df.collect()),
+        key=repr,
+    )
+
+
+def test_reports_from_cube_equal_direct_reports(spark, sf001, odd):
+    hand = spark.createDataFrame(
+        [
+            ("2026-01-01 00:10:00", None, 1, None),
+            ("2026-01-01 00:20:00", 2.0, None, 5.0),
+            ("2026-02-03 23:00:00", None, 2, None),
+        ],
+        "t string, trip_distance double, payment_type bigint, total_amount double",
+    ).select(
+        F.to_timestamp_ntz("t").alias("tpep_pickup_datetime"),
+        "trip_distance",
+        "payment_type",
+        "total_amount",
+        F.month(F.to_timestamp_ntz("t")).alias("pickup_month"),
+    )
+    empty = hand.where(F.lit(False))
+    for curated in (ops.curate(plans.staged(spark, sf001)), ops.curate(plans.staged(spark, odd)), hand, empty):
+        cube = ops.report_cube(curated)
+        assert _rows(ops.summary_from_cube(cube)) == _rows(ops.metrics_summary(curated))
+        assert _rows(ops.traffic_hours_from_cube(cube)) == _rows(ops.traffic_hours(curated))
+        assert _rows(ops.payment_methods_from_cube(cube)) == _rows(ops.payment_methods(curated))
+        for m in (1, 2):
+            assert _rows(ops.monthly_metrics_from_cube(cube, m)) == _rows(ops.monthly_metrics(curated, m))
+
+
 def test_reports_are_single_headed_csv_files_in_order(spark, sf001):
     base = _tmp("reports")
     curated = ops.curate(plans.staged(spark, sf001))
