@@ -222,3 +222,51 @@ def duplicate_corpus_lines(corpus: DataFrame) -> DataFrame:
         .agg(F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("files"))
         .where(F.col("copies") >= 2)
     )
+
+
+# Spanish letters with a diacritic, lower and upper case.  The tokenizers keep
+# only ASCII letters, so each of these splits the word it stands in.
+SPANISH_ACCENTED_LETTERS = "áéíóúüñÁÉÍÓÚÜÑ"
+# A letter outside the Latin script (Cyrillic, Greek, CJK and so on).
+OTHER_SCRIPT_LETTER = "[^\\P{L}\\p{IsLatin}]"
+# Any character that is not a letter, or an ASCII letter: removing these leaves
+# the letters the ASCII tokenizers cannot keep.
+KEPT_OR_NON_LETTER = "[^\\p{L}]|[A-Za-z]"
+
+
+def line_language_profile(corpus: DataFrame) -> DataFrame:
+    """Per file, how much of its text the ASCII tokenizers lose or misread.
+
+    ``(file_uri, lines, accented_lines, other_script_lines, separator_lines,
+    non_ascii_letters, accented_share, other_script_share, separator_share)``:
+    lines holding a Spanish accented letter, lines holding a letter of another
+    script, lines holding the ``;`` separator, the number of letters outside
+    ``A-Za-z``, and each line count as a share of the file's lines.  A null
+    line counts as a line and matches nothing.
+
+    Every figure is a per-line flag or count summed by file, so each task
+    folds its rows before the shuffle and a file with most of the corpus
+    costs no more than its share of the scan.
+    """
+    flags = corpus.select(
+        "file_uri",
+        F.coalesce(F.col("line").rlike(f"[{SPANISH_ACCENTED_LETTERS}]"), F.lit(False)).cast("int").alias("accented"),
+        F.coalesce(F.col("line").rlike(OTHER_SCRIPT_LETTER), F.lit(False)).cast("int").alias("other"),
+        F.coalesce(F.col("line").contains(";"), F.lit(False)).cast("int").alias("separator"),
+        F.length(F.regexp_replace("line", KEPT_OR_NON_LETTER, "")).alias("non_ascii"),
+    )
+    per_file = flags.groupBy("file_uri").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("accented").cast("long").alias("accented_lines"),
+        F.sum("other").cast("long").alias("other_script_lines"),
+        F.sum("separator").cast("long").alias("separator_lines"),
+        F.coalesce(F.sum("non_ascii"), F.lit(0)).cast("long").alias("non_ascii_letters"),
+    )
+    return per_file.select(
+        "*", _share("accented_lines"), _share("other_script_lines"), _share("separator_lines")
+    )
+
+
+def _share(lines_col: str) -> Column:
+    """``<kind>_lines`` as a share of all lines, named ``<kind>_share``."""
+    return (F.col(lines_col) / F.col("lines")).alias(lines_col.replace("_lines", "_share"))

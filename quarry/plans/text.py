@@ -91,6 +91,11 @@ def duplicate_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.duplicate_corpus_lines(corpus(spark, tables_dir))
 
 
+def line_language_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: lines with Spanish accents, other scripts or ``;``, and letters the tokenizers drop."""
+    return ops.line_language_profile(corpus(spark, tables_dir))
+
+
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_vocabulary_size(corpus(spark, tables_dir))
 
@@ -219,6 +224,20 @@ WHERE NOT regexp_matches(line, '^[ \\t\\r\\n]*$')
 GROUP BY line HAVING count(*) >= 2
 """
 
+LINE_LANGUAGE_PROFILE_SQL = """
+WITH f AS (
+  SELECT file_uri, count(*)::BIGINT AS lines,
+         sum(CASE WHEN regexp_matches(line, '[áéíóúüñÁÉÍÓÚÜÑ]') THEN 1 ELSE 0 END)::BIGINT AS accented_lines,
+         sum(CASE WHEN regexp_matches(line, '[^\\P{L}\\p{Latin}]') THEN 1 ELSE 0 END)::BIGINT AS other_script_lines,
+         sum(CASE WHEN contains(line, ';') THEN 1 ELSE 0 END)::BIGINT AS separator_lines,
+         coalesce(sum(length(regexp_replace(line, '[^\\p{L}]|[A-Za-z]', '', 'g'))), 0)::BIGINT AS non_ascii_letters
+  FROM corpus_lines GROUP BY file_uri
+)
+SELECT *, accented_lines / lines AS accented_share, other_script_lines / lines AS other_script_share,
+       separator_lines / lines AS separator_share
+FROM f
+"""
+
 SCAN_KV_PAIRS_SQL = """
 WITH s AS (
   SELECT regexp_replace(line, '^[ \\t\\r\\n\\x0B\\f]+|[ \\t\\r\\n\\x0B\\f]+$', '', 'g') AS s

@@ -80,19 +80,36 @@ def _key(row):
 
 
 def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+    return [tuple(r) for r in df.collect()]
+
+
+def _same_value(a, b, rel: float) -> bool:
+    """Floats within ``rel`` or 1e-6 of each other; lists element by element; others equal."""
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-6)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_same_value(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(df, sql: str, tables_dir: str, rel: float = 1e-9) -> None:
-    """Compare a DataFrame with the rows of ``sql`` in DuckDB, as multisets."""
+    """Compare a DataFrame with the rows of ``sql`` in DuckDB, as multisets.
+
+    Rows are paired by sorting on their values rounded to 6 decimals; the
+    paired values are then compared unrounded, so two results that differ
+    only in the last bits of a double never fall on opposite sides of a
+    rounding boundary.
+    """
     got = rows_of_spark(df)
-    want = [tuple(_norm(v) for v in r) for r in duck(tables_dir).execute(sql).fetchall()]
+    want = [tuple(r) for r in duck(tables_dir).execute(sql).fetchall()]
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
-    got_s, want_s = sorted(got, key=_key), sorted(want, key=_key)
-    for g, w in zip(got_s, want_s):
+
+    def order(rows):
+        return sorted(rows, key=lambda r: _key(tuple(_norm(v) for v in r)))
+
+    for g, w in zip(order(got), order(want)):
         assert len(g) == len(w)
         for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, w)
-            else:
-                assert a == b, (g, w)
+            assert _same_value(a, b, rel), (g, w)

@@ -25,6 +25,7 @@ CASES = [
     ("term_tfidf", plans.TERM_TFIDF_SQL),
     ("index_search_all_terms", plans.INDEX_SEARCH_ALL_TERMS_SQL),
     ("duplicate_corpus_lines", plans.DUPLICATE_CORPUS_LINES_SQL),
+    ("line_language_profile", plans.LINE_LANGUAGE_PROFILE_SQL),
 ]
 
 
@@ -36,3 +37,33 @@ def test_matches_sql_sf001(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_odd(spark, odd, name, sql):
     assert_same_rows(getattr(plans, name)(spark, odd), sql, odd)
+
+
+def test_line_language_profile_by_hand(spark):
+    from quarry.operators.text import line_language_profile
+
+    corpus = spark.createDataFrame(
+        [
+            ("a", "Año nuevo; vida nueva"),
+            ("a", "Привет"),
+            ("a", None),
+            ("a", ""),
+            ("b", "plain ascii 123"),
+            (None, "ÑANDÚ 日本"),
+        ],
+        "file_uri string, line string",
+    )
+    got = {r["file_uri"]: r.asDict() for r in line_language_profile(corpus).collect()}
+    assert got["a"] == {
+        "file_uri": "a",
+        "lines": 4,
+        "accented_lines": 1,
+        "other_script_lines": 1,
+        "separator_lines": 1,
+        "non_ascii_letters": 7,
+        "accented_share": 0.25,
+        "other_script_share": 0.25,
+        "separator_share": 0.25,
+    }
+    assert (got["b"]["lines"], got["b"]["accented_lines"], got["b"]["non_ascii_letters"]) == (1, 0, 0)
+    assert (got[None]["accented_lines"], got[None]["other_script_lines"], got[None]["non_ascii_letters"]) == (1, 1, 4)
