@@ -76,6 +76,18 @@ def index_from_pairs(pairs: DataFrame, file_col: str = "file") -> DataFrame:
     return pairs.groupBy("word").agg(posting_list(F.collect_list(file_col)).alias("file_list"))
 
 
+def word_totals_and_postings(frequencies: DataFrame) -> DataFrame:
+    """``(word, total_occurrences, file_list)`` from ``(file, word, count)`` in one aggregation.
+
+    The frequencies hold each ``(file, word)`` once, so the list of a word is
+    bounded by the number of files.
+    """
+    return frequencies.groupBy("word").agg(
+        F.sum("count").cast("long").alias("total_occurrences"),
+        posting_list(F.collect_list("file")).alias("file_list"),
+    )
+
+
 def inverted_index_uris(corpus: DataFrame) -> DataFrame:
     """``(word, file_list)`` with the word's distinct full URIs, sorted and comma-joined."""
     pairs = term_frequencies(corpus).select("word", "file")
