@@ -59,3 +59,38 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+_MIB = 1 << 20
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Spark settings for running these jobs over ``input_bytes`` on ``cores`` task slots.
+
+    * Scans: 512 MiB splits, so a 100 TB input is read by about 200 000 tasks
+      rather than the 800 000 of the 128 MiB default.  Each task still
+      streams its split (Parquet pages), so split size does not bound memory.
+    * Shuffles: adaptive execution starts from one partition per 512 MiB of
+      input (at least three per core, at most 100 000) and then merges small
+      ones up to 256 MiB.  Most jobs here aggregate map-side first, so their
+      shuffles are far smaller than their input and end up coalesced.
+    * Skew: adaptive skew-join splitting is on, for a key that holds a large
+      share of one side of a join.
+    * Broadcasts: only tables found under 64 MiB at run time are broadcast;
+      everything else is a shuffle join.
+
+    Pass the result to ``SparkSession.builder.config(map=...)`` or set each
+    entry with ``spark.conf.set``.
+    """
+    initial = max(3 * cores, -(-input_bytes // (512 * _MIB)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(min(initial, 100_000)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * _MIB),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(min(initial, 100_000)),
+        "spark.sql.files.maxPartitionBytes": str(512 * _MIB),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * _MIB),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * _MIB),
+    }

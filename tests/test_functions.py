@@ -79,3 +79,32 @@ def test_counts_and_index_hand_case(spark):
     assert ops.index_search_all_terms(lines, "--").count() == 0
     hits = ops.index_search_all_terms(lines, "Fox RED").collect()
     assert [(r.file_uri, r.hits) for r in hits] == [("s3a://h/c/chunk_00", 3)]
+
+
+def test_scale_settings_size_partitions_from_input():
+    from quarry.session import scale_settings
+
+    small = scale_settings(10 << 30, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    big = scale_settings(100 * (1 << 40), cores=8000)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    mid = scale_settings(1 << 40, cores=800)
+    assert mid["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "2400"
+    assert mid["spark.sql.autoBroadcastJoinThreshold"] == str(64 << 20)
+
+
+def test_scale_settings_apply_to_a_session(spark):
+    from quarry.session import scale_settings
+
+    settings = scale_settings(1 << 30, cores=spark.sparkContext.defaultParallelism)
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
