@@ -15,12 +15,12 @@ def chunk_assignment(lines: DataFrame, order_by: list[Column], n: int = 60) -> D
     A line weighs its UTF-8 bytes plus its newline.  With ``offset`` the
     weight of all lines before it and ``size = max(1, total div n)``, the line
     goes to chunk ``min(n - 1, offset div size)``, which is how a byte-count
-    split of the concatenated file assigns whole lines.  ``order_by`` must be
-    unique per line.
+    split of the concatenated file assigns whole lines.  A null line weighs
+    one byte, as an empty line does.  ``order_by`` must be unique per line.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    weighted = lines.withColumn("__weight", utf8_weight("line"))
+    weighted = lines.withColumn("__weight", F.coalesce(utf8_weight("line"), F.lit(1).cast("long")))
     total = weighted.select(F.sum("__weight")).scalar()
     with_offset = ordered_prefix_sum(weighted, order_by, "__weight", "__offset")
     size = F.greatest(F.lit(1).cast("long"), F.call_function("div", F.coalesce(total, F.lit(0)), F.lit(n)))

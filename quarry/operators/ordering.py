@@ -59,7 +59,8 @@ def ordered_prefix_sum(df: DataFrame, order_by: list[Column], weight: str, name:
     total per sorted partition, a running sum over that small table, and a
     broadcast of the per-partition bases.  Inside each partition the running
     sum is continued over the Arrow batches in order, so no second shuffle
-    is needed.  ``order_by`` must be a total order.
+    is needed.  ``order_by`` must be a total order.  A null weight adds
+    nothing, as in ``sum``.
     """
     shared_root(df.sparkSession)
     tagged = (
@@ -76,7 +77,7 @@ def ordered_prefix_sum(df: DataFrame, order_by: list[Column], weight: str, name:
     def running(batches):
         done = 0
         for pdf in batches:
-            w = pdf[weight].astype("int64")
+            w = pdf[weight].fillna(0).astype("int64")
             cum = w.cumsum()
             pdf[name] = (pdf["__base"].astype("int64") + done + cum - w).astype("int64")
             if len(pdf):
