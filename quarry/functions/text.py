@@ -54,6 +54,11 @@ def tokenize_query(text: str) -> list[str]:
     return list(seen)
 
 
+def phrase_tokens(text: str) -> list[str]:
+    """Tokenize a short phrase on the client like :func:`alnum_tokens`, keeping repeats and order."""
+    return re.findall(ALNUM_TOKEN_PATTERN, (text or "").lower())
+
+
 def base_name(uri: Column | str) -> Column:
     """Text after the last ``/`` of a file URI."""
     return F.substring_index(_col(uri), "/", -1)

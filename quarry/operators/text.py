@@ -20,6 +20,7 @@ from quarry.functions.text import (
     alpha_tokens,
     base_name,
     is_blank,
+    phrase_tokens,
     posting_list,
     tokenize_query,
     utf8_weight,
@@ -218,6 +219,26 @@ def index_search_all_terms(corpus: DataFrame, query: str = "Juntos por la Quebra
     )
 
 
+def phrase_search(corpus: DataFrame, phrase: str = "Juntos por la Quebrada") -> DataFrame:
+    """``(file_uri, hits)``: files where the phrase's tokens occur consecutively on one line.
+
+    The phrase is tokenized like the corpus, keeping repeats and order.  Each
+    line's tokens are joined with single spaces and padded with one space on
+    each side, so a phrase occurrence is the padded phrase as a substring; a
+    zero-width look-ahead counts every start position, overlapping ones
+    included (``a a`` occurs twice in ``a a a``).  Lines are tested and
+    counted where they are read; only per-file sums reach the shuffle.
+    """
+    words = phrase_tokens(phrase)
+    if not words:
+        return corpus.sparkSession.createDataFrame([], "file_uri string, hits bigint")
+    needle = " " + " ".join(words) + " "
+    padded = F.concat(F.lit(" "), F.array_join(alnum_tokens("line"), " "), F.lit(" "))
+    lines = corpus.select("file_uri", padded.alias("padded")).where(F.col("padded").contains(needle))
+    hits = F.size(F.regexp_extract_all("padded", F.lit(f"(?=\\Q{needle}\\E)"), 0))
+    return lines.groupBy("file_uri").agg(F.sum(hits).cast("long").alias("hits"))
+
+
 def duplicate_corpus_lines(corpus: DataFrame) -> DataFrame:
     """``(line, copies, files)`` for non-blank lines stored more than once.
 

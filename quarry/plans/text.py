@@ -87,6 +87,11 @@ def index_search_all_terms(
     return ops.index_search_all_terms(corpus(spark, tables_dir), query)
 
 
+def phrase_search(spark: SparkSession, tables_dir: str, phrase: str = "Juntos por la Quebrada") -> DataFrame:
+    """Files holding the phrase as consecutive tokens on one line, with its occurrences."""
+    return ops.phrase_search(corpus(spark, tables_dir), phrase)
+
+
 def duplicate_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.duplicate_corpus_lines(corpus(spark, tables_dir))
 
@@ -217,6 +222,16 @@ SELECT file_uri, sum(n)::BIGINT AS hits FROM h GROUP BY file_uri
 HAVING count(*) = (SELECT count(*) FROM q)
 """
 
+PHRASE_SEARCH_SQL = f"""
+WITH t AS (SELECT file_uri, regexp_extract_all({_LOWER_LINE}, '[a-z0-9]+') AS toks FROM corpus_lines),
+h AS (
+  SELECT file_uri,
+         len(list_filter(range(1, len(toks) - 2), lambda i: toks[i:i + 3] = ['juntos', 'por', 'la', 'quebrada'])) AS n
+  FROM t
+)
+SELECT file_uri, sum(n)::BIGINT AS hits FROM h WHERE n > 0 GROUP BY file_uri
+"""
+
 DUPLICATE_CORPUS_LINES_SQL = """
 SELECT line, count(*)::BIGINT AS copies, count(DISTINCT file_uri)::BIGINT AS files
 FROM corpus_lines

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quarry.plans import text as plans
@@ -26,6 +28,7 @@ CASES = [
     ("index_search_all_terms", plans.INDEX_SEARCH_ALL_TERMS_SQL),
     ("duplicate_corpus_lines", plans.DUPLICATE_CORPUS_LINES_SQL),
     ("line_language_profile", plans.LINE_LANGUAGE_PROFILE_SQL),
+    ("phrase_search", plans.PHRASE_SEARCH_SQL),
 ]
 
 
@@ -67,3 +70,33 @@ def test_line_language_profile_by_hand(spark):
     }
     assert (got["b"]["lines"], got["b"]["accented_lines"], got["b"]["non_ascii_letters"]) == (1, 0, 0)
     assert (got[None]["accented_lines"], got[None]["other_script_lines"], got[None]["non_ascii_letters"]) == (1, 1, 4)
+
+
+def _brute_phrase_hits(rows, words):
+    hits = {}
+    for f, line in rows:
+        toks = re.findall("[a-z0-9]+", (line or "").lower())
+        n = sum(1 for i in range(len(toks) - len(words) + 1) if toks[i : i + len(words)] == words)
+        if n:
+            hits[f] = hits.get(f, 0) + n
+    return hits
+
+
+def test_phrase_search_by_hand(spark):
+    from quarry.operators.text import phrase_search
+
+    rows = [
+        ("a", "Juntos por la Quebrada, juntos POR la quebrada"),
+        ("a", "juntos por la\tquebrada juntos"),
+        ("b", "juntos por el río; la quebrada"),
+        ("c", "Juntos-por-la-Quebrada"),
+        ("d", None),
+        ("e", "a a a"),
+        ("f", "xjuntos por la quebrada"),
+    ]
+    corpus = spark.createDataFrame(rows, "file_uri string, line string")
+    for phrase in ("Juntos por la Quebrada", "a a", "la"):
+        words = re.findall("[a-z0-9]+", phrase.lower())
+        got = {r["file_uri"]: r["hits"] for r in phrase_search(corpus, phrase).collect()}
+        assert got == _brute_phrase_hits(rows, words), phrase
+    assert phrase_search(corpus, " ,; ").count() == 0
