@@ -25,7 +25,7 @@ from quarry.functions.text import (
     tokenize_query,
     utf8_weight,
 )
-from quarry.operators.ordering import global_row_number, small_row_number
+from quarry.operators.ordering import global_row_number, ordered_prefix_sum, small_row_number
 
 
 def token_occurrences(corpus: DataFrame, file_col: str = "file_uri") -> DataFrame:
@@ -239,6 +239,35 @@ def phrase_search(corpus: DataFrame, phrase: str = "Juntos por la Quebrada") ->
     return lines.groupBy("file_uri").agg(F.sum(hits).cast("long").alias("hits"))
 
 
+def vocabulary_growth_by_file(corpus: DataFrame) -> DataFrame:
+    """``(file_uri, new_words, vocabulary_size)`` with files taken in URI order.
+
+    ``new_words`` counts the words whose first file is this one;
+    ``vocabulary_size`` is the number of distinct words in this file and all
+    files before it.  Every file of the corpus has a row, with 0 new words
+    when it adds none (or has no tokens); a null URI sorts last, so a word it
+    shares with a named file counts for the named file.
+
+    Each word's first file is a ``min`` per word, folded map-side; the new
+    words are then counted per file, and the running total over the files
+    is a distributed prefix sum, so a corpus with very many files is never
+    ranked in one task.
+    """
+    first_file = token_occurrences(corpus).groupBy("word").agg(F.min("file_uri").alias("file_uri"))
+    new_per_file = first_file.groupBy("file_uri").agg(F.count(F.lit(1)).alias("new_words"))
+    files = corpus.select("file_uri").distinct()
+    # A null URI never equals itself in a join, so the files are matched null-safely.
+    per_file = files.join(
+        new_per_file.withColumnRenamed("file_uri", "__first"),
+        files["file_uri"].eqNullSafe(F.col("__first")),
+        "left",
+    ).select("file_uri", F.coalesce("new_words", F.lit(0)).cast("long").alias("new_words"))
+    before = ordered_prefix_sum(per_file, [F.asc_nulls_last("file_uri")], "new_words", "__before")
+    return before.select(
+        "file_uri", "new_words", (F.col("__before") + F.col("new_words")).alias("vocabulary_size")
+    )
+
+
 def duplicate_corpus_lines(corpus: DataFrame) -> DataFrame:
     """``(line, copies, files)`` for non-blank lines stored more than once.
 

@@ -92,6 +92,11 @@ def phrase_search(spark: SparkSession, tables_dir: str, phrase: str = "Juntos po
     return ops.phrase_search(corpus(spark, tables_dir), phrase)
 
 
+def vocabulary_growth_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New words per file in URI order, and the vocabulary size after each file."""
+    return ops.vocabulary_growth_by_file(corpus(spark, tables_dir))
+
+
 def duplicate_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.duplicate_corpus_lines(corpus(spark, tables_dir))
 
@@ -232,6 +237,20 @@ h AS (
 SELECT file_uri, sum(n)::BIGINT AS hits FROM h WHERE n > 0 GROUP BY file_uri
 """
 
+VOCABULARY_GROWTH_BY_FILE_SQL = f"""
+WITH {_TOKENS_CTE},
+f AS (SELECT word, min(file_uri) AS file_uri FROM tok GROUP BY word),
+n AS (SELECT file_uri, count(*) AS new_words FROM f GROUP BY file_uri),
+files AS (SELECT DISTINCT file_uri FROM corpus_lines),
+p AS (
+  SELECT files.file_uri, coalesce(n.new_words, 0)::BIGINT AS new_words
+  FROM files LEFT JOIN n ON files.file_uri IS NOT DISTINCT FROM n.file_uri
+)
+SELECT file_uri, new_words,
+       sum(new_words) OVER (ORDER BY file_uri NULLS LAST ROWS UNBOUNDED PRECEDING)::BIGINT AS vocabulary_size
+FROM p
+"""
+
 DUPLICATE_CORPUS_LINES_SQL = """
 SELECT line, count(*)::BIGINT AS copies, count(DISTINCT file_uri)::BIGINT AS files
 FROM corpus_lines

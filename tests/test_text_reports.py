@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import text as plans
 from tests.conftest import assert_same_rows
@@ -29,6 +30,7 @@ CASES = [
     ("duplicate_corpus_lines", plans.DUPLICATE_CORPUS_LINES_SQL),
     ("line_language_profile", plans.LINE_LANGUAGE_PROFILE_SQL),
     ("phrase_search", plans.PHRASE_SEARCH_SQL),
+    ("vocabulary_growth_by_file", plans.VOCABULARY_GROWTH_BY_FILE_SQL),
 ]
 
 
@@ -100,3 +102,19 @@ def test_phrase_search_by_hand(spark):
         got = {r["file_uri"]: r["hits"] for r in phrase_search(corpus, phrase).collect()}
         assert got == _brute_phrase_hits(rows, words), phrase
     assert phrase_search(corpus, " ,; ").count() == 0
+
+
+def test_vocabulary_growth_by_hand(spark):
+    from quarry.operators.text import vocabulary_growth_by_file
+
+    rows = [
+        ("b", "beta alpha"),
+        ("a", "Alpha alpha"),
+        ("c", "   "),
+        ("d", "beta gamma delta"),
+        (None, "zeta alpha"),
+        ("e", None),
+    ]
+    corpus = spark.createDataFrame(rows, "file_uri string, line string")
+    got = [tuple(r) for r in vocabulary_growth_by_file(corpus).orderBy(F.asc_nulls_last("file_uri")).collect()]
+    assert got == [("a", 1, 1), ("b", 1, 2), ("c", 0, 2), ("d", 2, 4), ("e", 0, 4), (None, 1, 5)]
