@@ -68,3 +68,40 @@ def test_hot_file_and_hot_word_give_exact_counts(spark):
             files_of.setdefault(t, set()).add(f)
     index = {r["word"]: r["file_list"] for r in ops.inverted_index_uris(corpus).collect()}
     assert index == {w: ",".join(sorted(fs)) for w, fs in files_of.items()}
+
+
+def test_hot_zone_pair_gives_exact_flows(spark):
+    from quarry.operators.trips import zone_pair_flows
+
+    # Made up for the test: pair (1, 2) holds at least a third of the trips; nulls in keys and measures.
+    rows = []
+    for i in range(600):
+        if i % 3 == 0:
+            rows.append((1, 2, 10.0 + i % 7, 1.5))
+        else:
+            rows.append((i % 9, None if i % 50 == 0 else i % 4, None if i % 11 == 0 else float(i % 13), float(i % 5)))
+    kept = spark.createDataFrame(
+        rows, "PULocationID long, DOLocationID long, total_amount double, trip_distance double"
+    ).repartition(8)
+    groups = {}
+    for pu, do, amount, dist in rows:
+        groups.setdefault((pu, do), []).append((amount, dist))
+    want = {}
+    for key, vals in groups.items():
+        amounts = [a for a, _ in vals if a is not None]
+        dists = [d for _, d in vals if d is not None]
+        want[key] = (
+            len(vals),
+            sum(amounts) if amounts else None,
+            sum(dists) / len(dists) if dists else None,
+            len(vals) / len(rows),
+        )
+    got = {(r[0], r[1]): tuple(r[2:]) for r in zone_pair_flows(kept).collect()}
+    assert got.keys() == want.keys()
+    assert got[(1, 2)][0] * 3 >= len(rows)
+    for key, (n, revenue, avg_distance, share) in want.items():
+        g = got[key]
+        assert g[0] == n
+        assert (g[1] is None) == (revenue is None) and (revenue is None or abs(g[1] - revenue) < 1e-9)
+        assert abs(g[2] - avg_distance) < 1e-12
+        assert abs(g[3] - share) < 1e-15
