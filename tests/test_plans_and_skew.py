@@ -105,3 +105,12 @@ def test_hot_zone_pair_gives_exact_flows(spark):
         assert (g[1] is None) == (revenue is None) and (revenue is None or abs(g[1] - revenue) < 1e-9)
         assert abs(g[2] - avg_distance) < 1e-12
         assert abs(g[3] - share) < 1e-15
+
+
+def test_top_k_reports_keep_k_rows_per_task_instead_of_sorting_everything(spark, sf001):
+    from quarry.plans import trips as trip_plans
+
+    for df in (trip_plans.expensive_trips(spark, sf001), plans.top_words(spark, sf001)):
+        plan = _plan(df)
+        assert "TakeOrderedAndProject(limit=" in plan
+        assert "Sort [" not in plan.split("TakeOrderedAndProject")[1].split("Exchange")[0]
