@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -23,29 +23,33 @@ def shared_root(spark: SparkSession) -> str:
     local mode (tests, a laptop), a private temporary folder is created and
     registered; on a cluster the setting is required.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder when running on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="quarry-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not root:
+            if not re.match(r"local(\[|$)", context.master):
+                raise RuntimeError(
+                    "spark.checkpoint.dir must name a shared folder when running on a cluster"
+                )
+            root = tempfile.mkdtemp(prefix="quarry-")
+        context.setCheckpointDir(root)
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, not yet existing folder path below :func:`shared_root`."""
-    root = shared_root(spark)
-    path = f"{root}/quarry-{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new folder path below :func:`shared_root`; whoever writes to it creates it."""
+    return f"{shared_root(spark)}/quarry-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet below :func:`shared_root` and return the written table.
+
+    Later steps read the files instead of computing ``df`` again, also after
+    executors were lost.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
