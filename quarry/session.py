@@ -48,7 +48,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     executors were lost.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
