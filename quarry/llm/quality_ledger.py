@@ -106,12 +106,18 @@ def mask(policy: str) -> int:
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with its measures and ``failures``: bit i is set if the document fails rule i."""
+    """``docs`` with its measures and ``failures``: bit i is set if the document fails rule i.
+
+    Columns of ``docs`` that have these names are replaced.
+    """
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0) for i, rule in enumerate(RULES.values())]
     failures = bits[0]
     for bit in bits[1:]:
         failures = failures.bitwiseOR(bit)
-    return measure(docs, text).withColumn("failures", failures.cast("long"))
+    # Spark copies what a column is made of into every filter on it, here many times over.
+    # It doesn't do so if the column depends on the partition, so the rules run once.
+    failures = failures.bitwiseOR(F.spark_partition_id() * 0)
+    return measure(docs.drop(*MEASURES, "failures"), text).withColumn("failures", failures.cast("long"))
 
 
 def passes(policy: str) -> Column:

@@ -19,12 +19,11 @@ most ``MOST_CHAINS`` of their sentences.  Scoring covers whole texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.shingles import Words, mix
@@ -179,8 +178,26 @@ def sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
     return docs.join(chosen, "doc_id").filter("text IS NOT NULL").select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"]).drop_duplicates("text")
 
 
-def toxic_spans(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``score`` and ``spans`` for every row of ``docs`` (``doc_id``, ``text``).
+def _score(texts: list[str], field: Field, background: float) -> pd.DataFrame:
+    words = Words(texts, _OUTSIDE)
+    level = _strength(_features(words), field.features, field.strength)
+    tokens, _ = _chains(words, level > 0)
+    best, spans = np.full(len(texts), background), [[] for _ in texts]
+    if len(tokens):
+        inside = tokens >= 0
+        p, _ = _marginals(np.where(inside, field.emission[level[tokens]], 0.0), inside, field.moves)
+        token, p = tokens[inside], p[inside]
+        doc = np.repeat(np.arange(len(texts)), words.counts)[token]
+        np.maximum.at(best, doc, p)
+        chars = np.cumsum((words.data & 0xC0) != 0x80)
+        for d, t in zip(doc[p >= 0.5], token[p >= 0.5]):
+            before = chars[words.text_start[d]]
+            spans[d].append({"start": int(chars[words.start[t]] - before), "end": int(chars[words.end[t] - 1] - before) + 1})
+    return pd.DataFrame({"score": best, "spans": spans})
+
+
+def toxicity_of(text: Column, docs: DataFrame, labels: DataFrame) -> Column:
+    """A column with ``score`` and ``spans`` for a text, learned from ``docs`` (``doc_id``, ``text``) and ``labels``.
 
     ``labels`` (``doc_id``, ``toxic``) names the documents to learn from.
     ``spans`` are the character offsets (``start``, ``end``) of toxic tokens.
@@ -192,26 +209,10 @@ def toxic_spans(docs: DataFrame, labels: DataFrame) -> DataFrame:
     alone, _ = _marginals(np.full((1, 3), field.emission[0]), np.ones((1, 3), dtype=bool), field.moves)
     background = float(alone[0, 1])
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for at in range(0, len(pdf), _DOCS):
-                part = pdf.iloc[at : at + _DOCS]
-                words = Words([t if isinstance(t, str) else "" for t in part["text"]], _OUTSIDE)
-                level = _strength(_features(words), field.features, field.strength)
-                tokens, _ = _chains(words, level > 0)
-                best, spans = np.full(len(part), background), [[] for _ in range(len(part))]
-                if len(tokens):
-                    inside = tokens >= 0
-                    p, _ = _marginals(np.where(inside, field.emission[level[tokens]], 0.0), inside, field.moves)
-                    token, p = tokens[inside], p[inside]
-                    doc = np.repeat(np.arange(len(part)), words.counts)[token]
-                    np.maximum.at(best, doc, p)
-                    chars = np.cumsum((words.data & 0xC0) != 0x80)
-                    for d, t in zip(doc[p >= 0.5], token[p >= 0.5]):
-                        before = chars[words.text_start[d]] - 1
-                        first = int(chars[words.start[t]] - 1 - before)
-                        spans[d].append({"start": first, "end": int(chars[words.end[t] - 1] - before)})
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "score": best, "spans": spans})
-
-    schema = "doc_id long, score double, spans array<struct<start: int, end: int>>"
-    return docs.select("doc_id", "text").mapInPandas(score, schema)
+    @F.pandas_udf("score double, spans array<struct<start: int, end: int>>")
+    def score(batch: pd.Series) -> pd.DataFrame:
+        texts = [t if isinstance(t, str) else "" for t in batch]
+        parts = [_score(texts[at : at + _DOCS], field, background) for at in range(0, len(texts), _DOCS)]
+        return pd.concat(parts, ignore_index=True) if parts else _score([], field, background)
+
+    return score(text)
