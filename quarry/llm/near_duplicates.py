@@ -8,8 +8,8 @@
    each text is first compared with one hub: the smallest id of a band it is in.
    That links nearly all copies of a large group.
 3. Only where a band still holds texts of different components are these
-   compared with each other, first by their minima, then in full.  No pair that
-   could join two components is left out.
+   compared with each other, in blocks.  No pair that could join two components
+   is left out, and none is written out before it is confirmed.
 4. Links become components by alternating large-star and small-star.
 
 Whole texts are shuffled once, to fetch those of the candidates.
@@ -29,6 +29,8 @@ from quarry.llm.shingles import mix, shingle_sets
 from quarry.session import stored
 
 BANDS, ROWS = 32, 5
+#: Documents compared with each other in one task.
+STRAYS, BLOCK = 256, 1024
 _DOCS = 256
 _DRAW = np.random.default_rng(20240229)
 _FACTOR = _DRAW.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -43,7 +45,7 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: set size, set fingerprint, one key per band, and the low byte of every minimum."""
+    """Per document: set size, set fingerprint and one key per band of minima."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -62,11 +64,11 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                         "doc_id": part["doc_id"].array, "n_shingles": size,
                         "set1": [int(s.sum()) - (1 << 63) for s in sets],
                         "set2": [int(mix(s).sum()) - (1 << 63) for s in sets],
-                        "bands": list(keys.view(np.int64)), "minima": [m.astype(np.uint8).tobytes() for m in low],
+                        "bands": list(keys.view(np.int64)),
                     }
                 )
 
-    schema = "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>, minima binary"
+    schema = "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>"
     return stored(docs.select("doc_id", "text").mapInPandas(sign, schema), "signatures")
 
 
@@ -88,38 +90,53 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return stored(pairs.join(a, "a").join(b, "b").mapInPandas(confirm, "a long, b long"), "links")
 
 
-def _across_components(banded: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band but no component, and whose minima agree often enough to be similar.
+def _across_components(bands: DataFrame, linked: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between documents that share a band (``band``, ``key``, ``doc_id``) but no component yet.
 
-    In each band, texts outside its most frequent component are compared with
-    all texts of other components.  The share of equal minima estimates the
-    similarity; five standard deviations below the limit still count.
+    In each band, the documents outside its most frequent component are compared
+    in full with those of all other components, in blocks.  A block hands on one
+    link for each document and component, never its pairs.  Of bands that hold
+    the same documents, one is worked through.
     """
-    least = percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
     of_node = linked.select(F.col("node").alias("doc_id"), "component")
-    placed = banded.join(of_node, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    per_part = placed.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("n"))
+    placed = bands.join(of_node, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    per_part = placed.groupBy("band", "key", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
+    )
     mixed = per_part.groupBy("band", "key").agg(
-        F.count(F.lit(1)).alias("components"), F.max_by("component", F.struct("n", "component")).alias("main")
+        F.count(F.lit(1)).alias("components"), F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.sum("n").alias("all"), F.max("n").alias("most"), F.bit_xor("members").alias("members"),
+    )
+    chosen = mixed.filter("components > 1").groupBy("members", "all").agg(F.min(F.struct("band", "key", "main", "most")).alias("b"))
+    chosen = chosen.select(
+        "b.*", F.ceil((F.col("all") - F.col("b.most")) / STRAYS).cast("int").alias("rows"), F.ceil(F.col("all") / BLOCK).cast("int").alias("columns")
     )
-    open_bands = stored(placed.join(mixed.filter("components > 1"), ["band", "key"]), "open-bands")
-    one = open_bands.filter("component <> main").alias("x")
-    other = open_bands.alias("y")
-    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
-    met = one.join(
-        other,
-        (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.component") != F.col("y.component")) & once,
-    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.minima").alias("m"), F.col("y.minima").alias("n"))
-
-    @F.pandas_udf("boolean")
-    def agree(m: pd.Series, n: pd.Series) -> pd.Series:
-        if m.empty:
-            return pd.Series([], dtype=bool)
-        first, second = (np.frombuffer(b"".join(s), dtype=np.uint8).reshape(len(s), -1) for s in (m, n))
-        return pd.Series((first == second).mean(axis=1) >= least)
-
-    return met.filter(agree("m", "n")).select("a", "b").distinct()
+    members = stored(placed.join(chosen, ["band", "key"]), "open-bands")
+    block = F.xxhash64("doc_id")
+    row, column = F.pmod(block, F.col("rows")), F.pmod(block, F.col("columns"))
+    every_row, every_column = (F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - F.lit(1).cast("long"))) for n in ("rows", "columns"))
+    own = ["band", "key", "doc_id", "component"]
+    strays = members.filter("component <> main").select(*own, F.lit(True).alias("stray"), row.alias("row"), every_column.alias("column"))
+    others = members.select(*own, F.lit(False).alias("stray"), every_row.alias("row"), column.alias("column"))
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        sets = shingle_sets(pdf["text"].tolist(), words)
+        size = np.array([len(s) for s in sets])
+        starts = np.cumsum(size) - size
+        names, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+        ids, component, stray = (pdf[c].to_numpy() for c in ("doc_id", "component", "stray"))
+        marked, found = np.zeros(len(names), dtype=np.int32), []
+        for i in np.flatnonzero(stray):
+            mine = shingle[starts[i] : starts[i] + size[i]]
+            marked[mine] = 1
+            both = np.add.reduceat(marked[shingle], starts)
+            marked[mine] = 0
+            near = (100 * both >= percent * (size + size[i] - both)) & (component != component[i]) & ~stray
+            found += [(ids[i], ids[near][at]) for at in np.unique(component[near], return_index=True)[1]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    blocks = strays.unionByName(others).join(texts, "doc_id")
+    return stored(blocks.groupBy("band", "key", "row", "column").applyInPandas(compare, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -148,8 +165,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = stored(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
     links = _confirmed(best.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), texts, words, percent)
 
-    banded = shared.drop("hub").join(distinct.select("doc_id", "minima").dropDuplicates(["doc_id"]), "doc_id")
-    more = _confirmed(_across_components(banded, connected_components(links), percent), texts, words, percent)
+    more = _across_components(shared.drop("hub"), connected_components(links), texts, words, percent)
     grouped = connected_components(same.unionByName(links).unionByName(more))
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles").join(grouped, F.col("doc_id") == F.col("node"), "left").select(
