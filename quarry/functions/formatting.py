@@ -16,14 +16,15 @@ NULL_MARKER = "\\N"
 
 
 def _plain_double(c: Column) -> Column:
+    """The digits that Java prints, with the decimal point moved to where its E notation says."""
     text = c.cast("string")
-    # Java prints very large and very small doubles in E notation; expand them.
-    expanded = F.regexp_replace(
-        F.regexp_replace(text.cast("decimal(38,18)").cast("string"), "(\\.[0-9]*?)0+$", "$1"),
-        "\\.$",
-        ".0",
-    )
-    return F.when(text.contains("E"), expanded).otherwise(text)
+    parts = [F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5)]
+    sign, first, rest, power = parts[0], parts[1], F.regexp_replace(parts[2], r"^0\z", ""), parts[3].try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest)
+    whole = F.concat(first, F.rpad(F.substring(rest, F.lit(1), power), power, "0"))
+    part = F.substring(rest, power + 1, F.length(rest))
+    large = F.concat(whole, F.lit("."), F.when(part == "", "0").otherwise(part))
+    return F.when(text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(text)
 
 
 def hive_text_field(c: Column, data_type: T.DataType) -> Column:

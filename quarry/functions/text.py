@@ -23,7 +23,7 @@ EDGE_WHITESPACE = " \\t\\r\\n\\x0B\\f"
 # The narrower set a line-oriented mapper output is stripped of: space, tab, CR, LF.
 LINE_WHITESPACE = " \\t\\r\\n"
 # A line counts as blank when it holds only space, tab, CR or LF.
-BLANK_LINE_PATTERN = "^[ \\t\\r\\n]*$"
+BLANK_LINE_PATTERN = "^[ \\t\\r\\n]*\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -70,7 +70,7 @@ def strip_whitespace(c: Column | str, chars: str = EDGE_WHITESPACE) -> Column:
     The default removes spaces, tabs, carriage returns, line feeds, vertical
     tabs and form feeds (``trim`` alone would remove only spaces).
     """
-    return F.regexp_replace(_col(c), f"^[{chars}]+|[{chars}]+$", "")
+    return F.regexp_replace(_col(c), f"^[{chars}]+|[{chars}]+\\z", "")
 
 
 def is_blank(line: Column | str) -> Column:

@@ -2,18 +2,12 @@
 
 * ``approx_vocabulary_size`` uses Spark's HyperLogLog++ aggregate, whose
   per-task state is a fixed-size register array regardless of input size.
-* ``approx_top_words`` keeps a Misra-Gries summary of at most ``capacity``
-  counters in every task, then adds the summaries up across tasks.  A summary
-  of capacity m under-counts a word by at most n/(m+1) for a task that saw n
-  tokens, so the summed estimate is within N/(m+1) of the truth and every
-  word above that frequency survives in at least one summary.
+* ``approx_top_words`` uses Spark's frequent-items sketch, which tracks a fixed
+  number of words per task.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,37 +21,12 @@ def approx_vocabulary_size(corpus: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _fold(counters: dict[str, int], batch: pd.Series, capacity: int) -> dict[str, int]:
-    """Merge one batch of counts into a Misra-Gries summary and prune it back to ``capacity``."""
-    for word, n in batch.items():
-        counters[word] = counters.get(word, 0) + int(n)
-    if len(counters) > capacity:
-        cut = sorted(counters.values(), reverse=True)[capacity]
-        counters = {w: c - cut for w, c in counters.items() if c > cut}
-    return counters
-
-
-def misra_gries_summaries(tokens: DataFrame, capacity: int) -> DataFrame:
-    """``(word, count)`` summary rows of every task, each summary at most ``capacity`` words."""
-
-    def summarize(batches):
-        counters: dict[str, int] = {}
-        for pdf in batches:
-            counters = _fold(counters, pdf["word"].value_counts(sort=False), capacity)
-        if counters:
-            yield pd.DataFrame({"word": list(counters), "count": list(counters.values())})
-
-    return tokens.select("word").mapInPandas(summarize, "word string, count long")
-
-
-def approx_top_words(corpus: DataFrame, k: int = 20, error: float = 0.0005) -> DataFrame:
-    """At most ``k`` rows ``(word, approx_count)`` with counts within ``error * N`` of the truth.
+def approx_top_words(corpus: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """At most ``k`` rows ``(word, approx_count)``, the most frequent words with their estimated counts.
 
-    Each task summarizes its tokens in ``ceil(1/error)`` counters; summaries
-    are summed per word in an ordinary aggregation and the ``k`` largest
-    estimates are kept with a top-k (no full sort).
+    Every task keeps at most ``tracked`` words; counts are exact while the
+    vocabulary fits, and else off by at most ``3.5 / tracked`` of all tokens.
     """
-    capacity = max(k, math.ceil(1.0 / error))
-    summaries = misra_gries_summaries(token_occurrences(corpus), capacity)
-    merged = summaries.groupBy("word").agg(F.sum("count").cast("long").alias("approx_count"))
-    return merged.orderBy(F.desc("approx_count"), F.asc("word")).limit(k)
+    top = token_occurrences(corpus).agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    found = top.select(F.explode("top").alias("t"))
+    return found.select(F.col("t.item").alias("word"), F.col("t.count").alias("approx_count"))

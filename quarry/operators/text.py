@@ -12,7 +12,7 @@ single reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (
@@ -185,14 +185,13 @@ def term_tfidf(corpus: DataFrame) -> DataFrame:
     """``(file_uri, word, count, tfidf)`` with ``tfidf = count * ln(n / df)``.
 
     ``n`` counts every file of the corpus, with or without tokens; it is a
-    scalar subquery, not a join.  ``df`` is aggregated per word from the
-    per-file counts and joined back on the word; adaptive execution splits a
-    word that appears in very many files.
+    scalar subquery, not a join.  ``df`` is counted over the per-file
+    counts of each word, so the corpus is tokenized once.
     """
     tf = term_frequencies(corpus).withColumnRenamed("file", "file_uri")
-    df_counts = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    df = F.count(F.lit(1)).over(Window.partitionBy("word"))
     n_files = corpus.select(F.count_distinct("file_uri")).scalar()
-    return tf.join(df_counts, "word").select(
+    return tf.withColumn("df", df).select(
         "file_uri",
         "word",
         "count",

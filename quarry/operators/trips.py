@@ -218,17 +218,15 @@ def top_expensive_trips_per_month(curated: DataFrame, k: int = 10) -> DataFrame:
 def trips_by_pickup_zone(kept: DataFrame) -> DataFrame:
     """``(PULocationID, trips, revenue, avg_distance, share)`` over year-kept staged rows.
 
-    The grand total is a scalar subquery over the per-zone table, so the
-    share needs no join and no single-partition window, and Spark reuses
-    the per-zone shuffle for it instead of scanning again.
+    The grand total is a window over the per-zone table, which has at most a
+    few hundred rows, so the trips are scanned once.
     """
     per_zone = kept.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue"),
         F.avg("trip_distance").alias("avg_distance"),
     )
-    total = per_zone.select(F.sum("trips")).scalar()
-    return per_zone.withColumn("share", F.col("trips") / total)
+    return per_zone.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy()))
 
 
 def zone_hour_demand(kept: DataFrame) -> DataFrame:
@@ -343,16 +341,15 @@ def zone_pair_flows(kept: DataFrame) -> DataFrame:
     ``share`` is the pair's part of all kept trips.  A hot pickup zone
     spreads over its drop-off zones, and map-side partial aggregation folds
     each task's rows to one per pair before the shuffle, so no reducer
-    receives the hot zone's raw rows.  The grand total is a scalar over the
-    aggregated table, so the share needs no join and no global window.
+    receives the hot zone's raw rows.  The grand total is a window over the
+    aggregated table, which the number of zones keeps small.
     """
     per_pair = kept.groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue"),
         F.avg("trip_distance").alias("avg_distance"),
     )
-    total = per_pair.select(F.sum("trips")).scalar()
-    return per_pair.withColumn("share", F.col("trips") / total)
+    return per_pair.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy()))
 
 
 def monthly_fare_component_drift(kept: DataFrame) -> DataFrame:

@@ -15,10 +15,14 @@ from quarry.plans.trips import CURATED_CTE, staged
 
 
 def run_sql(spark: SparkSession, sql: str, views: dict[str, DataFrame]) -> DataFrame:
-    """Register each DataFrame under its name and run ``sql`` over them."""
+    """Run ``sql`` over each DataFrame under its name; the names are free again afterwards."""
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    try:
+        return spark.sql(sql)
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
 
 
 def standard_views(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -28,7 +28,7 @@ def run_trip_etl(
     range on the raw microseconds, pushed into the Parquet scan, and only the
     four curated columns are read.
     """
-    write_partitioned(ops.curate(staged_df, year), target, PARTITION_COLUMN, fmt, replace)
+    write_partitioned(ops.curate(staged_df, year), target, PARTITION_COLUMN, fmt, replace, rebalance=True)
 
 
 def trip_etl_from_files(spark: SparkSession, staging_path: str, target: str, year: int = YEAR) -> None:
@@ -55,7 +55,7 @@ def load_curated_orc(curated: DataFrame, target: str, table: str | None = None)
     ``table`` the location is also registered in the catalog if absent and
     its partitions are made visible.
     """
-    write_partitioned(curated.select(*CURATED_COLUMNS, PARTITION_COLUMN), target, PARTITION_COLUMN, "orc", "present")
+    write_partitioned(curated.select(*CURATED_COLUMNS, PARTITION_COLUMN), target, PARTITION_COLUMN, "orc", "present", rebalance=True)
     if table:
         spark = curated.sparkSession
         spark.sql(

@@ -52,19 +52,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A large table arrives in many splits and is returned unchanged (no
-    shuffle); a small table stored as one row group would otherwise be
-    processed by a single task, so it is dealt round-robin to every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 _MIB = 1 << 20
 
 
@@ -75,13 +62,14 @@ def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
       rather than the 800 000 of the 128 MiB default.  Each task still
       streams its split (Parquet pages), so split size does not bound memory.
     * Shuffles: adaptive execution starts from one partition per 512 MiB of
-      input (at least three per core, at most 100 000) and then merges small
+      input (at least three per core) and then merges small
       ones up to 256 MiB.  Most jobs here aggregate map-side first, so their
       shuffles are far smaller than their input and end up coalesced.
     * Skew: adaptive skew-join splitting is on, for a key that holds a large
       share of one side of a join.
     * Broadcasts: only tables found under 64 MiB at run time are broadcast;
       everything else is a shuffle join.
+    * Streams: state is kept in RocksDB, so it may outgrow the executors' memory.
 
     Pass the result to ``SparkSession.builder.config(map=...)`` or set each
     entry with ``spark.conf.set``.
@@ -90,11 +78,14 @@ def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(min(initial, 100_000)),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * _MIB),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.shuffle.partitions": str(min(initial, 100_000)),
+        "spark.sql.shuffle.partitions": str(initial),
         "spark.sql.files.maxPartitionBytes": str(512 * _MIB),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.sql.autoBroadcastJoinThreshold": str(64 * _MIB),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * _MIB),
     }

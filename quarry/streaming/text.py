@@ -19,7 +19,7 @@ CORPUS_LINES_SCHEMA = T.StructType(
 )
 
 
-def read_corpus_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_corpus_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Corpus lines from Parquet files landing in ``source_dir``; each file is read once."""
     return (
         spark.readStream.schema(CORPUS_LINES_SCHEMA)
@@ -33,7 +33,7 @@ def start_word_count_stream(
     source_dir: str,
     checkpoint: str,
     table: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep running word totals of the arriving lines.
@@ -71,7 +71,7 @@ def start_postings_stream(
     source_dir: str,
     checkpoint: str,
     table: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append every new ``(word, file_uri)`` posting of the arriving lines to ``table``.

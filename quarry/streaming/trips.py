@@ -10,7 +10,7 @@ from quarry.operators.trips import curate
 from quarry.sources.trips import CURATED_COLUMNS, PARTITION_COLUMN, STAGING_SCHEMA
 
 
-def read_staged_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_staged_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Staged trips from Parquet files landing in ``source_dir``, under the staging schema."""
     return (
         spark.readStream.schema(STAGING_SCHEMA)
@@ -29,7 +29,7 @@ def start_trip_ingest_stream(
     checkpoint: str,
     target: str,
     year: int = 2026,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Curate arriving trips and append them to the month-partitioned curated table.
@@ -58,7 +58,7 @@ def start_hourly_counts_stream(
     checkpoint: str,
     table: str,
     year: int = 2026,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Count curated pickups per clock hour, updating a window whenever late rows arrive.
