@@ -143,7 +143,7 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> Field:
     words = Words(texts, _OUTSIDE)
     features, owner = _features(words), np.repeat(np.arange(len(texts)), words.counts)
     emission, moves = np.array([-4.0, 1.0, 2.0, 4.0]), np.array([[0.0, 0.0], [0.0, 0.0]])
-    half = np.arange(len(texts)) % 2
+    half = np.random.default_rng(0).permutation(len(texts)) % 2
     level, label = np.zeros(len(owner), dtype=np.int64), np.zeros(len(owner))
     for side in (0, 1):
         there = half[owner] != side
