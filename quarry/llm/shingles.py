@@ -35,7 +35,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Words:
+class Spans:
+    """Hashes of any stretches of one byte buffer; equal bytes have equal hashes wherever they stand."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.data = data
+        weighed = (data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data))
+        self._total = np.concatenate([[np.uint64(0)], np.cumsum(weighed)])
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hashes of the bytes from each start to each end."""
+        return mix((self._total[end] - self._total[start]) * _power(_INVERSE, len(self.data))[start])
+
+
+class Words(Spans):
     """The words of many texts: where each starts and ends in one buffer of lower-cased bytes.
 
     ``outside`` marks the 256 byte values that separate words.
@@ -43,17 +56,11 @@ class Words:
 
     def __init__(self, texts: list[str], outside: np.ndarray = _SPACE) -> None:
         raw = [t.encode("utf-8", "surrogatepass") for t in texts]
-        self.data = _LOWER[np.frombuffer(b" ".join(raw) + b" ", dtype=np.uint8)]
+        super().__init__(_LOWER[np.frombuffer(b" ".join(raw) + b" ", dtype=np.uint8)])
         edges = np.flatnonzero(np.diff(~outside[self.data], prepend=False))
         self.start, self.end = edges[::2], edges[1::2]
         self.text_start = np.cumsum([0, *(len(r) + 1 for r in raw)])
         self.counts = np.diff(np.searchsorted(self.start, self.text_start))
-        weighed = (self.data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(self.data))
-        self._total = np.concatenate([[np.uint64(0)], np.cumsum(weighed)])
-
-    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The hashes of the bytes from each start to each end; equal bytes have equal hashes anywhere."""
-        return mix((self._total[end] - self._total[start]) * _power(_INVERSE, len(self.data))[start])
 
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -3,35 +3,69 @@
 Text that is cut at a single space between two words can be encoded piece by
 piece: pre-tokenizers that never join characters across white space give the
 same ids for the pieces (each with its leading space) as for the whole.  Most
-pieces of a corpus occur many times, so :class:`PieceEncoder` keeps the ids of
-the pieces it has seen and looks up the rest of the text in numpy arrays.  The
-memory is bounded: when it is full, it starts afresh.  A Python worker keeps its
-encoder from task to task.
+pieces of a corpus occur many times, so :class:`PieceEncoder` encodes a piece
+once and finds it again by a 64-bit hash, for many texts at a time and without
+making strings of them.  Its memory is bounded: when it is full, it starts
+afresh.  A Python worker keeps its encoder from task to task.
 """
 
 from __future__ import annotations
 
-import re
+import os
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-
-
-def _pieces(text: str) -> list[str]:
-    """``text`` cut at every single space between two other characters than white space."""
-    plain = text.replace("\n", "").isprintable()  # no white space but spaces and line ends
-    if plain and not (text[:1] == " " or text[-1:] == " " or "  " in text or " \n" in text or "\n " in text):
-        return text.split(" ")
-    return _CUT.split(text)
+from quarry.llm.shingles import Spans
+
+_CHARS = 1 << 20
+
+
+class HashTable:
+    """Places of 64-bit keys, looked up and added many at a time (linear probing)."""
+
+    def __init__(self, bits: int = 16) -> None:
+        self._keys = np.zeros(1 << bits, dtype=np.uint64)
+        self._places = np.zeros(1 << bits, dtype=np.int32)
+        self.size = 0
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        mask, found = np.uint64(len(self._keys) - 1), np.full(len(keys), -1, dtype=np.int32)
+        at, left = keys & mask, np.arange(len(keys))
+        while len(left):
+            there = self._keys[at]
+            hit = there == keys[left]
+            found[left[hit]] = self._places[at[hit]]
+            on = ~hit & (there != 0)
+            left, at = left[on], (at[on] + np.uint64(1)) & mask
+        return found
+
+    def add(self, keys: np.ndarray) -> None:
+        """Give new, distinct keys the next places in order."""
+        places = np.arange(self.size, self.size + len(keys), dtype=np.int32)
+        self.size += len(keys)
+        if 2 * self.size > len(self._keys):
+            old = self._keys != 0
+            keys, places = np.concatenate([self._keys[old], keys]), np.concatenate([self._places[old], places])
+            room = 1 << (4 * self.size - 1).bit_length()
+            self._keys, self._places = np.zeros(room, dtype=np.uint64), np.zeros(room, dtype=np.int32)
+        mask = np.uint64(len(self._keys) - 1)
+        at = keys & mask
+        while len(keys):
+            free = np.flatnonzero(self._keys[at] == 0)
+            self._keys[at[free]] = keys[free]  # of several keys for one slot the last stays
+            mine = self._keys[at] == keys
+            self._places[at[mine]] = places[mine]
+            keys, places, at = keys[~mine], places[~mine], (at[~mine] + np.uint64(1)) & mask
 
 
 class PieceEncoder:
     """Encodes texts with one tokenizer file, remembering up to ``capacity`` pieces."""
 
-    def __init__(self, path: str, capacity: int = 1_500_000) -> None:
+    def __init__(self, path: str, capacity: int = 4_000_000) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -39,55 +73,69 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._place: dict[str, int] = {}
+        self._table = HashTable()
         self._ids = np.zeros(1 << 16, dtype=np.uint32)
         self._start = np.zeros(1 << 16, dtype=np.int64)
-        self._used = 0
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, each after its space, and remember their ids."""
-        written = [p[1:] if p.startswith(" ") else " " + p for p in pieces]
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(written, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ends = self._used + np.cumsum(lengths)
-        while ends[-1] > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        known = len(self._place)
-        while known + len(found) + 1 > len(self._start):
-            self._start = np.concatenate([self._start, np.zeros_like(self._start)])
-        self._ids[self._used : ends[-1]] = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(lengths.sum()))
-        self._start[known + 1 : known + 1 + len(found)] = ends
-        self._place.update(zip(pieces, range(known, known + len(found))))
-        self._used = int(ends[-1])
 
-    def _places(self, pieces: list[str]) -> np.ndarray:
-        """Where each piece is remembered; -1 if it is not."""
-        return np.fromiter(map(self._place.get, pieces, repeat(-1)), dtype=np.int64, count=len(pieces))
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        known = self._table.size
+        used = self._start[known]
+        ends = used + np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+        if ends[-1] > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), int(ends[-1])), dtype=np.uint32)])
+        if known + len(found) >= len(self._start):
+            self._start = np.concatenate([self._start, np.zeros(max(len(self._start), len(found) + 1), dtype=np.int64)])
+        self._ids[used : ends[-1]] = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(ends[-1] - used))
+        self._start[known + 1 : known + 1 + len(found)] = ends
+        self._table.add(keys)
 
     def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of whole texts in one array of unsigned 32-bit integers, and how many each text has.
-
-        A text's first piece has no space before it; it is remembered under a
-        key that starts with a space, which no other piece does.
-        """
-        cut = [_pieces(text) for text in texts]
-        for pieces in cut:
-            pieces[0] = " " + pieces[0]
-        count = np.fromiter(map(len, cut), dtype=np.int64, count=len(cut))
-        flat = list(chain.from_iterable(cut))
-        place = self._places(flat)
+        """The ids of whole texts in one array of unsigned 32-bit integers, and how many each text has."""
+        parts, at = [self._encode([])], 0
+        while at < len(texts):
+            size, first = 0, at
+            while at < len(texts) and (at == first or size + len(texts[at]) <= _CHARS):
+                size += len(texts[at])
+                at += 1
+            parts.append(self._encode(texts[first:at]))
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([counts for _, counts in parts])
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if not texts:
+            return np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
+        raw = [t.encode() for t in texts]
+        # A zero byte before each text keeps the texts apart.
+        data = np.frombuffer(b"\0" + b"\0".join(raw) + b"\0", dtype=np.uint8)
+        begin = np.cumsum([1, *(len(r) + 1 for r in raw)])
+        space = data == 32
+        gap = space | (data == 10) | (data == 0)
+        cut = np.flatnonzero(space[1:-1] & ~gap[:-2] & ~gap[2:]) + 1
+        # Texts with other white space, or with control characters, stay whole.
+        plain = np.array([t.replace("\n", "").isprintable() for t in texts])
+        if not plain.all():
+            cut = cut[plain[np.searchsorted(begin, cut, "right") - 1]]
+        start = np.sort(np.concatenate([begin[:-1], cut]))
+        end = np.append(start[1:], begin[-1])
+        first = np.searchsorted(start, begin[:-1])
+        end[np.append(first[1:], len(start)) - 1] -= 1
+        keys = Spans(data).hashes(start, end) | np.uint64(1 << 63)  # 0 marks free slots
+        place = self._table.find(keys)
         if len(missing := np.flatnonzero(place < 0)):
-            new = list({flat[i] for i in missing})
-            if len(self._place) + len(new) > self._capacity:
+            new, at = np.unique(keys[missing], return_index=True)
+            at = missing[at]
+            if self._table.size + len(new) > self._capacity:
                 self._forget()
-                new, missing = list(set(flat)), np.arange(len(flat))
-            self._learn(new)
-            place[missing] = self._places([flat[i] for i in missing])
-        start = self._start[place]
-        length = self._start[place + 1] - start
+                new, at = np.unique(keys, return_index=True)
+                missing = np.arange(len(keys))
+            whole = data.tobytes()
+            self._learn(new, [whole[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
+            place[missing] = self._table.find(keys[missing])
+        source = self._start[place]
+        length = self._start[place + 1] - source
         before = np.cumsum(length) - length
-        ids = self._ids[np.repeat(start - before, length) + np.arange(length.sum())]
-        return ids, np.add.reduceat(length, np.cumsum(count) - count) if len(cut) else count
+        ids = self._ids[np.repeat(source - before, length) + np.arange(length.sum())]
+        return ids, np.add.reduceat(length, first)
 
 
 @lru_cache(maxsize=2)
