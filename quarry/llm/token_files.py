@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.shards import LOWEST, find_cuts, range_of
 from quarry.llm.tokens import encoder
 from quarry.session import stored
 
@@ -108,7 +109,12 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> N
             before = int(ends.iloc[-1]) if len(ends) else before
 
     coded = "doc_id long, n_tokens long, control binary, data binary"
-    in_order = tokens.mapInPandas(shorten, coded).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Ranges of documents are found from the ids alone, so no text is coded just to find them.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.coalesce("doc_id", F.lit(LOWEST)).alias("k1"), F.lit(0).cast("long").alias("k2"), F.lit(1).cast("long").alias("weight")
+    place = range_of(F.col("doc_id"), F.lit(0).cast("long"), find_cuts(tokens.select(*key), parts, 1, 0.05))
+    dealt = tokens.mapInPandas(shorten, coded).withColumn("range", place).repartitionById(parts, "range").drop("range")
+    in_order = dealt.sortWithinPartitions("doc_id")
     in_order.mapInPandas(number, coded + ", part int, before long").write.option("compression", "zstd").parquet(f"{folder}/documents")
     ranks = pd.DataFrame({"rank": np.arange(len(by_rank)), "id": by_rank}).astype("int64")
     docs.sparkSession.createDataFrame(ranks, "rank long, id long").coalesce(1).write.parquet(f"{folder}/ranks")

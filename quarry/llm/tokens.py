@@ -49,7 +49,7 @@ class HashTable:
         if 2 * self.size > len(self._keys):
             old = self._keys != 0
             keys, places = np.concatenate([self._keys[old], keys]), np.concatenate([self._places[old], places])
-            room = 1 << (4 * self.size - 1).bit_length()
+            room = 1 << (2 * self.size).bit_length()
             self._keys, self._places = np.zeros(room, dtype=np.uint64), np.zeros(room, dtype=np.int32)
         mask = np.uint64(len(self._keys) - 1)
         at = keys & mask
@@ -64,7 +64,7 @@ class HashTable:
 class PieceEncoder:
     """Encodes texts with one tokenizer file, remembering up to ``capacity`` pieces."""
 
-    def __init__(self, path: str, capacity: int = 4_000_000) -> None:
+    def __init__(self, path: str, capacity: int = 1_800_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 

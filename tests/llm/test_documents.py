@@ -189,9 +189,12 @@ def test_languages_are_told_apart(spark, empty):
 
 def test_toxic_spans_are_found_in_unseen_texts(spark, docs):
     # Made-up words stand in for insults.
-    rows = [(i, prose(i, 80) + (f" Grobian {prose(i + 500, 5)} flegel!" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    def letters(seed: int, words: int) -> str:
+        return prose(seed, words).translate(str.maketrans("0123456789", "abcdefghij"))
+
+    rows = [(i, letters(i, 80) + (f" Grobian {letters(i + 500, 5)} flegel!" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    new = spark.createDataFrame([(1, "Né w1 w2. Ein grobian w3"), (2, "w1 w2 w3"), (3, None), (4, "")], "id long, text string")
+    new = spark.createDataFrame([(1, "Né wab wba. Ein grobian wcc"), (2, "wa wb wc"), (3, None), (4, "")], "id long, text string")
     found = new.select("id", "text", toxicity_of(F.col("text"), known.select("doc_id", "text"), known).alias("t")).collect()
     by_id = {r.id: r for r in found}
     assert [by_id[1].text[s.start : s.end] for s in by_id[1].t.spans] == ["grobian"] and by_id[1].t.score > 0.5
