@@ -158,13 +158,16 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> Field:
         next_inside = inside[:, 1:]
         seen = np.array([[((gold[:, :-1] == a) & (gold[:, 1:] == b) & next_inside).sum() for b in (0, 1)] for a in (0, 1)])
         wanted = np.array([gold[(own == i) & inside].sum() for i in range(len(emission))])
+        seen_any = np.array([((own == i) & inside).any() for i in range(len(emission))])
         for _ in range(steps):
             p, pairs = _marginals(emission[own], inside, moves)
             spread = [(p * (1 - p))[(own == i) & inside].sum() for i in range(len(emission))]
             expected = np.array([p[(own == i) & inside].sum() for i in range(len(emission))])
-            emission += _step(wanted - expected, np.array(spread), emission)
+            emission += np.where(seen_any, _step(wanted - expected, np.array(spread), emission), 0.0)
             pairs = pairs[next_inside]
             moves += _step(seen - pairs.sum(axis=0), (pairs * (1 - pairs)).sum(axis=0), moves)
+    # Half the sample may hold no evidence of the highest strengths; they count as much as lower ones at least.
+    emission[1:] = np.maximum.accumulate(emission[1:])
     return Field(*_evidence(features, owner, toxic), emission, moves)
 
 
