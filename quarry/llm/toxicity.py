@@ -32,6 +32,8 @@ MOST_TOXIC, MOST_CLEAN = 2_000, 6_000
 MOST_CHAINS = 3_000
 _DOCS = 256
 _BEGINNINGS = (4, 5, 6)
+#: So many tokens at a time are searched for repeated pairs of words.
+_NEARBY = 1 << 19
 #: Letters and bytes of letters beyond ASCII belong to words.
 _OUTSIDE = ~np.isin(np.arange(256), [*range(97, 123), *range(128, 256)])
 #: A longer sentence is worked through in pieces of so many tokens.
@@ -61,16 +63,66 @@ def _features(words: Words) -> list[np.ndarray]:
     ]
 
 
-def _evidence(features: list[np.ndarray], owner: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@dataclass
+class Tokens:
+    """The tokens of many texts, each as a place in a table of words."""
+
+    features: list[np.ndarray]  # by place in the table, which may hold a word more than once
+    word: np.ndarray  # each token's place in the table
+    sentence: np.ndarray  # a number that grows from sentence to sentence
+    owner: np.ndarray  # each token's text
+
+
+def _tokens(texts: list[str]) -> Tokens:
+    """Read texts in groups, as hashing takes some thirty times a group's size in memory."""
+    tables, places, sentences, counts = [], [], [], []
+    words_before = sentences_before = 0
+    for at in range(0, len(texts), _DOCS):
+        words = Words(texts[at : at + _DOCS], _OUTSIDE)
+        features, sentence = _features(words), _sentences(words)
+        _, first, place = np.unique(features[0], return_index=True, return_inverse=True)
+        tables.append([f[first] for f in features])
+        places.append((place + words_before).astype(np.int32))
+        sentences.append(sentence + sentences_before)
+        counts.append(words.counts)
+        words_before += len(first)
+        sentences_before += int(sentence.max(initial=0)) + 1
+    if not tables:
+        return _tokens([""])
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate(counts))
+    return Tokens([np.concatenate(f) for f in zip(*tables)], np.concatenate(places), np.concatenate(sentences), owner)
+
+
+def _new_pairs(whole: np.ndarray, word: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens without those that repeat a word and the word after it nearby: word, hash of what follows, owner.
+
+    Such a repeat is one for the words' beginnings too.
+    """
+    places, following = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
+    for at in range(0, len(word), _NEARBY):
+        some = np.append(whole[word[at : at + _NEARBY + 1]], np.uint64(0))
+        n = min(_NEARBY, len(word) - at)
+        after = some[1 : n + 1] * np.uint64(3)
+        first = np.sort(np.unique(mix(some[:n] ^ after), return_index=True)[1])
+        places.append(first + at)
+        following.append(after[first])
+    place = np.concatenate(places)
+    return word[place], np.concatenate(following), owner[place]
+
+
+def _evidence(
+    features: list[np.ndarray], word: np.ndarray, owner: np.ndarray, toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Features that occur in toxic documents more often than chance explains, with their strength.
 
-    ``owner`` is each token's document.  A feature counts once per document, and
-    once per word that follows it, so that a copied passage is not evidence anew
-    with every copy.
+    ``word`` is each token's place in ``features`` and ``owner`` its document.
+    A feature counts once per document, and once per word that follows it, so
+    that a copied passage is not evidence anew with every copy.
     """
     found, strength = [], []
-    following = np.append(features[0][1:], np.uint64(0)) * np.uint64(3)
-    for kind in features:
+    word, following, owner = _new_pairs(features[0], word, owner)
+    for table in features:
+        kind = table[word]
         _, once = np.unique(mix(kind ^ following), return_index=True)
         once = once[np.unique(mix(kind[once] ^ (owner[once].astype(np.uint64) * np.uint64(3))), return_index=True)[1]]
         label = toxic[owner[once]]
@@ -99,11 +151,18 @@ def _strength(features: list[np.ndarray], names: np.ndarray, strength: np.ndarra
     return best
 
 
-def _chains(words: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sentences that hold a wanted token, as a matrix of token numbers (-1: past the end), and their lengths."""
+def _sentences(words: Words) -> np.ndarray:
+    """For each token, a number that grows from sentence to sentence and from text to text."""
     ends = np.cumsum(_SENTENCE_END[words.data])
-    last = np.searchsorted(words.text_start, words.start, "right")
-    chain = ends[words.start] + last  # both grow, so equal sums mean the same sentence of the same text
+    text = np.searchsorted(words.text_start, words.start, "right")
+    return ends[words.start] + text  # both grow, so equal sums mean the same sentence of the same text
+
+
+def _chains(chain: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sentences that hold a wanted token, as a matrix of token numbers (-1: past the end), and their lengths.
+
+    ``chain`` numbers each token's sentence.
+    """
     place = np.arange(len(chain))
     place -= np.maximum.accumulate(np.where(np.diff(chain, prepend=-1), place, 0))
     first = np.flatnonzero(place % _LONGEST == 0)
@@ -140,17 +199,17 @@ def _step(gradient: np.ndarray, spread: np.ndarray, weight: np.ndarray) -> np.nd
 
 def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> Field:
     """Fit a field to whole texts and their labels (1: toxic)."""
-    words = Words(texts, _OUTSIDE)
-    features, owner = _features(words), np.repeat(np.arange(len(texts)), words.counts)
+    read = _tokens(texts)
+    features, word, owner = read.features, read.word, read.owner
     emission, moves = np.array([-4.0, 1.0, 2.0, 4.0]), np.array([[0.0, 0.0], [0.0, 0.0]])
     half = np.random.default_rng(0).permutation(len(texts)) % 2
-    level, label = np.zeros(len(owner), dtype=np.int64), np.zeros(len(owner))
+    level = np.zeros(len(owner), dtype=np.int64)
     for side in (0, 1):
         there = half[owner] != side
-        evidence = _evidence([f[there] for f in features], owner[there], toxic)
-        level = np.where(there, level, _strength(features, *evidence))
+        evidence = _evidence(features, word[there], owner[there], toxic)
+        level = np.where(there, level, _strength(features, *evidence)[word])
     label = (level > 0) & (toxic[owner] == 1)
-    tokens, _ = _chains(words, level > 0)
+    tokens, _ = _chains(read.sentence, level > 0)
     tokens = tokens[:: -(-len(tokens) // MOST_CHAINS) or 1]
     if len(tokens):
         inside = tokens >= 0
@@ -168,7 +227,7 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> Field:
             moves += _step(seen - pairs.sum(axis=0), (pairs * (1 - pairs)).sum(axis=0), moves)
     # Half the sample may hold no evidence of the highest strengths; they count as much as lower ones at least.
     emission[1:] = np.maximum.accumulate(emission[1:])
-    return Field(*_evidence(features, owner, toxic), emission, moves)
+    return Field(*_evidence(features, word, owner, toxic), emission, moves)
 
 
 def sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
@@ -184,7 +243,7 @@ def sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
 def _score(texts: list[str], field: Field, background: float) -> pd.DataFrame:
     words = Words(texts, _OUTSIDE)
     level = _strength(_features(words), field.features, field.strength)
-    tokens, _ = _chains(words, level > 0)
+    tokens, _ = _chains(_sentences(words), level > 0)
     best, spans = np.full(len(texts), background), [[] for _ in texts]
     if len(tokens):
         inside = tokens >= 0
