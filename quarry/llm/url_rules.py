@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from quarry.session import stored
 
 _BAD = "label=bad"
+#: Over how many join keys the pages with equal tokens are spread.
+SALTS = 32
 
 
 def host_of(url: Column) -> Column:
@@ -98,7 +100,10 @@ def judge(pages: DataFrame, listed: dict[str, str], labelled: DataFrame) -> Data
     rules = mine_rules(known)
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     split = split.withColumn("tokens", tokens_of(F.col("host"), F.col("path")))
-    judged = split.join(_best(split, rules), "tokens", "left")
+    # Very many pages may share their tokens, so each set of tokens is joined under several keys.
+    best = _best(split, rules).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("page_id", "host", "path"), F.lit(SALTS)).cast("int")
+    judged = split.withColumn("salt", salt).join(best, ["tokens", "salt"], "left")
     rule = listed_rule(F.col("host"), F.col("path"), listed)
     verdicts = F.create_map(*[F.lit(x) for pair in listed.items() for x in pair])
     mined = F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")
