@@ -230,14 +230,32 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 60) -> Field:
     return Field(*_evidence(features, word, owner, toxic), emission, moves)
 
 
-def sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
+def sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """At most ``MOST_TOXIC`` and ``MOST_CLEAN`` labelled documents (``text``, ``toxic``), by a hash of ``doc_id``."""
     known = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id"), F.col("doc_id")
     toxic = known.filter("toxic = 1").orderBy(*order).limit(MOST_TOXIC)
     clean = known.filter("toxic = 0").orderBy(*order).limit(MOST_CLEAN)
     chosen = F.broadcast(toxic.unionByName(clean))
-    return docs.join(chosen, "doc_id").filter("text IS NOT NULL").select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"]).drop_duplicates("text")
+    return docs.join(chosen, "doc_id").filter("text IS NOT NULL").select("doc_id", "text", "toxic")
+
+
+def fit_to_sample(docs: DataFrame, labels: DataFrame) -> Field:
+    """Fit a field to the sample in one task; the driver receives only the field."""
+
+    def learn(known: pd.DataFrame) -> pd.DataFrame:
+        known = known.sort_values(["doc_id", "text"]).drop_duplicates("text")
+        field = fit(known["text"].tolist(), known["toxic"].to_numpy(dtype=np.int64))
+        parts = field.features.view(np.int64), field.strength, field.emission, field.moves.ravel()
+        return pd.DataFrame({name: [part] for name, part in zip(("features", "strength", "emission", "moves"), parts)})
+
+    schema = "features array<long>, strength array<long>, emission array<double>, moves array<double>"
+    found = sample(docs, labels).groupBy().applyInPandas(learn, schema).first()
+    if found is None:
+        return fit([], np.zeros(0, dtype=np.int64))
+    features = np.array(found["features"], dtype=np.int64).view(np.uint64)
+    strength = np.array(found["strength"], dtype=np.int64)
+    return Field(features, strength, np.array(found["emission"]), np.array(found["moves"]).reshape(2, 2))
 
 
 def _score(texts: list[str], field: Field, background: float) -> pd.DataFrame:
@@ -266,8 +284,7 @@ def toxicity_of(text: Column, docs: DataFrame, labels: DataFrame) -> Column:
     A text that is null or without words has no spans and the background's
     score, as have all texts if there are no toxic labels.
     """
-    known = sample(docs, labels)
-    field = fit(known["text"].tolist(), known["toxic"].to_numpy(dtype=np.int64))
+    field = fit_to_sample(docs, labels)
     alone, _ = _marginals(np.full((1, 3), field.emission[0]), np.ones((1, 3), dtype=bool), field.moves)
     background = float(alone[0, 1])
 
