@@ -270,11 +270,15 @@ def vocabulary_growth_by_file(corpus: DataFrame) -> DataFrame:
 def duplicate_corpus_lines(corpus: DataFrame) -> DataFrame:
     """``(line, copies, files)`` for non-blank lines stored more than once.
 
-    Counting per line and file first keeps a line repeated many times inside
-    one file down to one row per task before the shuffle on the line.
+    Repeated lines are found by their hashes first, so that only lines whose
+    hash occurs twice are grouped by their whole text.  Counting per line and
+    file first keeps a line repeated many times inside one file down to one
+    row per task before the shuffle on the line.
     """
+    hashed = corpus.where(~is_blank("line")).select("line", "file_uri", F.xxhash64("line").alias("hash"))
+    repeated = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     per_file = (
-        corpus.where(~is_blank("line"))
+        hashed.join(repeated, "hash", "left_semi")
         .groupBy("line", "file_uri")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -311,28 +311,37 @@ def duplicate_trip_rows(staged: DataFrame) -> DataFrame:
 def quality_profile(staged: DataFrame) -> DataFrame:
     """Per staged column: rows, nulls, negatives, zeros and distinct non-null values.
 
-    All 80 statistics come from one aggregation over the table; the single
-    result row is then turned into one row per column.
+    Every row becomes one narrow row per column, holding the value under its
+    type.  Equal values are folded map-side and counted per column and value,
+    so a second aggregation finds each statistic without a distinct count.
+    A table without rows still gives one row per column.
     """
-    fields = {f.name: f.dataType for f in staged.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for name in STAGING_COLUMNS:
-        c = F.col(name)
-        numeric = fields[name].typeName() != "string"
-        aggs += [
-            F.count(F.when(c.isNull(), 1)).alias(f"{name}__nulls"),
-            (F.count(F.when(c < 0, 1)) if numeric else F.lit(0).cast("long")).alias(f"{name}__neg"),
-            (F.count(F.when(c == 0, 1)) if numeric else F.lit(0).cast("long")).alias(f"{name}__zero"),
-            F.count_distinct(c).alias(f"{name}__distinct"),
-        ]
-    wide = staged.agg(*aggs)
-    entries = ", ".join(
-        f"'{n}', `{n}__nulls`, `{n}__neg`, `{n}__zero`, `{n}__distinct`" for n in STAGING_COLUMNS
+    kinds = {f.name: f.dataType.typeName() for f in staged.schema.fields}
+
+    def cell(name: str) -> Column:
+        kind = {"string": "text", "double": "real"}.get(kinds[name], "whole")
+        value = {"whole": "long", "real": "double", "text": "string"}
+        typed = [(F.col(name) if k == kind else F.lit(None)).cast(t).alias(k) for k, t in value.items()]
+        return F.struct(F.lit(name).alias("column"), *typed)
+
+    cells = staged.select(F.inline(F.array(*map(cell, STAGING_COLUMNS))))
+    values = cells.groupBy("column", "whole", "real", "text").agg(F.count(F.lit(1)).alias("n"))
+    number = F.coalesce(F.col("whole").cast("double"), F.col("real"))
+    missing = F.col("whole").isNull() & F.col("real").isNull() & F.col("text").isNull()
+
+    def rows_where(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0)).alias(name)
+
+    found = values.groupBy("column").agg(
+        F.sum("n").alias("rows"),
+        rows_where(missing, "nulls"),
+        rows_where(number < 0, "negatives"),
+        rows_where(number == 0, "zeros"),
+        F.count(F.when(~missing, 1)).alias("distinct_values"),
     )
-    return wide.selectExpr(
-        "rows",
-        f"stack({len(STAGING_COLUMNS)}, {entries}) AS (column, nulls, negatives, zeros, distinct_values)",
-    ).select("column", "rows", "nulls", "negatives", "zeros", "distinct_values")
+    names = staged.sparkSession.createDataFrame([(n,) for n in STAGING_COLUMNS], "column string")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in found.columns[1:]]
+    return names.join(found, "column", "left").select("column", *counts)
 
 
 def zone_pair_flows(kept: DataFrame) -> DataFrame:

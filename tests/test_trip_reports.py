@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from quarry.operators import trips as ops
 from quarry.plans import trips as plans
 from tests.conftest import assert_same_rows
 
@@ -47,3 +48,10 @@ def test_matches_sql_odd(spark, odd, name, sql):
 def test_quality_profile_matches_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_same_rows(plans.staged_trip_quality_profile(spark, d), plans.STAGED_TRIP_QUALITY_PROFILE_SQL, d)
+
+
+def test_quality_profile_counts_without_copying_whole_rows(spark, sf001):
+    profile = plans.staged_trip_quality_profile(spark, sf001)
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    empty = ops.quality_profile(plans.staged(spark, sf001).where("false")).collect()
+    assert len(empty) == 20 and all(tuple(r)[1:] == (0, 0, 0, 0, 0) for r in empty)
