@@ -74,25 +74,28 @@ def start_postings_stream(
     max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append every new ``(word, file_uri)`` posting of the arriving lines to ``table``.
+    """Write the ``(word, file_uri)`` postings of the arriving lines to ``table``.
 
-    Streaming de-duplication keeps the postings seen so far in the state
-    store, so each posting is written once however often it recurs, and the
-    file sink's commit log makes the appends exactly-once across restarts.
+    Every micro-batch writes its distinct postings to ``<table>/batch_id=<n>``;
+    a retried batch overwrites its own folder.  Repeats are folded map-side, so
+    a frequent word of a large file costs one row per task.  A posting that
+    recurs in a later batch is written again, and :func:`read_stream_index`
+    drops such repeats; so the stream keeps no state that grows with the index.
     """
-    postings = token_occurrences(read_corpus_stream(spark, source_dir, max_files_per_trigger)).dropDuplicates(
-        ["word", "file_uri"]
-    )
-    writer = postings.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format(
-        "parquet"
-    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        postings = token_occurrences(batch).distinct()
+        postings.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+
+    lines = read_corpus_stream(spark, source_dir, max_files_per_trigger)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(table)
+    return writer.start()
 
 
 def read_stream_index(spark: SparkSession, table: str) -> DataFrame:
-    """``(word, file_list, file_count)`` from the postings a stream has committed."""
-    postings = spark.read.parquet(table)
+    """``(word, file_list, file_count)`` from the postings a stream has written."""
+    postings = spark.read.parquet(table).select("word", "file_uri").distinct()
     return postings.groupBy("word").agg(
         posting_list(F.collect_list("file_uri")).alias("file_list"),
         F.count(F.lit(1)).alias("file_count"),

@@ -79,6 +79,17 @@ def test_word_count_stream_survives_restart(spark):
     assert got == {"red": 2, "fox": 3}
 
 
+def test_postings_stream_survives_restart_and_drops_repeats(spark):
+    root = _tmp("postings")
+    landing = f"{root}/landing"
+    for rows in ([("u/b", 0, "red fox red")], [("u/b", 1, "fox"), ("u/a", 0, "fox")], []):
+        if rows:
+            spark.createDataFrame(rows, LINES).write.mode("append").parquet(landing)
+        text_stream.start_postings_stream(spark, landing, f"{root}/ckpt", f"{root}/out").awaitTermination()
+    got = {tuple(r) for r in text_stream.read_stream_index(spark, f"{root}/out").collect()}
+    assert got == {("red", "u/b", 1), ("fox", "u/a,u/b", 2)}
+
+
 def test_hourly_counts_stream_counts_late_rows(spark):
     root = _tmp("hourly")
     landing = f"{root}/landing"
