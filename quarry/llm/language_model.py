@@ -7,10 +7,10 @@ gives it (method C).  The counts are frozen after training, so the exact code
 length of every context and byte is worked out once, and a text's code length
 is a sum over its bytes.  The language that codes the text shortest wins.
 
-Bytes are lower-cased and reduced to ``SYMBOLS`` classes: the most frequent ones
-of the corpus have a class each, the others share one.  That bounds the trees,
-which are sent to every executor, to ``SYMBOLS`` ** (``ORDER`` + 1) values per
-language.
+The letters A-Z are lower-cased; apart from that, all byte values count, so every
+script is told apart by its letters.  A tree holds only what occurred, as sorted
+arrays: 8 bytes for each different combination of ``ORDER`` + 1 bytes, and less
+for the shorter ones.  The trees are sent to every executor.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SYMBOLS, ORDER = 32, 3
+ORDER = 3
 _TEXTS = 256
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -34,11 +34,11 @@ def _bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return _LOWER[np.frombuffer(b"".join(raw), dtype=np.uint8)], np.cumsum([0, *map(len, raw)])
 
 
-def _contexts(symbols: np.ndarray) -> np.ndarray:
-    """The last ``ORDER`` + 1 symbols at each place as one number; the first ``ORDER`` places have none of their own."""
-    code = np.zeros(len(symbols) - ORDER, dtype=np.int32)
+def _contexts(data: np.ndarray) -> np.ndarray:
+    """The last ``ORDER`` + 1 bytes at each place as one number; the first ``ORDER`` places have none of their own."""
+    code = np.zeros(len(data) - ORDER, dtype=np.uint32)
     for i in range(ORDER + 1):
-        code = code * SYMBOLS + symbols[i : len(symbols) - ORDER + i]
+        code = code << 8 | data[i : len(data) - ORDER + i]
     return code
 
 
@@ -47,82 +47,81 @@ def _texts(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield pdf.iloc[at : at + _TEXTS]
 
 
-def byte_classes(docs: DataFrame) -> np.ndarray:
-    """The class of each byte value, by its frequency in ``text``."""
+#: For each order from 0: combinations of a context and a byte, their bits, contexts, and the bits of their escapes.
+Tree = list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(256, dtype=np.int64)
-        for pdf in batches:
-            for part in _texts(pdf):
-                total += np.bincount(_bytes(part["text"].tolist())[0], minlength=256)
-        yield pd.DataFrame({"byte": np.arange(256), "n": total})
 
-    counts = docs.select("text").mapInPandas(count, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n"))
-    frequent = counts.orderBy(F.desc("n"), "byte").limit(SYMBOLS - 1).toPandas()["byte"]
-    classes = np.full(256, SYMBOLS - 1, dtype=np.int32)
-    classes[frequent] = np.arange(len(frequent))
-    return classes
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands in the sorted ``known``, and whether it does."""
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
+
 
+def code_lengths(tree: Tree, codes: np.ndarray) -> np.ndarray:
+    """Bits for the last byte of each of ``codes`` (see :func:`_contexts`) after the bytes before it."""
+    bits, left = np.zeros(len(codes)), np.arange(len(codes))
+    for order in reversed(range(len(tree))):
+        pairs, lengths, contexts, escapes = tree[order]
+        own = codes[left] & np.uint32(256 ** (order + 1) - 1)
+        at, found = _find(pairs, own)
+        bits[left[found]] += lengths[at[found]]
+        left, own = left[~found], own[~found] >> 8
+        at, found = _find(contexts, own)
+        bits[left[found]] += escapes[at[found]]
+    bits[left] += 8
+    return bits
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for each symbol after each context of ``ORDER`` symbols, from how often each combination occurred."""
-    p = np.full(SYMBOLS, 1.0 / SYMBOLS)
+
+def grow(codes: np.ndarray, n: np.ndarray) -> Tree:
+    """The tree of a language in which each of ``codes`` occurred ``n`` times."""
+    tree: Tree = []
     for order in range(ORDER + 1):
-        own = counts.reshape(-1, SYMBOLS**order, SYMBOLS).sum(axis=0)
-        followers = (own > 0).sum(axis=1, keepdims=True)
-        total = own.sum(axis=1, keepdims=True) + followers
-        shorter = np.broadcast_to(p.reshape(1, -1, SYMBOLS), (SYMBOLS if order else 1, p.size // SYMBOLS, SYMBOLS)).reshape(own.shape)
-        escape = np.where(total > 0, followers / np.maximum(total, 1), 1.0)
-        p = np.where(own > 0, own / np.maximum(total, 1), 0.0) + escape * shorter
-    return -np.log2(p).ravel()
+        pairs, place = np.unique(codes & np.uint32(256 ** (order + 1) - 1), return_inverse=True)
+        own = np.bincount(place, weights=n)
+        contexts, place, followers = np.unique(pairs >> 8, return_inverse=True, return_counts=True)
+        total = np.bincount(place, weights=own) + followers
+        escape = followers / total
+        p = own / total[place] + escape[place] * np.exp2(-code_lengths(tree, pairs))
+        tree.append((pairs, -np.log2(p).astype(np.float32), contexts, -np.log2(escape).astype(np.float32)))
+    return tree
 
 
-def train(docs: DataFrame) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """Byte classes, languages and code lengths (context and symbol, language) from ``text`` and ``lang``.
+def train(docs: DataFrame) -> dict[str, Tree]:
+    """The tree of each language, from ``text`` and ``lang``.
 
     Every row counts in full; rows with a null are left out.  The driver holds
-    the counts of combinations that occur, which the trees' size bounds.
+    the counts of the combinations that occur.
     """
-    known = docs.select("lang", "text").dropna()
-    classes = byte_classes(known)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[str, np.ndarray] = {}
         for pdf in batches:
             for lang, rows in pdf.groupby("lang"):
-                own = total.setdefault(lang, np.zeros(SYMBOLS ** (ORDER + 1), dtype=np.int64))
                 for part in _texts(rows):
-                    own += np.bincount(_contexts(classes[_bytes(part["text"].tolist())[0]]), minlength=len(own))
-        for lang, own in total.items():
-            found = np.flatnonzero(own)
-            yield pd.DataFrame({"lang": lang, "code": found, "n": own[found]})
-
-    counts = known.mapInPandas(count, "lang string, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
-    langs = sorted(counts["lang"].unique())
-    lengths = np.zeros((SYMBOLS ** (ORDER + 1), len(langs)), dtype=np.float32)
-    for i, lang in enumerate(langs):
-        own = np.zeros(len(lengths), dtype=np.int64)
-        rows = counts[counts["lang"] == lang]
-        own[rows["code"]] = rows["n"]
-        lengths[:, i] = code_lengths(own)
-    return classes, langs, lengths
-
-
-def identify(docs: DataFrame, model: tuple[np.ndarray, list[str], np.ndarray]) -> DataFrame:
+                    codes, n = np.unique(_contexts(_bytes(part["text"].tolist())[0]), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "code": codes.astype(np.int64), "n": n})
+
+    known = docs.select("lang", "text").dropna().mapInPandas(count, "lang string, code long, n long")
+    counts = known.groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow().to_pandas(categories=["lang"])
+    by_lang = counts.groupby("lang", observed=True)
+    return {lang: grow(rows["code"].to_numpy(np.uint32), rows["n"].to_numpy()) for lang, rows in sorted(by_lang, key=lambda x: x[0])}
+
+
+def identify(docs: DataFrame, model: dict[str, Tree]) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``score`` is the probability of the language given the text, all languages
     being equally likely beforehand.  A text that is null or has no letter, or
     any text if nothing was learned, is ``und`` with score 0.
     """
-    classes, langs, lengths = model
-    tree = docs.sparkSession.sparkContext.broadcast(lengths)
+    langs = list(model)
+    trees = docs.sparkSession.sparkContext.broadcast(list(model.values()))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for part in _texts(pdf):
                 data, start = _bytes(part["text"].tolist())
-                bits = tree.value[_contexts(classes[data])]
+                codes, place = np.unique(_contexts(data), return_inverse=True)
+                bits = np.stack([code_lengths(tree, codes) for tree in trees.value], axis=1)[place]
                 # A text's own bytes follow its leading spaces, so they start where the text does.
                 size = np.diff(start) - ORDER
                 total = np.array([bits[s : s + n].sum(axis=0, dtype=np.float64) for s, n in zip(start, size)])

@@ -187,6 +187,28 @@ def test_languages_are_told_apart(spark, empty):
     assert language_model.identify(df, language_model.train(empty.withColumn("lang", F.lit("xx")))).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_languages_in_a_rare_script_are_told_apart(spark):
+    # Three made-up languages: most texts are in Latin letters, few in two that share the Cyrillic ones.
+    draw = np.random.default_rng(9)
+    letters = {"xx": "abcdefghijklmnopqrstuvwxyz0123456789", "yy": "абвгдежз", "zz": "ийклмноп"}
+
+    def speak(lang: str) -> str:
+        return " ".join("".join(draw.choice(list(letters[lang]), 6)) for _ in range(30))
+
+    langs = ["xx"] * 200 + ["yy", "zz"] * 10
+    df = spark.createDataFrame([(i, speak(lang), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+    model = language_model.train(df.filter("doc_id % 4 < 2"))
+    got = {r.doc_id: r.lang_pred for r in language_model.identify(df, model).collect()}
+    assert [got[i] for i in range(len(langs))] == langs
+
+
+def test_byte_probabilities_add_up_to_one():
+    tree = language_model.grow(np.array([0x20206162, 0x206162D0, 0x20206163], dtype=np.uint32), np.array([3, 1, 2]))
+    for context in (0x202061, 0x002061, 0x7A7A7A):
+        bits = language_model.code_lengths(tree, np.arange(256, dtype=np.uint32) + np.uint32(context << 8))
+        assert np.exp2(-bits).sum() == pytest.approx(1)
+
+
 def test_toxic_spans_are_found_in_unseen_texts(spark, docs):
     # Made-up words stand in for insults.
     def letters(seed: int, words: int) -> str:
