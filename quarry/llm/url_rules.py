@@ -62,17 +62,18 @@ def _best(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     return met.groupBy("tokens").agg(F.max("confidence").alias("confidence"))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.001, rows: int = 20, confidence: float = 0.6) -> DataFrame:
+def mine_rules(labelled: DataFrame, rows: int = 20, confidence: float = 0.6) -> DataFrame:
     """Rules ``antecedent``, ``confidence``, ``support`` and ``rarest`` for the label bad.
 
     ``labelled`` has ``tokens`` and ``bad`` (boolean).  A rule holds for at
-    least the share ``support`` of its rows, which bounds how many rules there
-    can be, and for at least ``rows`` of them.
+    least ``rows`` of its rows, however many there are.
     """
-    support = min(1.0, max(support, rows / max(labelled.count(), 1)))
+    # The share is rounded up to whole rows, so half a row less keeps rounding errors from asking for one more.
+    total = labelled.count()
+    support = min(1.0, (rows - 0.5) / max(total, 1))
     items = F.when(F.col("bad"), F.array_append("tokens", F.lit(_BAD))).otherwise(F.col("tokens"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(labelled.select(items.alias("items")))
-    found = model.associationRules.filter(F.col("consequent")[0] == _BAD)
+    found = model.associationRules.filter((F.col("consequent")[0] == _BAD) & (F.round(F.col("support") * total) >= rows))
     often = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     rules = found.select("antecedent", "confidence", "support", F.explode("antecedent").alias("token")).join(often, "token")
     rules = rules.groupBy("antecedent", "confidence", "support").agg(F.min_by("token", F.struct("freq", "token")).alias("rarest"))

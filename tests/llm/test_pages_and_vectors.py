@@ -29,6 +29,17 @@ def test_longest_rule_wins_and_mined_rules_fill_in(spark):
     assert url_rules.judge(pages, LISTED, labelled.filter("false")).filter("verdict = 'block'").count() == 1
 
 
+def test_twenty_bad_pages_suffice_in_a_large_table(spark):
+    # 20 / 33275 * 33275 is slightly more than 20.
+    url = F.when(F.col("id") < 20, "http://pills.test/buy/").otherwise("http://daily.test/read/")
+    labelled = spark.range(33275).select(F.concat(url, "id").alias("url"), (F.col("id") < 20).alias("bad"))
+    pages = spark.createDataFrame([(1, "http://pills.test/"), (2, "http://daily.test/")], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge(pages, {"net/": "block"}, labelled).collect()}
+    assert got == {1: "block", 2: "allow"}
+    few = url_rules.judge(pages, {"net/": "block"}, labelled.filter("bad").limit(19))
+    assert few.filter("verdict = 'block'").count() == 0
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 300)] + [(7, 7), (None, 5), (400, 401), (401, 400)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
