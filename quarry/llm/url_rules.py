@@ -47,12 +47,12 @@ def listed_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def tokens_of(host: Column, path: Column) -> Column:
-    """The distinct parts of a host, and the parts of a path that are not numbers."""
+    """The distinct parts of a host, and those of a path but for numbers such as ``12`` or ``12.html``."""
     parts = F.concat(
         F.transform(F.split(host, r"\."), lambda p: F.concat(F.lit("host="), p)),
         F.transform(F.split(path, "/"), lambda p: F.concat(F.lit("path="), p)),
     )
-    return F.array_distinct(F.filter(parts, lambda p: ~p.rlike(r"(?s)^....=(\d.*)?$")))
+    return F.array_distinct(F.filter(parts, lambda p: ~p.rlike(r"^(host=|path=(\d+(\.\w+)?)?)$")))
 
 
 def _best(addresses: DataFrame, rules: DataFrame) -> DataFrame:

@@ -40,6 +40,16 @@ def test_twenty_bad_pages_suffice_in_a_large_table(spark):
     assert few.filter("verdict = 'block'").count() == 0
 
 
+def test_parts_that_begin_with_a_digit_can_be_in_a_rule(spark):
+    hosts = ["123films.test", "daily.test/18plus", "daily.test", "10.0.0.7"]
+    known = [(f"http://{host}/{i}.html", host != "daily.test") for host in hosts for i in range(90 if host == "daily.test" else 30)]
+    pages = spark.createDataFrame([(i, f"http://{host}/99") for i, host in enumerate(hosts)], "page_id long, url string")
+    judged = url_rules.judge(pages, {"net/": "block"}, spark.createDataFrame(known, "url string, bad boolean"))
+    assert {r.page_id: r.verdict for r in judged.collect()} == {0: "block", 1: "block", 2: "allow", 3: "block"}
+    split = pages.select(url_rules.tokens_of(F.lit("1x.test"), F.lit("//12/12.html/2024-05/1")).alias("t")).first().t
+    assert split == ["host=1x", "host=test", "path=2024-05"]
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 300)] + [(7, 7), (None, 5), (400, 401), (401, 400)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
