@@ -9,16 +9,17 @@ by weight, until no source is above its limit (capped water-filling).
 A source's target divided by its size is how often its documents are taken:
 every document as many whole times as fit, and a seeded selection of whole
 documents once more for the fraction.  The selection hashes each document's id
-into one of ``SLOTS`` slots, takes the first slots of the source as far as they
-fit into the target, and then the one later slot that fills the rest best.  It
-gives the same result on every run and moves no text.
+into one of ``SLOTS`` slots and goes through the slots of the source in order,
+taking each one that still fits into the target.  The smallest slot left out is
+added if that comes closer to the target.  The selection is the same on every
+run and moves no text.
 
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import stored
@@ -62,8 +63,8 @@ def mixture_rates(sizes: DataFrame, weights: DataFrame, max_epochs: float = 3.0)
     ``sizes``: one row per document with ``source``, ``size`` and ``slot`` (see
     :func:`slot_of`).  ``weights``: one row per source with ``source`` and
     ``weight``.  Returns per source ``source_size``, ``target``, ``whole``
-    (repetitions of every document), ``cut`` and ``extra`` (documents in slots
-    below ``cut`` and in slot ``extra`` are taken once more).
+    (repetitions of every document) and ``more`` (a bit for each slot, 64 to a
+    number, that is set if its documents are taken once more).
 
     A null source is a source like any other.  A source without a weight, or
     with one of 0 or less, gets the target 0, as does one of size 0.
@@ -87,32 +88,50 @@ def mixture_rates(sizes: DataFrame, weights: DataFrame, max_epochs: float = 3.0)
     ).withColumn("whole", F.floor(rate).cast("int"))
 
     part = F.col("target") - F.col("whole") * F.col("source_size")
-    in_order = Window.partitionBy("s.source").orderBy("slot")
-    of_source = Window.partitionBy("s.source")
-    fits = F.col("below") <= F.col("part")
-    slots = (
-        by_slot.alias("s")
+    slots = by_slot.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("slot", "size"))).alias("slots"))
+    chosen = (
+        slots.alias("s")
         .join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-        .select("s.source", "slot", "size", "source_size", "target", "whole", part.alias("part"), F.sum("size").over(in_order).alias("below"))
-        .withColumn("base", F.coalesce(F.max(F.when(fits, F.col("below"))).over(of_source), F.lit(0)))
-    )
-    off = F.abs(F.col("base") + F.col("size") - F.col("part"))
-    better = ~fits & (off < F.col("part") - F.col("base"))
-    return stored(
-        slots.groupBy("source", "source_size", "target", "whole").agg(
-            F.coalesce(F.max(F.when(fits, F.col("slot") + 1)), F.lit(0)).alias("cut"),
-            F.coalesce(F.min(F.when(better, F.struct(off.alias("off"), "slot")))["slot"], F.lit(-1)).alias("extra"),
-        ),
-        "mix-rates",
+        .select("s.source", "source_size", "target", "whole", _selection(F.col("slots"), part).alias("found"))
     )
+    closer = F.col("found.least.size") < 2 * F.col("found.rest")
+    taken = F.when(closer, F.array_append("found.taken", F.col("found.least.slot"))).otherwise(F.col("found.taken"))
+    return stored(chosen.select("source", "source_size", "target", "whole", _bits(taken).alias("more")), "mix-rates")
+
+
+def _selection(slots: Column, part: Column) -> Column:
+    """The slots ``taken`` in order as long as each fits into ``part``, the ``rest`` of it, and the ``least`` slot left out."""
+
+    def take(state: Column, slot: Column) -> Column:
+        fits = (state["rest"] > 0) & (slot["size"] <= state["rest"])
+        least = F.least(state["least"], F.struct(slot["size"].alias("size"), slot["slot"].alias("slot")))
+        return F.struct(
+            F.when(fits, state["rest"] - slot["size"]).otherwise(state["rest"]).alias("rest"),
+            F.when(fits, F.array_append(state["taken"], slot["slot"])).otherwise(state["taken"]).alias("taken"),
+            F.when(fits, state["least"]).otherwise(least).alias("least"),
+        )
+
+    none = F.lit(None).cast("struct<size:bigint,slot:int>")
+    return F.aggregate(slots, F.struct(part.alias("rest"), F.array().cast("array<int>").alias("taken"), none.alias("least")), take)
+
+
+def _bits(slots: Column) -> Column:
+    """A bit for each slot, 64 to a number."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def number(place: Column) -> Column:
+        own = F.filter(slots, lambda s: F.floor(s / 64) == place)
+        return F.aggregate(own, zero, lambda bits, s: bits.bitwiseOR(F.call_function("shiftleft", one, s % 64)))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(SLOTS // 64 - 1)), number)
 
 
 def with_repeats(docs: DataFrame, rates: DataFrame, source: str, slot: Column) -> DataFrame:
     """Add ``source_size``, ``target`` and ``repeats``, the times the mix takes each document (0: not at all)."""
-    own = rates.select(F.col("source").alias("__mix_source"), "source_size", "target", "whole", "cut", "extra")
-    repeats = F.col("whole") + ((slot < F.col("cut")) | (slot == F.col("extra"))).cast("int")
+    own = rates.select(F.col("source").alias("__mix_source"), "source_size", "target", "whole", "more")
+    repeats = F.col("whole") + F.getbit(F.get("more", F.floor(slot / 64).cast("int")), slot % 64).cast("int")
     return (
         docs.join(own, docs[source].eqNullSafe(own["__mix_source"]))
         .withColumn("repeats", repeats)
-        .drop("__mix_source", "whole", "cut", "extra")
+        .drop("__mix_source", "whole", "more")
     )

@@ -118,6 +118,16 @@ def test_mixture_respects_weights_and_limits(spark):
     assert mixing.mixture_rates(df.filter("false"), weights).count() == 0
 
 
+def test_a_long_document_does_not_end_the_selection(spark):
+    sizes = [("a", 20_000 if i == 2 else 400, 80 * i) for i in range(51)] + [("b", 400, 40 * i) for i in range(100)]
+    df = spark.createDataFrame(sizes, "source string, size long, slot int")
+    # Together 80,000, of which an eighth is for the first source.
+    weights = spark.createDataFrame([("a", 1), ("b", 7)], "source string, weight int")
+    mixed = mixing.with_repeats(df, mixing.mixture_rates(df, weights), "source", F.col("slot")).collect()
+    assert sum(r.repeats * r["size"] for r in mixed if r.source == "a") == 10_000
+    assert [r.repeats for r in sorted(mixed, key=lambda r: r.slot) if r.source == "a"] == [1, 1, 0] + [1] * 23 + [0] * 25
+
+
 def test_quality_measures_match_brute_force(spark, docs, empty):
     # Made-up texts with repeated lines, windows, words and symbols.
     more = ["a b c d e f g h\n" * 3, "x " * 9, "# $ | < b", prose(5, 40) + " " + prose(5, 40), "one two three four five six seven eight nine"]
