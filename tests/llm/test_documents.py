@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from quarry.llm import language_model, mixing, packing, quality_ledger, shards
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.token_files import decode_ranks, encode_ranks, read_tokens, write_tokens
@@ -179,6 +180,12 @@ def test_near_duplicates_match_brute_force(spark, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_a_document_delivered_twice_stays_once(spark):
+    rows = [("x", 1, prose(1, 50)), ("x", 1, prose(1, 50)), ("x", 2, prose(1, 50)), ("y", 3, prose(2, 50)), ("y", 4, None), ("y", 4, None)]
+    df = spark.createDataFrame(rows, "source string, doc_id long, text string").repartition(3)
+    assert sorted(drop_near_duplicates(spark, df, "").collect(), key=lambda r: r.doc_id) == [rows[0], rows[3], rows[4]]
+
+
 def test_languages_are_told_apart(spark, empty):
     # Two made-up languages with syllables of their own.
     draw = np.random.default_rng(8)
