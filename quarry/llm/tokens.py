@@ -62,15 +62,25 @@ class HashTable:
 
 
 class PieceEncoder:
-    """Encodes texts with one tokenizer file, remembering up to ``capacity`` pieces."""
+    """Encodes texts with one tokenizer file, remembering up to ``capacity`` pieces.
 
-    def __init__(self, path: str, capacity: int = 1_800_000) -> None:
+    With ``plain``, the strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, path: str, capacity: int = 1_800_000, plain: bool = False) -> None:
+        self._load(path, plain)
+        self._capacity = capacity
+        self._forget()
+
+    def _load(self, path: str, plain: bool) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._capacity = capacity
-        self._forget()
+        self._tokenizer.encode_special_tokens = plain
+
+    def _ids_of(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _forget(self) -> None:
         self._table = HashTable()
@@ -78,7 +88,7 @@ class PieceEncoder:
         self._start = np.zeros(1 << 16, dtype=np.int64)
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = self._ids_of(pieces)
         known = self._table.size
         used = self._start[known]
         ends = used + np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
