@@ -19,6 +19,7 @@ from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -28,9 +29,7 @@ from quarry.llm.texts import text_groups, texts_of
 from quarry.llm.tokens import PieceEncoder
 from quarry.session import stored
 
-#: Bytes of text whose pairs are counted together.
-BLOCK = 1 << 22
-_PIECES = 400_000
+_PIECES = 800_000
 
 #: Bytes that a byte-level BPE writes as the character of the same number; the others follow from 256 on.
 _SHOWN = (*range(33, 127), *range(161, 173), *range(174, 256))
@@ -88,12 +87,20 @@ def _encoders(byte_file: str, piece_file: str) -> tuple[BytePieces, SentencePiec
     return BytePieces(byte_file), SentencePieces(piece_file)
 
 
+def _ends_before(ends: np.ndarray) -> np.ndarray:
+    """For every byte up to one past the last end, how many of the ascending ends lie before it."""
+    marks = np.zeros(int(ends[-1]) + 2 if len(ends) else 1, dtype=np.int32)
+    marks[ends + 1] = 1
+    return np.cumsum(marks, dtype=np.int32)
+
+
 def group_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the tokens of two tokenizers, given by where they end, the last token of ``b`` in their group."""
-    to_b = len(a) + np.searchsorted(b, a)
-    beyond = np.searchsorted(a, b)
-    to_a = np.where(a[beyond] > b, beyond, len(a) + np.arange(len(b))) if len(a) else np.zeros(0, dtype=np.int64)
-    pointer = np.concatenate([to_b, to_a])
+    """For the tokens of two tokenizers, given by where they end, the last token of ``b`` in their group.
+
+    Both cut the same bytes, so their last ends are equal.
+    """
+    to_b, beyond, own = len(a) + _ends_before(b)[a], _ends_before(a)[b], np.arange(len(a), len(a) + len(b))
+    pointer = np.concatenate([to_b, np.where(a[beyond] > b, beyond, own)])
     while True:
         farther = pointer[pointer]
         if np.array_equal(farther, pointer):
@@ -158,16 +165,21 @@ def align(texts: list[str], byte_file: str, piece_file: str) -> Aligned:
     # Where a group ends its last token is followed by | or ;, at the end of a text by nothing.
     written_a, used_a = _written(ids_a, np.where(closes_a, ord("|"), ord(",")))
     written_b, used_b = _written(ids_b, np.where(ends_text, 0, np.where(closes_b, ord(";"), ord(","))))
-    order = np.argsort(np.concatenate([2 * last_a, 2 * last_b + 1]), kind="stable")
-    used = np.concatenate([used_a, used_b])[order]
-    letters = np.concatenate([written_a, written_b])[order][used].tobytes()
+    # A token of b comes after all of a's tokens in its own and earlier groups.
+    from_b = np.zeros(len(ids_a) + len(ids_b), dtype=bool)
+    from_b[np.arange(len(ids_b)) + _ends_before(end_a)[end_b[last_b] + 1]] = True
+    used, written = np.empty((len(from_b), used_a.shape[1]), dtype=bool), np.empty((len(from_b), used_a.shape[1]), dtype=np.uint8)
+    used[from_b], used[~from_b], written[from_b], written[~from_b] = used_b, used_a, written_b, written_a
+    letters = written[used].tobytes()
     tokens = np.cumsum(n_a + n_b)
     cuts = np.append(0, np.cumsum(used.sum(axis=1)))[np.append(0, tokens)].tolist()
 
-    cells = np.union1d(end_a, end_b)  # what lies between two ends is one overlap
+    either = np.zeros(int(borders[-1]) + 1 if len(borders) else 0, dtype=bool)
+    either[end_a] = either[end_b] = True
+    cells = np.flatnonzero(either)  # what lies between two ends is one overlap
     return Aligned(
         n_a, n_b, per_text(end_b[closes_b]), per_text(cells), [letters[s:e] for s, e in zip(cuts, cuts[1:])],
-        ids_a[np.searchsorted(end_a, cells)], ids_b[np.searchsorted(end_b, cells)],
+        ids_a[_ends_before(end_a)[cells]], ids_b[_ends_before(end_b)[cells]],
     )
 
 
@@ -201,9 +213,10 @@ def link_strength(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for part in text_groups(batches, BLOCK):
+        for part in text_groups(batches):
             found = align(texts_of(part), byte_file, piece_file)
-            pairs, place, times = np.unique(found.link_a << 32 | found.link_b, return_inverse=True, return_counts=True)
+            place, pairs = pd.factorize(found.link_a << 32 | found.link_b)
+            times = np.bincount(place, minlength=len(pairs))
             digests = pa.array([sha256(g).hexdigest() if g else "" for g in found.groups], pa.string())
             numbers = [pa.array(c, pa.int64()) for c in (found.n_a, found.n_b, found.n_groups, found.n_links)]
             rows = pa.StructArray.from_arrays([part.column("doc_id"), *numbers, digests], [c.split(":")[0] for c in row.split(",")])
