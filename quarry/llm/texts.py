@@ -13,10 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_groups(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Slices of Arrow batches whose ``text`` values take at most ``size`` bytes; a longer text comes alone."""
+def text_groups(batches: Iterable[pa.RecordBatch], size: int = 1 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Slices of Arrow batches whose texts (or binary values) take at most ``size`` bytes; a longer one comes alone."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < len(ends):
             before = ends[at - 1] if at else 0

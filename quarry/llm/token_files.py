@@ -19,16 +19,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.shards import LOWEST, find_cuts, range_of
+from quarry.llm.texts import text_groups, texts_of
 from quarry.llm.tokens import encoder
 from quarry.session import stored
 
-_DOCS = 256
-
 #: For each control byte, the bytes taken by its four values.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 _MASK = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype=np.uint32)
@@ -53,20 +53,6 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return words[start] & _MASK[length]
 
 
-def _token_counts(tokens: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, dtype=np.int64)
-        for pdf in batches:
-            own = np.bincount(np.frombuffer(b"".join(pdf["ids"]), dtype="<u4"))
-            if len(own) > len(total):
-                own, total = total, own
-            total[: len(own)] += own
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"id": found, "n": total[found]})
-
-    return tokens.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-
-
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> None:
     """Encode ``text``, end every document with ``end_id`` and write the corpus to ``folder``.
 
@@ -75,47 +61,55 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> N
     driver holds one count per distinct token id, at most the vocabulary.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode_all = encoder(tokenizer).encode_all
-        for pdf in batches:
-            for at in range(0, len(pdf), _DOCS):
-                part = pdf.iloc[at : at + _DOCS]
-                ids, counts = encode_all([t if isinstance(t, str) else "" for t in part["text"]])
-                ends = np.cumsum(counts)
-                last = np.uint32(end_id)
-                own = [np.append(ids[e - n : e], last).astype("<u4").tobytes() for e, n in zip(ends, counts)]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": own})
-
-    tokens = stored(docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary"), "tokens")
-    by_rank = _token_counts(tokens).toPandas().sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_all, total = encoder(tokenizer).encode_all, np.zeros(end_id + 1, dtype=np.int64)
+        for part in text_groups(batches):
+            ids, counts = encode_all(texts_of(part))
+            ends = np.cumsum(counts)
+            ids = np.insert(ids, ends, np.uint32(end_id)).astype("<u4")
+            own = np.bincount(ids)
+            if len(own) > len(total):
+                own, total = total, own
+            total[: len(own)] += own
+            offsets = np.append(0, 4 * (ends + np.arange(1, len(ends) + 1))).tolist()
+            whole = memoryview(ids.tobytes())
+            values = pa.array([whole[s:e] for s, e in zip(offsets, offsets[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), values, pa.nulls(len(part), pa.list_(pa.int64()))], names)
+        # The last row of a task holds its count of each id.
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total], pa.list_(pa.int64()))], names)
+
+    names = ["doc_id", "ids", "counts"]
+    encoded = stored(docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, counts array<long>"), "tokens")
+    tokens = encoded.filter("ids IS NOT NULL").select("doc_id", "ids")
+    counts = encoded.filter("ids IS NULL").select(F.posexplode("counts").alias("id", "n")).filter("n > 0").groupBy("id").agg(F.sum("n").alias("n"))
+    by_rank = counts.toPandas().sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(dtype=np.int64)
     rank = np.zeros(int(by_rank.max(initial=0)) + 1, dtype=np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
 
-    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            coded = [encode_ranks(rank[np.frombuffer(ids, dtype="<u4")]) for ids in pdf["ids"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": pdf["doc_id"], "n_tokens": pdf["ids"].str.len() // 4,
-                    "control": [c for c, _ in coded], "data": [d for _, d in coded],
-                }
-            )
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = 0
-        for pdf in batches:
-            ends = before + pdf["n_tokens"].cumsum()
-            yield pdf.assign(part=TaskContext.get().partitionId(), before=ends - pdf["n_tokens"])
-            before = int(ends.iloc[-1]) if len(ends) else before
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_groups(batches, column="ids"):
+            ids = [np.frombuffer(i.as_buffer(), dtype="<u4") for i in part.column("ids")]
+            control, data = zip(*(encode_ranks(rank[i]) for i in ids))
+            columns = [part.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            own = batch.column("n_tokens").to_numpy()
+            ends = before + np.cumsum(own)
+            places = [pa.array(np.full(len(own), part, dtype=np.int32)), pa.array(ends - own, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *places], [*batch.schema.names, "part", "before"])
+            before = int(ends[-1]) if len(ends) else before
 
     coded = "doc_id long, n_tokens long, control binary, data binary"
     # Ranges of documents are found from the ids alone, so no text is coded just to find them.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce("doc_id", F.lit(LOWEST)).alias("k1"), F.lit(0).cast("long").alias("k2"), F.lit(1).cast("long").alias("weight")
     place = range_of(F.col("doc_id"), F.lit(0).cast("long"), find_cuts(tokens.select(*key), parts, 1, 0.05))
-    dealt = tokens.mapInPandas(shorten, coded).withColumn("range", place).repartitionById(parts, "range").drop("range")
+    dealt = tokens.mapInArrow(shorten, coded).withColumn("range", place).repartitionById(parts, "range").drop("range")
     in_order = dealt.sortWithinPartitions("doc_id")
-    in_order.mapInPandas(number, coded + ", part int, before long").write.option("compression", "zstd").parquet(f"{folder}/documents")
+    in_order.mapInArrow(number, coded + ", part int, before long").write.option("compression", "zstd").parquet(f"{folder}/documents")
     ranks = pd.DataFrame({"rank": np.arange(len(by_rank)), "id": by_rank}).astype("int64")
     docs.sparkSession.createDataFrame(ranks, "rank long, id long").coalesce(1).write.parquet(f"{folder}/ranks")
 
@@ -129,16 +123,16 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.parquet(f"{folder}/documents")
     table = spark.read.parquet(f"{folder}/ranks").toPandas().sort_values("rank")["id"].to_numpy(dtype="<u4")
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for at in range(0, len(pdf), _DOCS):
-                part = pdf.iloc[at : at + _DOCS]
-                ids = [table[decode_ranks(*row)].tobytes() for row in zip(part["control"], part["data"], part["n_tokens"])]
-                yield part[["doc_id", "part", "before", "n_tokens"]].assign(ids=ids)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_groups(batches, column="data"):
+            coded = zip(*(part.column(c).to_pylist() for c in ("control", "data", "n_tokens")))
+            ids = pa.array([table[decode_ranks(*row)].tobytes() for row in coded], pa.binary())
+            kept = ["doc_id", "part", "before", "n_tokens"]
+            yield pa.RecordBatch.from_arrays([*map(part.column, kept), ids], [*kept, "ids"])
 
     # One row per part, of which there are as many as shuffle partitions.
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     first = sizes.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first"))
-    decoded = files.mapInPandas(decode, "doc_id long, part int, before long, n_tokens long, ids binary")
+    decoded = files.mapInArrow(decode, "doc_id long, part int, before long, n_tokens long, ids binary")
     return decoded.join(F.broadcast(first), "part").select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids")

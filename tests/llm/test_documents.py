@@ -68,6 +68,10 @@ def test_token_files_round_trip(spark, docs, empty):
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, 1]
         assert np.frombuffer(got[doc_id].ids, "<u4").tolist() == ids and got[doc_id].start == start
         start += len(ids)
+    # A null id beside one that a double can't hold.
+    rows = [(None, "a"), ((1 << 53) + 1, "b"), (2, None)]
+    write_tokens(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), tokenizer("word_bpe_49k.json"), 1, f"{folder}/large-ids")
+    assert sorted((r.start, r.doc_id) for r in read_tokens(spark, f"{folder}/large-ids").collect()) == [(0, None), (2, 2), (3, (1 << 53) + 1)]
     write_tokens(empty, tokenizer("word_bpe_49k.json"), 1, f"{folder}/none")
     assert read_tokens(spark, f"{folder}/none").count() == 0
 
