@@ -78,13 +78,14 @@ def index_from_pairs(pairs: DataFrame, file_col: str = "file") -> DataFrame:
 
 
 def word_totals_and_postings(frequencies: DataFrame) -> DataFrame:
-    """``(word, total_occurrences, file_list)`` from ``(file, word, count)`` in one aggregation.
+    """``(word, total_occurrences, file_count, file_list)`` from ``(file, word, count)`` in one aggregation.
 
     The frequencies hold each ``(file, word)`` once, so the list of a word is
     bounded by the number of files.
     """
     return frequencies.groupBy("word").agg(
         F.sum("count").cast("long").alias("total_occurrences"),
+        F.count("file").alias("file_count"),
         posting_list(F.collect_list("file")).alias("file_list"),
     )
 

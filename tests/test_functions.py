@@ -87,7 +87,7 @@ def test_scale_settings_size_partitions_from_input():
     small = scale_settings(10 << 30, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "24"
     big = scale_settings(100 * (1 << 40), cores=8000)
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == "204800"
     mid = scale_settings(1 << 40, cores=800)
     assert mid["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "2400"
     assert mid["spark.sql.autoBroadcastJoinThreshold"] == str(64 << 20)

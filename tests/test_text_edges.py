@@ -37,12 +37,12 @@ def test_doubles_keep_their_digits(spark):
     assert texts[1:4] == ["0.00000000000000000001", "10000000000000000000000000.0", "-15000000.0"]
 
 
-def test_a_comma_in_a_uri_is_one_file(spark):
-    rows = [("s3a://b/a,b/chunk_00", 0, "uno dos"), ("s3a://b/c/chunk_01", 0, "uno")]
+def test_files_are_counted_whatever_their_uris_look_like(spark):
+    rows = [("s3a://b/a,b/chunk_00", 0, "uno dos"), ("s3a://b/c/chunk_01", 0, "uno"), ("/data/a", 0, "dos"), ("/data/b,c", 0, "dos")]
     root = fresh_dir(spark, "comma")
-    run_text_index_job(spark.createDataFrame(rows, "file_uri string, line_no long, line string"), f"{root}/c", f"{root}/i")
-    found = {r.word: r.file_count for r in read_text_index(spark, f"{root}/c", f"{root}/i").collect()}
-    assert found == {"uno": 2, "dos": 1}
+    run_text_index_job(spark.createDataFrame(rows, "file_uri string, line_no long, line string"), f"{root}/c", f"{root}/i", file_counts_path=f"{root}/f")
+    found = {r.word: r.file_count for r in read_text_index(spark, f"{root}/c", f"{root}/i", f"{root}/f").collect()}
+    assert found == {"uno": 2, "dos": 3}
 
 
 def test_no_shuffle_of_raw_lines(spark, sf001):
