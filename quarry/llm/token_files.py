@@ -24,7 +24,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.shards import LOWEST, find_cuts
 from quarry.llm.texts import text_groups, texts_of
 from quarry.llm.tokens import encoder
 from quarry.session import stored
@@ -86,34 +85,26 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> N
     rank = np.zeros(int(by_rank.max(initial=0)) + 1, dtype=np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
 
-    # Ranges of documents are found from the ids alone, so no text is coded just to find them.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.coalesce("doc_id", F.lit(LOWEST)).alias("k1"), F.lit(0).cast("long").alias("k2"), F.lit(1).cast("long").alias("weight")
-    cuts = find_cuts(tokens.select(*key), parts, 1, 0.05)
-    first_ids = np.array([k1 + (k2 > 0) for k1, k2, _ in cuts], dtype=np.int64)
+    by_id = F.asc_nulls_first("doc_id")
+    in_order = tokens.repartitionByRange(parts, by_id).sortWithinPartitions(by_id)
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # a worker that encoded before needs its memory for other things now
+        number, before = TaskContext.get().partitionId(), 0
         for part in text_groups(batches, column="ids"):
             ids = [np.frombuffer(i.as_buffer(), dtype="<u4") for i in part.column("ids")]
             control, data = zip(*(encode_ranks(rank[i]) for i in ids))
-            # Found here, as a function of its own would start a second Python worker for each task.
-            place = np.searchsorted(first_ids, part.column("doc_id").fill_null(LOWEST).to_numpy(), "right")
-            columns = [pa.array(map(len, ids), pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary()), pa.array(place, pa.int32())]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_tokens", "control", "data", "range"])
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            own = batch.column("n_tokens").to_numpy()
-            ends = before + np.cumsum(own)
-            places = [pa.array(np.full(len(own), part, dtype=np.int32)), pa.array(ends - own, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *places], [*batch.schema.names, "part", "before"])
-            before = int(ends[-1]) if len(ends) else before
-
-    coded = "doc_id long, n_tokens long, control binary, data binary"
-    dealt = tokens.mapInArrow(shorten, coded + ", range int").repartitionById(parts, "range").drop("range")
-    in_order = dealt.sortWithinPartitions("doc_id")
-    in_order.mapInArrow(number, coded + ", part int, before long").write.option("compression", "zstd").parquet(f"{folder}/documents")
+            sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+            ends = before + np.cumsum(sizes)
+            columns = [pa.array(sizes), pa.array(control, pa.binary()), pa.array(data, pa.binary())]
+            places = [pa.array(np.full(len(ids), number, dtype=np.int32)), pa.array(ends - sizes)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns, *places], coded_names)
+            before = int(ends[-1])
+
+    coded_names = ["doc_id", "n_tokens", "control", "data", "part", "before"]
+    coded = in_order.mapInArrow(shorten, "doc_id long, n_tokens long, control binary, data binary, part int, before long")
+    coded.write.option("compression", "zstd").parquet(f"{folder}/documents")
     ranks = pd.DataFrame({"rank": np.arange(len(by_rank)), "id": by_rank}).astype("int64")
     docs.sparkSession.createDataFrame(ranks, "rank long, id long").coalesce(1).write.parquet(f"{folder}/ranks")
 
