@@ -62,7 +62,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> N
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_all, total = encoder(tokenizer).encode_all, np.zeros(end_id + 1, dtype=np.int64)
-        for part in text_groups(batches):
+        for part in text_groups(batches, 1 << 18):  # numpy needs some hundred times this
             ids, counts = encode_all(texts_of(part))
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, np.uint32(end_id)).astype("<u4")
