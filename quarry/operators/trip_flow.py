@@ -1,16 +1,18 @@
-"""Trips followed through time: how many are under way, and how soon the next one starts.
+"""Trips followed through time: how many are under way, how soon the next one starts, and when none do.
 
-Both reports sweep over pickups and drop-offs in time order instead of comparing
+The reports sweep over pickups and drop-offs in time order instead of comparing
 trips with each other, so their cost grows with the number of trips alone.
 """
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import micros_to_timestamp
-from quarry.operators.trips import DROPOFF, PICKUP
+from quarry.operators.trips import DROPOFF, PICKUP, in_year
 
 _MINUTE = 60_000_000
 _HOUR = 60 * _MINUTE
@@ -91,3 +93,19 @@ def next_pickup_after_dropoff(staged: DataFrame) -> DataFrame:
         F.col("next").alias("next_pickup_datetime"),
         ((F.col("next") - F.col("time")) / 1_000_000).alias("wait_s"),
     )
+
+
+def coverage_gaps(staged: DataFrame, year: int = 2026) -> DataFrame:
+    """``(gap_start, hours)``: the longest runs of clock hours of ``year`` without any pickup.
+
+    An absent month of input shows as one long gap.  Trips are folded to
+    distinct hours before anything is shuffled, so the hours put in order are
+    at most those of one year.
+    """
+    first, end = (int(datetime(y, 1, 1, tzinfo=UTC).timestamp()) // 3600 for y in (year, year + 1))
+    seen = in_year(staged, year).select(F.call_function("div", F.col(PICKUP), F.lit(_HOUR)).alias("hour")).distinct()
+    # The hours just outside the year close the gaps at either end.
+    edges = staged.sparkSession.createDataFrame([(first - 1,), (end,)], "hour long")
+    following = F.lead("hour").over(Window.orderBy("hour"))
+    runs = seen.unionByName(edges).select((F.col("hour") + 1).alias("start"), (following - F.col("hour") - 1).alias("hours"))
+    return runs.where("hours > 0").select(micros_to_timestamp(F.col("start") * _HOUR).alias("gap_start"), "hours")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import matrix as ops
+from quarry.operators.factorization import triangular_factor
 from quarry.session import fresh_dir, read_table
 
 
@@ -37,6 +38,11 @@ def matrix_add_job(spark: SparkSession, tables_dir: str, expected: float = 1.0)
     return run_matrix_add_job(matrix_rows(spark, tables_dir), fresh_dir(spark, "matrix-sum"), expected)
 
 
+def matrix_tall_qr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The triangular factor of matrix ``a``, from which least-squares fits are solved."""
+    return triangular_factor(matrix_rows(spark, tables_dir).where("matrix = 'a'"))
+
+
 _OPERANDS = """a AS (SELECT row_index, row_values AS av FROM matrix_rows WHERE matrix = 'a'),
 b AS (SELECT row_index, row_values AS bv FROM matrix_rows WHERE matrix = 'b'),
 s AS (SELECT row_index, list_transform(range(len(av)), lambda k: av[k + 1] + bv[k + 1]) AS sv

@@ -19,6 +19,11 @@ def next_pickup_after_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.next_pickup_after_dropoff(in_year(staged(spark, tables_dir)))
 
 
+def trip_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of the year without any trip, which tell of month files that never came."""
+    return ops.coverage_gaps(staged(spark, tables_dir))
+
+
 _KEPT = """kept AS (
   SELECT * FROM trip_records WHERE year(make_timestamp((tpep_pickup_datetime // 1000000) * 1000000)) = 2026
 )"""
@@ -40,3 +45,12 @@ drops AS (SELECT * FROM kept WHERE DOLocationID IS NOT NULL AND tpep_dropoff_dat
 SELECT d.DOLocationID, d.tpep_dropoff_datetime, p.tpep_pickup_datetime AS next_pickup_datetime,
        (p.tpep_pickup_datetime - d.tpep_dropoff_datetime) / 1000000.0::DOUBLE AS wait_s
 FROM drops d ASOF LEFT JOIN kept p ON d.DOLocationID = p.PULocationID AND d.tpep_dropoff_datetime < p.tpep_pickup_datetime"""
+
+
+TRIP_COVERAGE_GAPS_SQL = f"""WITH {_KEPT},
+empty_hours AS (
+  SELECT unnest(generate_series(TIMESTAMP '2026-01-01', TIMESTAMP '2026-12-31 23:00', INTERVAL 1 HOUR)) AS hour
+  EXCEPT SELECT date_trunc('hour', make_timestamp(tpep_pickup_datetime)) FROM kept
+),
+grouped AS (SELECT hour, hour - to_hours(row_number() OVER (ORDER BY hour)) AS run FROM empty_hours)
+SELECT min(hour) AS gap_start, count(*)::BIGINT AS hours FROM grouped GROUP BY run"""

@@ -15,6 +15,7 @@ from quarry.operators.ordering import small_row_number
 from quarry.plans.trips import CURATED_CTE, CURATED_TABLE_SQL, YEAR, staged
 from quarry.session import fresh_dir, shared_root
 from quarry.sinks.files import read_lines_in_order, write_delimited, write_partitioned, write_single_csv
+from quarry.sources.ingest import ingest_monthly_files
 from quarry.sources.trips import CURATED_COLUMNS, PARTITION_COLUMN, read_curated, read_staged_trips
 
 
@@ -99,9 +100,11 @@ def report_frames(curated: DataFrame, cube: DataFrame) -> dict[str, tuple[DataFr
     }
 
 
-def run_trip_reports(curated: DataFrame, base: str) -> None:
+def run_trip_reports(curated: DataFrame, base: str, hive_text: bool = False) -> None:
     """Write every report to ``<base>/<name>/`` as one headed CSV file, replacing earlier output.
 
+    With ``hive_text`` the files have no header and no quotes, and nulls are ``\\N``.
+
     The curated table is scanned twice, not six times: once into the
     month x hour x payment cube, checkpointed to the shared folder because
     five reports read it, and once for the top-k of report D.
@@ -109,7 +112,32 @@ def run_trip_reports(curated: DataFrame, base: str) -> None:
     shared_root(curated.sparkSession)
     cube = ops.report_cube(curated).checkpoint(eager=True)
     for name, (frame, order) in report_frames(curated, cube).items():
-        write_single_csv(frame, f"{base}/{name}", order)
+        if hive_text:
+            write_delimited(frame, f"{base}/{name}", ",", order)
+        else:
+            write_single_csv(frame, f"{base}/{name}", order)
+
+
+def run_trip_warehouse(spark: SparkSession, source_dir: str, base: str, year: int = YEAR, prefix: str = "trips_") -> None:
+    """A year from monthly trip files to reports, every step replacing its earlier output.
+
+    ``<base>/staging`` gathers the files, ``<base>/curated`` is the ORC table by
+    pickup month, and ``<base>/reports/<name>/`` holds the six reports as
+    Hive-style text, computed from that table.
+    """
+    run_trip_etl(ingest_monthly_files(spark, source_dir, f"{base}/staging", year, prefix), f"{base}/curated", year, "orc")
+    run_trip_reports(read_curated(spark, f"{base}/curated", "orc"), f"{base}/reports", hive_text=True)
+
+
+def read_report_fields(spark: SparkSession, base: str) -> DataFrame:
+    """``(report, field_1, field_2, field_3)`` of every line of the Hive-style reports below ``base``."""
+    fields = F.split("value", ",")
+    return spark.read.text([f"{base}/{name}" for name in REPORT_NAMES]).select(
+        F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)/[^/]+$", 1).alias("report"),
+        F.get(fields, 0).alias("field_1"),
+        F.get(fields, 1).try_cast("double").alias("field_2"),
+        F.get(fields, 2).try_cast("double").alias("field_3"),
+    )
 
 
 def read_report_row_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming trip ingestion and hourly pickup counts over arriving staged trip files."""
+"""Streaming trip ingestion, removal of repeated records and hourly pickup counts over arriving staged trip files."""
 
 from __future__ import annotations
 
@@ -52,6 +52,33 @@ def read_ingested_trips(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*CURATED_COLUMNS, PARTITION_COLUMN)
 
 
+def start_deduplicated_stream(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint: str,
+    target: str,
+    max_files_per_trigger: int = 1000,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append arriving trips to ``target``, without records that were delivered before.
+
+    Records are equal when all columns are, null like null and 0.0 like -0.0.
+    The first copy passes unchanged.  Repeats may come months later, so no
+    watermark ends the memory of a record: the state grows by one key per distinct
+    record.  Keep it in RocksDB, as :func:`quarry.session.scale_settings` sets it.
+    State and progress lie in ``checkpoint``, and the file sink lists each
+    batch once, so stops and restarts neither lose nor repeat a row.
+    """
+    trips = read_staged_stream(spark, source_dir, max_files_per_trigger)
+    same = [
+        F.when(F.col(f.name) == 0, F.lit(0.0)).otherwise(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name)
+        for f in STAGING_SCHEMA.fields
+    ]
+    first = trips.withColumn("__record", F.struct(*same)).dropDuplicates(["__record"]).drop("__record")
+    writer = first.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet")
+    return _trigger(writer, available_now).start(target)
+
+
 def start_hourly_counts_stream(
     spark: SparkSession,
     source_dir: str,
