@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators import trip_summaries
 from quarry.operators import trips as ops
 from quarry.operators.ordering import small_row_number
 from quarry.plans.trips import CURATED_CTE, CURATED_TABLE_SQL, YEAR, staged
@@ -140,6 +141,14 @@ def read_report_fields(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def trip_sketch_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store summaries of the year's trips and estimate distances and destinations per quarter and zone from them."""
+    path = f"{fresh_dir(spark, 'summaries')}/trips"
+    trip_summaries.store_summaries(staged(spark, tables_dir), path)
+    quarter = F.ceil(F.col("pickup_month") / 3).cast("int").alias("quarter")
+    return trip_summaries.estimate(trip_summaries.read_summaries(spark, path), quarter, "PULocationID")
+
+
 def read_report_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """``(report, row_count)``: data rows in each written report file.
 
