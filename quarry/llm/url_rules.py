@@ -7,7 +7,7 @@ Other addresses are judged by association rules.  Frequent pattern growth over
 the tokens of labelled addresses finds the combinations after which the label
 ``bad`` follows with enough support and confidence.  A rule that says no more
 than a shorter one is pruned.  The rest are indexed by their rarest token, so an
-address meets only the rules it shares that token with.
+address is compared only with the rules it shares that token with.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from quarry.session import stored
 
-_BAD = "label=bad"
 #: Over how many join keys the pages with equal tokens are spread.
 SALTS = 32
 
@@ -56,36 +55,69 @@ def tokens_of(host: Column, path: Column) -> Column:
 
 
 def _best(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each ``tokens`` of ``addresses``, the highest confidence of a rule whose tokens it all has."""
-    by_token = addresses.select("tokens").distinct().select("tokens", F.explode("tokens").alias("rarest"))
-    met = by_token.join(rules, "rarest").filter(F.size(F.array_except("antecedent", "tokens")) == 0)
-    return met.groupBy("tokens").agg(F.max("confidence").alias("confidence"))
+    """For each ``tokens`` of ``addresses``, the highest confidence of a rule that it meets."""
+    by_token = addresses.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+    index = rules.select("antecedent", "confidence", F.explode("rarest").alias("token"))
+    fits = F.forall("antecedent", lambda alike: F.arrays_overlap(alike, F.col("tokens")))
+    return by_token.join(index, "token").filter(fits).groupBy("tokens").agg(F.max("confidence").alias("confidence"))
+
+
+def _inseparable(kinds: DataFrame, rows: int) -> DataFrame:
+    """Tokens of at least ``rows`` bad addresses, those that always occur together in one row (``alike``, ``item``).
+
+    Any of them says as much as all, so mining takes them as one item.
+    Without that, one long path would give a combination for each set of its
+    parts.  Two tokens occur together if the sets of tokens that hold them have
+    the same number and the same 128 bits of hashes.
+    """
+    seen = kinds.select("n_bad", F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b"), F.explode("tokens").alias("token"))
+    where = seen.groupBy("token").agg(
+        F.sum("n_bad").alias("n_bad"), F.count(F.lit(1)).alias("sets"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b")
+    )
+    alike = F.sort_array(F.collect_list("token"))
+    return where.filter(F.col("n_bad") >= rows).groupBy("sets", "a", "b").agg(alike.alias("alike")).select("alike", F.col("alike")[0].alias("item"), "sets")
 
 
 def mine_rules(labelled: DataFrame, rows: int = 20, confidence: float = 0.6) -> DataFrame:
     """Rules ``antecedent``, ``confidence``, ``support`` and ``rarest`` for the label bad.
 
-    ``labelled`` has ``tokens`` and ``bad`` (boolean).  A rule holds for at
-    least ``rows`` of its rows, however many there are.
+    ``labelled`` has ``tokens`` and ``bad`` (boolean).  ``antecedent`` lists
+    groups of tokens, and an address meets the rule if it has a token of each
+    group.  At least ``rows`` bad addresses do (``support`` counts them), and
+    they are at least the share ``confidence`` of all that do.  ``rarest`` is
+    the group to look the rule up by.
+
+    Combinations are mined from bad addresses only and then counted over all.
     """
-    # The share is rounded up to whole rows, so half a row less keeps rounding errors from asking for one more.
-    total = labelled.count()
-    support = min(1.0, (rows - 0.5) / max(total, 1))
-    items = F.when(F.col("bad"), F.array_append("tokens", F.lit(_BAD))).otherwise(F.col("tokens"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(labelled.select(items.alias("items")))
-    found = model.associationRules.filter((F.col("consequent")[0] == _BAD) & (F.round(F.col("support") * total) >= rows))
-    often = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rules = found.select("antecedent", "confidence", "support", F.explode("antecedent").alias("token")).join(often, "token")
-    rules = rules.groupBy("antecedent", "confidence", "support").agg(F.min_by("token", F.struct("freq", "token")).alias("rarest"))
-    rules = stored(rules, "url-rules")
-    # A rule is superfluous if leaving one of its tokens out gives a rule at least as sure.
-    shorter = rules.select(F.sort_array("antecedent").alias("part"), F.col("confidence").alias("sure"))
-    parts = F.transform("antecedent", lambda t: F.sort_array(F.array_remove(F.col("antecedent"), t)))
+    tokens = F.sort_array("tokens").alias("tokens")
+    kinds = labelled.groupBy(tokens).agg(F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("n_bad"))
+    kinds = stored(kinds, "labelled-addresses")
+    items = stored(_inseparable(kinds, rows), "address-items")
+    named = kinds.select("*", F.explode("tokens").alias("item")).join(items.select("item"), "item")
+    named = stored(named.groupBy("tokens", "n", "n_bad").agg(F.collect_list("item").alias("items")).drop("tokens"), "itemized-addresses")
+    # A combination is frequent if and only if it still is with no more than ``rows`` copies of an address.
+    copies = F.explode(F.sequence(F.lit(1), F.least("n_bad", F.lit(rows))))
+    bad = named.filter("n_bad > 0").select("items", copies.alias("copy"))
+    # Half a row less keeps rounding errors from asking for one more.
+    support = min(1.0, (rows - 0.5) / max(bad.count(), 1))
+    frequent = FPGrowth(itemsCol="items", minSupport=support).fit(bad).freqItemsets.filter(F.col("freq") >= rows)
+    frequent = stored(frequent.select(F.sort_array("items").alias("wanted")), "address-combinations")
+    parts = frequent.select("wanted", F.explode("wanted").alias("item")).join(items, "item").groupBy("wanted").agg(
+        F.collect_list("alike").alias("antecedent"), F.min_by(F.struct("item", "alike"), F.struct("sets", "item")).alias("rarest")
+    )
+    met = named.select("*", F.explode("items").alias("item")).join(parts.select("wanted", "rarest.item"), "item")
+    counted = met.filter(F.size(F.array_except("wanted", "items")) == 0).groupBy("wanted").agg(
+        F.sum("n_bad").alias("support"), (F.sum("n_bad") / F.sum("n")).alias("confidence")
+    )
+    rules = stored(counted.filter(F.col("confidence") >= confidence).join(parts, "wanted"), "url-rules")
+    # A rule is superfluous if leaving one of its items out gives a rule at least as sure.
+    shorter = rules.select(F.col("wanted").alias("part"), F.col("confidence").alias("sure"))
+    without = F.transform("wanted", lambda t: F.array_remove(F.col("wanted"), t))
     beaten = (
-        rules.select("antecedent", "confidence", F.explode(parts).alias("part"))
-        .join(shorter, "part").filter("sure >= confidence").select("antecedent").distinct()
+        rules.select("wanted", "confidence", F.explode(without).alias("part"))
+        .join(shorter, "part").filter("sure >= confidence").select("wanted").distinct()
     )
-    return rules.join(beaten, "antecedent", "left_anti")
+    return rules.join(beaten, "wanted", "left_anti").select("antecedent", "confidence", "support", F.col("rarest.alike").alias("rarest"))
 
 
 def judge(pages: DataFrame, listed: dict[str, str], labelled: DataFrame) -> DataFrame:

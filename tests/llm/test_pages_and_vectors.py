@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -50,6 +53,32 @@ def test_parts_that_begin_with_a_digit_can_be_in_a_rule(spark):
     assert split == ["host=1x", "host=test", "path=2024-05"]
 
 
+def test_mined_rules_match_enumeration(spark):
+    draw = random.Random(3)
+    rows = [([t for t in "abcdefg" if draw.random() < 0.45], draw.random() < 0.5) for _ in range(150)]
+    # x, y and z always occur together, and with a more often than not.
+    rows = [(sorted(t + ["x", "y", "z"]) if draw.random() < (0.6 if "a" in t else 0.2) else t, bad) for t, bad in rows]
+    rows += [([], True), (["a", "b"], True), (["a", "b"], True)] + [(["q"], True)] * 9
+    rules = {}
+    for size in range(1, 8):
+        for wanted in map(frozenset, itertools.combinations("abcdefgqxyz", size)):
+            labels = [bad for tokens, bad in rows if wanted <= set(tokens)]
+            if sum(labels) >= 5 and sum(labels) / len(labels) >= 0.6:
+                rules[wanted] = (sum(labels), sum(labels) / len(labels))
+    best = {w: r for w, r in rules.items() if not any(rules.get(w - {t}, (0, 0))[1] >= r[1] for t in w)}
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, bad boolean"), rows=5).collect()
+    got = {frozenset(tokens): (r.support, r.confidence) for r in mined for tokens in itertools.product(*r.antecedent)}
+    assert got == best and len(best) > 20 and any(len(w) > 2 and "x" in w for w in best)
+
+
+def test_long_shared_path_is_mined_as_one_item(spark):
+    path = "/".join(f"part{i}" for i in range(40))
+    known = [(f"http://pills.test/{path}/{i}", True) for i in range(40)] + [(f"http://daily.test/read/{i}", False) for i in range(40)]
+    pages = spark.createDataFrame([(1, "http://new.test/part7"), (2, "http://new.test/part")], "page_id long, url string")
+    judged = url_rules.judge(pages, {"net/": "block"}, spark.createDataFrame(known, "url string, bad boolean"))
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "allow"}
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 300)] + [(7, 7), (None, 5), (400, 401), (401, 400)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
