@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import demand_shifts
 from quarry.operators import trip_flow as ops
 from quarry.operators.trips import in_year
 from quarry.plans.trips import staged
@@ -24,6 +25,11 @@ def trip_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.coverage_gaps(staged(spark, tables_dir))
 
 
+def hourly_demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the demand of each pickup zone rose or fell for good, apart from its daily and weekly rhythm."""
+    return demand_shifts.hourly_demand_shifts(staged(spark, tables_dir))
+
+
 _KEPT = """kept AS (
   SELECT * FROM trip_records WHERE year(make_timestamp((tpep_pickup_datetime // 1000000) * 1000000)) = 2026
 )"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators import trip_summaries
+from quarry.operators import clustering, trip_summaries
 from quarry.operators import trips as ops
 from quarry.operators.ordering import small_row_number
 from quarry.plans.trips import CURATED_CTE, CURATED_TABLE_SQL, YEAR, staged
@@ -44,6 +44,52 @@ def trip_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_curated(spark, target)
 
 
+def run_clustered_trips(staged_df: DataFrame, target: str, files: int = 64, year: int = YEAR) -> None:
+    """Write the year's curated trips with their zone so that one zone or one day lies in few of ``files`` files.
+
+    Readers skip the other files by the least and greatest values that Parquet
+    keeps.  The whole target is replaced.
+    """
+    trips = clustering.curated_with_zone(staged_df, year)
+    clustering.along_zone_and_time(trips, files).write.mode("overwrite").parquet(target)
+
+
+def lookup_costs(table: DataFrame) -> DataFrame:
+    """``(lookup, value, trips, files_read, files)``: files that finding one zone or one day in ``table`` must read.
+
+    ``table`` is read from files.  There is a row for each zone and each day with trips.
+    """
+    day = F.to_date("tpep_pickup_datetime")
+    keys = table.select(F.col("PULocationID").alias("zone"), day.alias("day"), F.col("_metadata.file_path").alias("file"))
+    spans = keys.groupBy("file").agg(*[f(c).alias(f"{c}_{n}") for c in ("zone", "day") for n, f in (("low", F.min), ("high", F.max))])
+    # One entry per file, whose number the writer sets.
+    ranges = spans.agg(F.collect_list(F.struct(*spans.columns))).scalar()
+
+    def files_with(lookup: str) -> Column:
+        return F.size(F.filter("ranges", lambda r: F.col(lookup).between(r[f"{lookup}_low"], r[f"{lookup}_high"])))
+
+    costs = []
+    for lookup in ("zone", "day"):
+        found = keys.filter(F.col(lookup).isNotNull()).groupBy(lookup).agg(F.count(F.lit(1)).alias("trips"))
+        costs.append(
+            found.withColumn("ranges", ranges).select(
+                F.lit(lookup).alias("lookup"),
+                F.col(lookup).cast("string").alias("value"),
+                "trips",
+                files_with(lookup).cast("long").alias("files_read"),
+                F.size("ranges").cast("long").alias("files"),
+            )
+        )
+    return costs[0].unionByName(costs[1])
+
+
+def curated_trips_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year's trips laid out by zone and time, and how many files each lookup reads."""
+    target = f"{fresh_dir(spark, 'clustered')}/trips"
+    run_clustered_trips(staged(spark, tables_dir), target)
+    return lookup_costs(spark.read.parquet(target))
+
+
 def scan_curated_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{fresh_dir(spark, 'curated')}/trips"
     run_trip_etl(staged(spark, tables_dir), target)
