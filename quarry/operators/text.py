@@ -26,6 +26,7 @@ from quarry.functions.text import (
     utf8_weight,
 )
 from quarry.operators.ordering import global_row_number, ordered_prefix_sum, small_row_number
+from quarry.session import stored
 
 
 def token_occurrences(corpus: DataFrame, file_col: str = "file_uri") -> DataFrame:
@@ -57,6 +58,28 @@ def word_count_from_frequencies(frequencies: DataFrame) -> DataFrame:
     return frequencies.groupBy("word").agg(F.sum("count").cast("long").alias("total_occurrences"))
 
 
+def word_collocations(corpus: DataFrame) -> DataFrame:
+    """``(first_word, second_word, occurrences, lift)`` of neighbouring words on a line.
+
+    ``lift`` is how many times as often the second word follows the first as it
+    would if words followed each other by chance: well above 1 for names that a
+    word count tears apart.  Pairs are counted before they are shuffled, and
+    everything else comes from the counts, which are written once.
+    """
+    words = corpus.select(alnum_tokens("line").alias("words")).filter(F.size("words") > 1)
+    pairs = F.arrays_zip(
+        F.slice("words", 1, F.size("words") - 1).alias("first_word"), F.slice("words", 2, F.size("words") - 1).alias("second_word")
+    )
+    counts = words.select(F.inline(pairs)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = stored(counts, "word-pairs")
+    total = counts.agg(F.sum("occurrences").cast("double")).scalar()
+    first = counts.groupBy("first_word").agg(F.sum("occurrences").alias("as_first"))
+    second = counts.groupBy("second_word").agg(F.sum("occurrences").alias("as_second"))
+    lift = F.col("occurrences") * total / (F.col("as_first").cast("double") * F.col("as_second"))
+    joined = counts.join(first, "first_word").join(second, "second_word")
+    return joined.select("first_word", "second_word", "occurrences", lift.alias("lift"))
+
+
 def word_count_alpha(corpus: DataFrame) -> DataFrame:
     """``(word, count)`` of letter-only tokens; digits separate tokens."""
     return alpha_token_occurrences(corpus).groupBy("word").agg(F.count(F.lit(1)).alias("count"))

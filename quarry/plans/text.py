@@ -92,6 +92,11 @@ def phrase_search(spark: SparkSession, tables_dir: str, phrase: str = "Juntos po
     return ops.phrase_search(corpus(spark, tables_dir), phrase)
 
 
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often words stand next to each other, and how much more often than by chance."""
+    return ops.word_collocations(corpus(spark, tables_dir))
+
+
 def vocabulary_growth_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New words per file in URI order, and the vocabulary size after each file."""
     return ops.vocabulary_growth_by_file(corpus(spark, tables_dir))
@@ -144,6 +149,18 @@ WITH {_TOKENS_CTE}
 SELECT word, count(*)::BIGINT AS total_occurrences FROM tok GROUP BY word
 """
 
+WORD_COLLOCATIONS_SQL = f"""
+WITH lines AS (SELECT regexp_extract_all({_LOWER_LINE}, '[a-z0-9]+') AS words FROM corpus_lines),
+pairs AS (SELECT words, unnest(range(1, len(words))) AS i FROM lines),
+counts AS (
+  SELECT words[i] AS first_word, words[i + 1] AS second_word, count(*)::BIGINT AS occurrences FROM pairs GROUP BY ALL
+)
+SELECT first_word, second_word, occurrences,
+       occurrences * (sum(occurrences) OVER ())::DOUBLE
+         / (sum(occurrences) OVER (PARTITION BY first_word) * sum(occurrences) OVER (PARTITION BY second_word))::DOUBLE AS lift
+FROM counts
+"""
+
 WORD_COUNT_ALPHA_SQL = f"""
 WITH t AS ({ALPHA_TOKEN_OCCURRENCES_SQL})
 SELECT word, count(*)::BIGINT AS count FROM t GROUP BY word

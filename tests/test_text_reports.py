@@ -17,6 +17,7 @@ CASES = [
     ("word_count", plans.WORD_COUNT_SQL),
     ("word_count_from_frequencies", plans.WORD_COUNT_SQL),
     ("word_count_alpha", plans.WORD_COUNT_ALPHA_SQL),
+    ("word_collocations", plans.WORD_COLLOCATIONS_SQL),
     ("distinct_postings", plans.DISTINCT_POSTINGS_SQL),
     ("inverted_index_uris", plans.INVERTED_INDEX_URIS_SQL),
     ("inverted_index_sorted", plans.INVERTED_INDEX_SORTED_SQL),
