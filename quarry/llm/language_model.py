@@ -10,7 +10,8 @@ is a sum over its bytes.  The language that codes the text shortest wins.
 The letters A-Z are lower-cased; apart from that, all byte values count, so every
 script is told apart by its letters.  A tree holds only what occurred, as sorted
 arrays: 8 bytes for each different combination of ``ORDER`` + 1 bytes, and less
-for the shorter ones.  The trees are sent to every executor.
+for the shorter ones.  The trees are sent to every executor.  They don't grow
+with the corpus, because each is learned from about ``LEARNED`` bytes of text.
 """
 
 from __future__ import annotations
@@ -18,12 +19,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.texts import text_groups, texts_of
+
 ORDER = 3
-_TEXTS = 256
+#: Bytes of text to learn each language from.
+LEARNED = 1 << 26
+#: So many bytes at a time are looked up in the trees.
+_AT_ONCE = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -42,11 +49,6 @@ def _contexts(data: np.ndarray) -> np.ndarray:
     return code
 
 
-def _texts(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    for at in range(0, len(pdf), _TEXTS):
-        yield pdf.iloc[at : at + _TEXTS]
-
-
 #: For each order from 0: combinations of a context and a byte, their bits, contexts, and the bits of their escapes.
 Tree = list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
@@ -86,26 +88,56 @@ def grow(codes: np.ndarray, n: np.ndarray) -> Tree:
     return tree
 
 
-def train(docs: DataFrame) -> dict[str, Tree]:
-    """The tree of each language, from ``text`` and ``lang``.
+def sample(docs: DataFrame, size: int = LEARNED) -> DataFrame:
+    """``lang`` and ``text`` of whole documents of each language, about ``size`` bytes by a hash of their ids and texts.
+
+    A language with less text is taken whole.  Rows with a null in either column are left out.
+    """
+    known = docs.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
+    shares = known.groupBy("lang").agg((F.lit(float(size)) / F.sum(F.octet_length("text") + 1)).alias("share"))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(1 << 30)
+    return known.join(shares, "lang").filter(draw < F.col("share")).select("lang", "text")
+
+
+def train(docs: DataFrame, size: int = LEARNED) -> dict[str, Tree]:
+    """The tree of each language, from ``doc_id``, ``text`` and ``lang``.
 
-    Every row counts in full; rows with a null are left out.  The driver holds
-    the counts of the combinations that occur.
+    Each is learned from a :func:`sample` of about ``size`` bytes, so the counts
+    that the driver receives are bounded for each language.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for lang, rows in pdf.groupby("lang"):
-                for part in _texts(rows):
-                    codes, n = np.unique(_contexts(_bytes(part["text"].tolist())[0]), return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "code": codes.astype(np.int64), "n": n})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_groups(batches):
+            for lang in pc.unique(part.column("lang")):
+                codes = _contexts(_bytes(texts_of(part.filter(pc.equal(part.column("lang"), lang))))[0])
+                for at in range(0, len(codes), _AT_ONCE):
+                    found, n = np.unique(codes[at : at + _AT_ONCE], return_counts=True)
+                    columns = [pa.array([lang.as_py()] * len(found)), pa.array(found.astype(np.int64)), pa.array(n)]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "code", "n"])
 
-    known = docs.select("lang", "text").dropna().mapInPandas(count, "lang string, code long, n long")
+    known = sample(docs, size).mapInArrow(count, "lang string, code long, n long")
     counts = known.groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow().to_pandas(categories=["lang"])
     by_lang = counts.groupby("lang", observed=True)
     return {lang: grow(rows["code"].to_numpy(np.uint32), rows["n"].to_numpy()) for lang, rows in sorted(by_lang, key=lambda x: x[0])}
 
 
+def _text_bits(texts: list[str], trees: list[Tree]) -> tuple[np.ndarray, np.ndarray]:
+    """The code length of every text (rows) by every tree (columns), and the bytes of each text."""
+    data, start = _bytes(texts)
+    codes, size = _contexts(data), np.diff(start) - ORDER
+    # A text's own bytes follow its leading spaces; those of the next text belong to none.
+    none, total = len(texts), np.zeros((len(texts) + 1, len(trees)))
+    owner = np.repeat(
+        np.stack([np.arange(none), np.full(none, none)], axis=1).ravel(), np.stack([size, np.full(none, ORDER)], axis=1).ravel()
+    )
+    for at in range(0, len(codes), _AT_ONCE):
+        different, place = np.unique(codes[at : at + _AT_ONCE], return_inverse=True)
+        own = owner[at : at + len(place)]
+        for column, tree in enumerate(trees):
+            total[:, column] += np.bincount(own, code_lengths(tree, different)[place], none + 1)
+    return total[:none], size
+
+
 def identify(docs: DataFrame, model: dict[str, Tree]) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -115,28 +147,20 @@ def identify(docs: DataFrame, model: dict[str, Tree]) -> DataFrame:
     """
     langs = list(model)
     trees = docs.sparkSession.sparkContext.broadcast(list(model.values()))
+    names = ["doc_id", "lang_pred", "score", "bits_per_byte"]
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for part in _texts(pdf):
-                data, start = _bytes(part["text"].tolist())
-                codes, place = np.unique(_contexts(data), return_inverse=True)
-                bits = np.stack([code_lengths(tree, codes) for tree in trees.value], axis=1)[place]
-                # A text's own bytes follow its leading spaces, so they start where the text does.
-                size = np.diff(start) - ORDER
-                total = np.array([bits[s : s + n].sum(axis=0, dtype=np.float64) for s, n in zip(start, size)])
-                best = total.argmin(axis=1)
-                odds = np.exp2(np.maximum(total.min(axis=1, keepdims=True) - total, -1000)).sum(axis=1)
-                yield pd.DataFrame(
-                    {
-                        "doc_id": part["doc_id"].array, "lang_pred": [langs[i] for i in best],
-                        "score": 1 / odds, "bits_per_byte": total.min(axis=1) / size,
-                    }
-                )
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_groups(batches, _AT_ONCE):
+            total, size = _text_bits(texts_of(part), trees.value)
+            least = total.min(axis=1, keepdims=True)
+            odds = np.exp2(np.maximum(least - total, -1000)).sum(axis=1)
+            best = pa.array(langs, pa.string()).take(pa.array(total.argmin(axis=1)))
+            columns = [part.column("doc_id"), best, pa.array(1 / odds), pa.array(least[:, 0] / size)]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(langs))
     schema = "doc_id long, lang_pred string, score double, bits_per_byte double"
-    scored = docs.select("doc_id", "text").filter(readable).mapInPandas(score, schema)
+    scored = docs.select("doc_id", "text").filter(readable).mapInArrow(score, schema)
     unread = docs.filter(~readable).select(
         "doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte")
     )

@@ -21,11 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.shingles import mix, shingle_sets
+from quarry.llm.texts import text_groups, texts_of
 from quarry.session import stored
 
 BANDS, ROWS = 32, 5
@@ -47,29 +49,23 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
     """Per document: set size, set fingerprint and one key per band of minima."""
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for at in range(0, len(pdf), _DOCS):
-                part = pdf.iloc[at : at + _DOCS]
-                sets = shingle_sets([t if isinstance(t, str) else "" for t in part["text"]], words)
-                size = np.array([len(s) for s in sets])
-                low = np.zeros((len(sets), BANDS * ROWS), dtype=np.uint32)
-                if size.any():
-                    low[size > 0] = minima([s for s in sets if len(s)])
-                keys = np.zeros((len(sets), BANDS), dtype=np.uint64)
-                for row in range(ROWS):
-                    keys = mix(keys + low[:, row::ROWS] + np.uint64(1))
-                yield pd.DataFrame(
-                    {
-                        "doc_id": part["doc_id"].array, "n_shingles": size,
-                        "set1": [int(s.sum()) - (1 << 63) for s in sets],
-                        "set2": [int(mix(s).sum()) - (1 << 63) for s in sets],
-                        "bands": list(keys.view(np.int64)),
-                    }
-                )
-
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_groups(batches):
+            sets = shingle_sets(texts_of(part), words)
+            size = np.array([len(s) for s in sets])
+            low = np.zeros((len(sets), BANDS * ROWS), dtype=np.uint32)
+            if size.any():
+                low[size > 0] = minima([s for s in sets if len(s)])
+            keys = np.zeros((len(sets), BANDS), dtype=np.uint64)
+            for row in range(ROWS):
+                keys = mix(keys + low[:, row::ROWS] + np.uint64(1))
+            marks = [pa.array([int(f(s).sum()) - (1 << 63) for s in sets], pa.int64()) for f in (np.asarray, mix)]
+            bands = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, keys.view(np.int64).ravel())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(size), *marks, bands], names)
+
+    names = ["doc_id", "n_shingles", "set1", "set2", "bands"]
     schema = "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>"
-    return stored(docs.select("doc_id", "text").mapInPandas(sign, schema), "signatures")
+    return stored(docs.select("doc_id", "text").mapInArrow(sign, schema), "signatures")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:

@@ -27,7 +27,8 @@ from quarry.session import stored
 
 _DOCS = 256
 _MERGED = 1 << 62
-_PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
+#: Ids travel as text, because pandas rounds large ones next to a null.
+_PIECES = "doc_id string, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class Windows:
@@ -113,7 +114,7 @@ def pack(
                 done.append(finished)
         return _rows(list(enumerate(done + windows.rest(), _MERGED + (int(key[0]) << 32))))
 
-    filled = stored(docs.select("doc_id", "text").mapInPandas(fill, _PIECES + ", open boolean"), "packed")
+    filled = stored(docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(fill, _PIECES + ", open boolean"), "packed")
     group = F.floor(F.shiftright("sequence_id", 32) / merge_partitions)
     merged = filled.filter("open").drop("open").groupBy(group.alias("part_group")).applyInPandas(merge, _PIECES)
-    return filled.filter("NOT open").drop("open").unionByName(merged)
+    return filled.filter("NOT open").drop("open").unionByName(merged).withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -223,6 +223,34 @@ def test_languages_in_a_rare_script_are_told_apart(spark):
     assert [got[i] for i in range(len(langs))] == langs
 
 
+def test_ids_stay_exact_next_to_nulls(spark):
+    # A null id beside one that a double can't hold.
+    large = (1 << 53) + 1
+    df = spark.createDataFrame([(None, "ab cd", "xx"), (large, "ef gh", "xx"), (2, "ab", "xx")], "doc_id long, text string, lang string").coalesce(1)
+    packed = packing.pack(df, tokenizer("byte_bpe_50k.json"), 0)
+    for found in (packed, near_duplicates(df), language_model.identify(df, language_model.train(df))):
+        assert {r.doc_id for r in found.select("doc_id").collect()} == {None, 2, large}
+
+
+def test_code_lengths_equal_a_sum_over_single_bytes(monkeypatch):
+    texts = ["abcab", "x", "é abc " * 9]
+    trees = [language_model.grow(*np.unique(language_model._contexts(language_model._bytes([t])[0]), return_counts=True)) for t in texts]
+    monkeypatch.setattr(language_model, "_AT_ONCE", 7)  # texts are cut anywhere
+    total, size = language_model._text_bits(texts, trees)
+    for i, text in enumerate(texts):
+        raw = b"   " + text.encode()
+        codes = np.array([int.from_bytes(raw[at : at + 4], "big") for at in range(len(raw) - 3)], dtype=np.uint32)
+        assert size[i] == len(codes)
+        assert total[i] == pytest.approx([language_model.code_lengths(tree, codes).sum() for tree in trees])
+
+
+def test_languages_are_learned_from_a_bounded_sample(spark):
+    rows = [(i, prose(i, 50), "xx" if i % 10 else "yy") for i in range(2000)] + [(None, None, "xx"), (5000, "a", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    size = {r.lang: r.n for r in language_model.sample(df, 100_000).groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect()}
+    assert 80_000 < size["xx"] < 120_000 and size["yy"] == sum(len(t) for _, t, lang in rows if lang == "yy" and t)
+
+
 def test_byte_probabilities_add_up_to_one():
     tree = language_model.grow(np.array([0x20206162, 0x206162D0, 0x20206163], dtype=np.uint32), np.array([3, 1, 2]))
     for context in (0x202061, 0x002061, 0x7A7A7A):
