@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators.passages import longest_shared_passages
 from quarry.operators.search import SearchIndex, build_search_index
 from quarry.operators.spelling import similar_words
 from quarry.operators.text import word_count
@@ -23,6 +24,11 @@ def fuzzy_term_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_words(stored(word_count(corpus(spark, tables_dir)), "vocabulary"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest passage of each file that another file holds too, to uncover copied text."""
+    return longest_shared_passages(corpus(spark, tables_dir))
+
+
 _TOKENS = """tok AS (
   SELECT file_uri, unnest(regexp_extract_all(lower(replace(line, chr(304), 'i' || chr(775))), '[a-z0-9]+')) AS word FROM corpus_lines
 )"""
