@@ -96,7 +96,8 @@ def sample(docs: DataFrame, size: int = LEARNED) -> DataFrame:
     known = docs.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
     shares = known.groupBy("lang").agg((F.lit(float(size)) / F.sum(F.octet_length("text") + 1)).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    return known.join(shares, "lang").filter(draw < F.col("share")).select("lang", "text")
+    # One row per language; each of them has a tree on every executor later.
+    return known.join(F.broadcast(shares), "lang").filter(draw < F.col("share")).select("lang", "text")
 
 
 def train(docs: DataFrame, size: int = LEARNED) -> dict[str, Tree]:
