@@ -209,7 +209,7 @@ def link_strength(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame
     ``groups_sha256`` (of what :func:`token_groups` gives; empty without
     tokens).  Rows without tokens have zeros.
     """
-    row = "doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string"
+    numbers = ("n_a", "n_b", "n_groups", "n_links")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -217,40 +217,39 @@ def link_strength(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame
             found = align(texts_of(part), byte_file, piece_file)
             place, pairs = pd.factorize(found.link_a << 32 | found.link_b)
             times = np.bincount(place, minlength=len(pairs))
-            digests = pa.array([sha256(g).hexdigest() if g else "" for g in found.groups], pa.string())
-            numbers = [pa.array(c, pa.int64()) for c in (found.n_a, found.n_b, found.n_groups, found.n_links)]
-            rows = pa.StructArray.from_arrays([part.column("doc_id"), *numbers, digests], [c.split(":")[0] for c in row.split(",")])
-            columns = {
-                "block": pa.array([block], pa.int64()), "rows": pa.ListArray.from_arrays([0, len(rows)], rows),
-                "pairs": pa.array([pairs], pa.list_(pa.int64())), "times": pa.array([times], pa.list_(pa.int64())),
-                "links": pa.array([place.astype("<i4").tobytes()], pa.binary()),
+            ends = np.append(0, 4 * np.cumsum(found.n_links)).tolist()
+            whole = memoryview(place.astype("<i4").tobytes())
+            documents = {
+                "doc_id": part.column("doc_id"), **{n: pa.array(getattr(found, n), pa.int64()) for n in numbers},
+                "groups_sha256": pa.array([sha256(g).hexdigest() if g else "" for g in found.groups], pa.string()),
+                "links": pa.array([whole[s:e] for s, e in zip(ends, ends[1:])], pa.binary()),
             }
-            yield pa.RecordBatch.from_pydict(columns)
+            usual = {"place": pa.array(np.arange(len(pairs), dtype=np.int32)), "pair": pa.array(pairs, pa.int64()), "times": pa.array(times, pa.int64())}
+            for columns, size in ((documents, len(part)), (usual, len(pairs))):
+                known = {"block": pa.array(np.full(size, block)), **columns}
+                yield pa.RecordBatch.from_arrays([known.get(f.name, pa.nulls(size, f.type)) for f in arrow], schema=arrow)
             block += 1
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                rows = batch.column("rows")[i].values
-                known = batch.column("known")[i].values
-                count, best = (known.field(f).to_numpy(zero_copy_only=False) for f in ("count", "best"))
-                links = np.frombuffer(batch.column("links")[i].as_py(), dtype="<i4")
-                ends = np.append(0, np.cumsum(rows.field("n_links").to_numpy()))
-                sums = [np.append(0, np.cumsum(v[links], dtype=np.int64))[ends] for v in (best, count)]
-                fields = dict(zip((f.name for f in rows.type), rows.flatten()))
-                digest = fields.pop("groups_sha256")
-                added = {"n_best": pa.array(np.diff(sums[0])), "count_sum": pa.array(np.diff(sums[1]))}
-                yield pa.RecordBatch.from_pydict(fields | added | {"groups_sha256": digest})
-
-    schema = f"block long, rows array<struct<{row}>>, pairs array<long>, times array<long>, links binary"
+    def judge(documents: pa.Table, known: pa.Table) -> pa.Table:
+        _encoders.cache_clear()  # a worker that encoded before needs its memory for other things now
+        values = np.zeros((2, len(known)), dtype=np.int64)
+        values[:, known.column("place").to_numpy()] = known.column("best").to_numpy(), known.column("count").to_numpy()
+        links = np.frombuffer(b"".join(documents.column("links").to_pylist()), dtype="<i4")
+        ends = np.append(0, np.cumsum(documents.column("n_links").to_numpy()))
+        best, total = (np.diff(np.append(0, np.cumsum(v[links]))[ends]) for v in values)
+        added = {"n_best": pa.array(best), "count_sum": pa.array(total), "groups_sha256": documents.column("groups_sha256")}
+        return pa.table({n: documents.column(n) for n in ("doc_id", *numbers)} | added)
+
+    schema = "block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary, place int, pair long, times long"
+    kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
+    arrow = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, schema.split(","))])
+    # A block's documents and pairs are rows of their own: Spark handles thousands of rows at a time, so each must be small.
     blocks = stored(docs.select("doc_id", "text").mapInArrow(count, schema), "aligned")
-    counted = blocks.select(F.explode(F.arrays_zip("pairs", "times")).alias("p")).groupBy(F.col("p.pairs").alias("pair"))
+    pairs = blocks.filter("pair IS NOT NULL").select("block", "place", "pair", "times")
     highest = F.max("count").over(Window.partitionBy(F.col("pair").bitwiseAND((1 << 32) - 1)))
-    known = counted.agg(F.sum("p.times").alias("count")).withColumn("best", F.col("count") == highest)
-    placed = blocks.select("block", F.posexplode("pairs").alias("place", "pair")).join(known, "pair")
-    # A block has at most as many pairs as links, which its size bounds.
-    of_block = placed.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "count", "best"))).alias("known"))
-    none = F.array().cast("array<struct<place:int,count:bigint,best:boolean>>")
-    judged = blocks.select("block", "rows", "links").join(of_block, "block", "left").select("rows", "links", F.coalesce("known", none).alias("known"))
+    known = pairs.groupBy("pair").agg(F.sum("times").alias("count")).withColumn("best", (F.col("count") == highest).cast("int"))
+    placed = pairs.select(F.col("block").alias("of_block"), "place", "pair").join(known, "pair").select("of_block", "place", "count", "best")
+    documents = blocks.filter("links IS NOT NULL").select("block", "doc_id", *numbers, "groups_sha256", "links")
     result = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    return judged.mapInArrow(judge, result)
+    # One block at a time is in a worker's memory, and its size bounds its links and pairs.
+    return documents.groupBy("block").cogroup(placed.groupBy("of_block")).applyInArrow(judge, result)

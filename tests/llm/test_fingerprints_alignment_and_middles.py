@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from quarry.llm import alignment, fill_in_middle, phrase_fingerprints
 from quarry.llm.plans import compression_fingerprints, fill_in_middle_examples, tokenizer_agreement
 from quarry.llm.tokens import PieceEncoder
+from quarry.session import stored
 
 BIG = (1 << 53) + 1
 # Made-up texts: empty, odd white space, marks that tokenizers or the rearrangement treat specially, other scripts.
@@ -158,6 +159,16 @@ def test_alignment_matches_brute_force(docs, monkeypatch):
     assert alignment.link_strength(docs.filter("text IS NULL"), *FILES).first().n_links == 0
 
 
+def test_no_row_between_steps_holds_many_documents(spark, docs, monkeypatch):
+    tables = []
+    monkeypatch.setattr(alignment, "stored", lambda df, purpose: tables.append(stored(df, purpose)) or tables[-1])
+    some = docs.coalesce(1)
+    found = {r.doc_id: r.n_links for r in alignment.link_strength(some, *FILES).collect()}
+    (table,) = tables
+    assert not [f.name for f in table.schema if f.dataType.typeName() in ("array", "map", "struct")]
+    assert {r.doc_id: r.n for r in table.filter("links IS NOT NULL").select("doc_id", (F.octet_length("links") / 4).alias("n")).collect()} == found
+
+
 def test_pointers_reach_the_end_of_long_groups():
     # Tokens that overlap one after the other, with the only common end at the very end.
     a, b = np.arange(2, 4002, 2), np.append(np.arange(1, 4000, 2), 4000)
