@@ -54,20 +54,13 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shards_of_equal_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in eight shards of near-equal UTF-8 bytes, equal texts side by side."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
-    rows = stored(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text) + 1).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.xxhash64(text).alias("text_key"),
-        ),
-        "shard-rows",
-    )
-    placed = shards.shard_by_bytes(rows, (F.col("text_key"), F.col("doc_id")), F.col("size"), 8)
+    size = (F.octet_length(text) + 1).cast("long")
+    placed = shards.shard_by_bytes(docs, (F.xxhash64(text), F.col("doc_id")), size, 8)
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

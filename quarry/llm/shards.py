@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 PROBES = 16
 LOWEST = -(1 << 63)
 _TOP = 1 << 63
@@ -40,10 +42,11 @@ def _split(key: int) -> tuple[int, int]:
 
 @dataclass
 class _Cut:
-    """A wanted position in bytes, the keys and bytes known on either side, and the tolerance."""
+    """A wanted position in bytes, the tolerance, also for keeping a first key whole, and the keys on either side."""
 
     want: float
     slack: float
+    whole: float
     low: int
     high: int
     key: int | None = None
@@ -56,11 +59,22 @@ def _bucket(high: np.ndarray, low: np.ndarray, probes_high: np.ndarray, probes_l
     first = np.searchsorted(probes_high, high, "left")
     last = np.searchsorted(probes_high, high, "right")
     place = last.copy()
-    for i in np.flatnonzero(first < last):
-        place[i] = first[i] + np.searchsorted(probes_low[first[i] : last[i]], low[i], "right")
+    equal = np.flatnonzero(first < last)
+    equal = equal[np.argsort(first[equal], kind="stable")]
+    for rows in np.split(equal, np.flatnonzero(np.diff(first[equal])) + 1) if len(equal) else ():
+        start, end = first[rows[0]], last[rows[0]]
+        place[rows] = start + np.searchsorted(probes_low[start:end], low[rows], "right")
     return place
 
 
+def _probes(cut: _Cut) -> set[int]:
+    """Keys that divide the interval of a cut, between different first keys as long as it holds several."""
+    inside = (cut.low + (cut.high + 1 - cut.low) * j // PROBES for j in range(1, PROBES))
+    if cut.low // _SPAN < cut.high // _SPAN:
+        inside = {i // _SPAN * _SPAN for i in (*inside, cut.high)}
+    return {cut.low, cut.high + 1, *(i for i in inside if i > cut.low)}
+
+
 def _counts(keys: DataFrame, probes: list[int]) -> pd.DataFrame:
     """Exact bytes and rows, and the lowest and highest key, between neighbouring probes."""
     pairs = np.array([_split(p) for p in probes], dtype=np.int64).reshape(-1, 2)
@@ -106,7 +120,8 @@ def find_cuts(keys: DataFrame, shards: int, cells: int, tolerance: float = 0.001
     ``keys`` has ``k1``, ``k2`` and ``weight``, none of them null.  Every
     ``cells``-th cut ends a shard and is off by at most ``tolerance`` of a shard
     or by what a single key holds; the others by a tenth of a cell.
-    The driver sees at most ``PROBES`` + 1 counts per cut and step.
+    The end of a shard may be off by five times as much to keep rows of equal ``k1`` together.
+    The driver sees at most ``PROBES`` + 2 counts per cut and step.
     """
     whole = _counts(keys, [])
     if whole.empty:
@@ -115,11 +130,12 @@ def find_cuts(keys: DataFrame, shards: int, cells: int, tolerance: float = 0.001
     lowest, highest = _joined(*whole.low[0]), _joined(*whole.high[0])
     size = total / shards
     cuts = [
-        _Cut(i * size / cells, size * (tolerance if i % cells == 0 else 0.1 / cells), lowest, highest)
+        _Cut(i * size / cells, slack, max(slack, 5 * tolerance * size * (i % cells == 0)), lowest, highest)
         for i in range(1, shards * cells)
+        for slack in (size * (tolerance if i % cells == 0 else 0.1 / cells),)
     ]
     while unsettled := [c for c in cuts if c.key is None]:
-        probes = sorted({c.low + (c.high + 1 - c.low) * j // PROBES for c in unsettled for j in range(PROBES + 1)})
+        probes = sorted(set().union(*map(_probes, unsettled)))
         found = _counts(keys, probes)
         weight = np.zeros(len(probes) + 1, dtype=np.int64)
         count = np.zeros(len(probes) + 1, dtype=np.int64)
@@ -130,7 +146,8 @@ def find_cuts(keys: DataFrame, shards: int, cells: int, tolerance: float = 0.001
             after = int(np.searchsorted(below[:-1], c.want, "left"))  # the first probe with enough bytes below it
             near = min((i for i in (after - 1, after) if 0 <= i < len(probes)), key=lambda i: abs(below[i] - c.want))
             inside = ends.get(after)
-            if abs(below[near] - c.want) <= c.slack or inside is None or inside[0] == inside[1]:
+            one = inside is None or inside[0] // _SPAN == inside[1] // _SPAN
+            if abs(below[near] - c.want) <= (c.whole if one else c.slack) or inside is None or inside[0] == inside[1]:
                 c.key, c.weight, c.rows = probes[near], int(below[near]), int(rows_below[near])
             else:
                 c.low, c.high = inside
@@ -154,16 +171,17 @@ def shard_by_bytes(df: DataFrame, key: tuple[Column, Column], weight: Column, sh
     ``key`` orders the rows by two long columns, where null counts as the
     lowest value; rows with the same pair are never separated from each other
     by the search, so the pair should be unique or nearly so.  ``weight`` is
-    the size of a row (null: 0).  ``df`` is read once per step of the search,
-    so it should be a stored table.  ``cells`` per shard set the parallelism of
-    the exchange and default to the session's shuffle partitions.  An empty
-    table stays empty.
+    the size of a row (null: 0).  Rows that share only their first key lie side
+    by side, and in one shard unless they hold too many bytes for that.  ``df`` is read twice: for
+    its keys, which the search then reads once per step, and for the exchange of whole rows.
+    ``cells`` per shard set the parallelism of the exchange and default to the
+    session's shuffle partitions.  An empty table stays empty.
     """
     if cells is None:
         cells = max(1, -(-int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards))
     first, second = (F.coalesce(k.cast("long"), F.lit(LOWEST)) for k in key)
     keys = df.select(first.alias("k1"), second.alias("k2"), F.coalesce(weight, F.lit(0)).cast("long").alias("weight"))
-    cuts = find_cuts(keys, shards, cells)
+    cuts = find_cuts(stored(keys, "shard-keys"), shards, cells)
     before = [0, *(c[2] for c in cuts)] + [0] * (shards * cells - 1 - len(cuts))
     starts = [rows - before[i // cells * cells] for i, rows in enumerate(before)]
 

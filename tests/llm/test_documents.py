@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import drop_near_duplicates
 from quarry.llm import language_model, mixing, packing, quality_ledger, shards
 from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.plans import shards_of_equal_bytes
 from quarry.llm.token_files import decode_ranks, encode_ranks, read_tokens, write_tokens
 from quarry.llm.tokens import PieceEncoder
 from quarry.llm.toxicity import toxicity_of
@@ -106,6 +107,25 @@ def test_shards_have_near_equal_bytes(spark):
     assert shards.shard_by_bytes(df.filter("false"), (F.col("k"), F.col("id")), F.col("size"), 5).count() == 0
 
 
+def test_whole_texts_move_to_their_shards_and_equal_ones_share_one(spark, tmp_path, monkeypatch):
+    # Made-up texts, each several times.
+    texts = [prose(i % 3000, 3 + i % 5) for i in range(6000)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    moved, place = [], shards.shard_by_bytes
+    monkeypatch.setattr(shards, "shard_by_bytes", lambda *args: moved.append(place(*args)) or moved[-1])
+    rows = {r.doc_id: r for r in shards_of_equal_bytes(spark, str(tmp_path)).collect()}
+    assert {r.doc_id: (r.text, r.shard, r.slot) for r in moved[0].collect()} == {i: (t, rows[i].shard, rows[i].slot) for i, t in enumerate(texts)}
+    homes = defaultdict(set)
+    for i, text in enumerate(texts):
+        assert rows[i].size == len(text) + 1 and rows[i].text_crc32 == zlib.crc32(text.encode())
+        homes[text].add(rows[i].shard)
+    assert sum(len(h) > 1 for h in homes.values()) == 0
+    sizes = Counter()
+    for r in rows.values():
+        sizes[r.shard] += r.size
+    assert max(sizes.values()) - min(sizes.values()) < 0.03 * sum(sizes.values()) / 8
+
+
 def test_mixture_respects_weights_and_limits(spark):
     rows = [(i, s, 10 + i % 7) for i, s in enumerate(["a"] * 900 + ["b"] * 90 + [None] * 60 + ["zero"])]
     df = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumn("slot", mixing.slot_of(F.col("doc_id"), 1))
