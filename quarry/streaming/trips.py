@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,16 +67,20 @@ def start_deduplicated_stream(
     Records are equal when all columns are, null like null and 0.0 like -0.0.
     The first copy passes unchanged.  Repeats may come months later, so no
     watermark ends the memory of a record: the state grows by one key per distinct
-    record.  Keep it in RocksDB, as :func:`quarry.session.scale_settings` sets it.
+    record, made of two 64-bit hashes and of which columns are null, so it takes a fraction
+    of the record.  Keep it in RocksDB, as :func:`quarry.session.scale_settings` sets it.
     State and progress lie in ``checkpoint``, and the file sink lists each
     batch once, so stops and restarts neither lose nor repeat a row.
     """
     trips = read_staged_stream(spark, source_dir, max_files_per_trigger)
     same = [
-        F.when(F.col(f.name) == 0, F.lit(0.0)).otherwise(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name)
+        F.when(F.col(f.name) == 0, F.lit(0.0)).otherwise(F.col(f.name)) if f.dataType.typeName() == "double" else F.col(f.name)
         for f in STAGING_SCHEMA.fields
     ]
-    first = trips.withColumn("__record", F.struct(*same)).dropDuplicates(["__record"]).drop("__record")
+    # A hash passes over nulls, so their places are part of the key.
+    nulls = reduce(Column.__add__, (F.col(f.name).isNull().cast("long") * (1 << i) for i, f in enumerate(STAGING_SCHEMA.fields)))
+    key = {"__hash1": F.xxhash64(F.lit(1), *same), "__hash2": F.xxhash64(*reversed(same), F.lit(2)), "__nulls": nulls}
+    first = trips.withColumns(key).dropDuplicates([*key]).drop(*key)
     writer = first.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet")
     return _trigger(writer, available_now).start(target)
 

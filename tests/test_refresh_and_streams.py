@@ -8,6 +8,7 @@ import tempfile
 
 from quarry.plans import refresh
 from quarry.sources.text import read_text_lines, read_text_with_name, read_text_with_uri
+from quarry.sources.trips import STAGING_SCHEMA
 from quarry.streaming import text as text_stream
 from quarry.streaming import trips as trip_stream
 
@@ -107,3 +108,16 @@ def test_hourly_counts_stream_counts_late_rows(spark):
         ("2026-01-01 01:00:00", 1),
     ]
     assert dict(trip_stream.read_hourly_counts(spark, f"{root}/out").dtypes)["window_start"] == "timestamp_ntz"
+
+
+def test_repeated_trips_are_known_by_a_short_key(spark):
+    root = _tmp("repeats")
+    # Made-up trips; values that differ only in the column that holds them are different records.
+    values = [{"VendorID": 1}, {"DOLocationID": 1}, {"PULocationID": 1}, {"trip_distance": 0.0}, {"trip_distance": -0.0}, {"tip_amount": 0.0}, {}]
+    rows = [tuple(v.get(name) for name in STAGING_SCHEMA.names) for v in values]
+    for _ in range(2):
+        spark.createDataFrame(rows, STAGING_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+        trip_stream.start_deduplicated_stream(spark, f"{root}/landing", f"{root}/checkpoint", f"{root}/trips").awaitTermination()
+    assert spark.read.parquet(f"{root}/trips").count() == len(rows) - 1
+    key = spark.read.format("statestore").load(f"{root}/checkpoint").select("key.*")
+    assert [f.dataType.typeName() for f in key.schema] == ["long"] * 3
