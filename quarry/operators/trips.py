@@ -298,11 +298,15 @@ def distance_quantiles_by_hour(curated: DataFrame, accuracy: int = 10000) -> Dat
 def duplicate_trip_rows(staged: DataFrame) -> DataFrame:
     """Records delivered more than once, identical in all 20 columns, with ``copies``.
 
-    Grouping on every column treats nulls as equal; map-side partial
-    aggregation folds a record repeated many times before the shuffle.
+    Grouping on every column treats nulls as equal.  Nearly all records are
+    distinct, so folding them before the shuffle saves nothing, and its table of
+    wide keys would grow with what a task scans.  The records are dealt out
+    first; a task then holds the distinct ones of its partition.
     """
+    parts = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        staged.groupBy(*STAGING_COLUMNS)
+        staged.repartition(parts, *STAGING_COLUMNS)
+        .groupBy(*STAGING_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

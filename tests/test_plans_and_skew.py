@@ -7,6 +7,7 @@ from collections import Counter
 
 from quarry.operators import text as ops
 from quarry.plans import text as plans
+from quarry.plans import trips as trip_plans
 
 
 def _plan(df) -> str:
@@ -114,3 +115,9 @@ def test_top_k_reports_keep_k_rows_per_task_instead_of_sorting_everything(spark,
         plan = _plan(df)
         assert "TakeOrderedAndProject(limit=" in plan
         assert "Sort [" not in plan.split("TakeOrderedAndProject")[1].split("Exchange")[0]
+
+
+def test_trip_records_are_dealt_out_before_they_are_folded(spark, sf001):
+    plan = _plan(trip_plans.duplicate_trip_rows(spark, sf001))
+    assert "Exchange hashpartitioning(VendorID" in plan and plan.count("Exchange") == 1
+    assert "HashAggregate" not in plan[plan.index("Exchange") :]
