@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import hive_text_field
+from quarry.session import shared_root
 
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -58,8 +59,22 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[Column] | None = N
     one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
+    _write_headed_csv(one, path)
+
+
+def write_large_single_csv(df: DataFrame, path: str, order_by: list[Column]) -> None:
+    """As :func:`write_single_csv`, for a table that one task can't sort in memory.
+
+    All tasks sort a range each and keep it below the checkpoint folder.  One
+    task then copies the ranges in order to the file, a row at a time.
+    """
+    shared_root(df.sparkSession)
+    _write_headed_csv(df.orderBy(*order_by).checkpoint().coalesce(1), path)
+
+
+def _write_headed_csv(df: DataFrame, path: str) -> None:
     (
-        one.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", TEXT_TIMESTAMP_FORMAT)
         .option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
