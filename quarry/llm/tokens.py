@@ -5,13 +5,17 @@ piece: pre-tokenizers that never join characters across white space give the
 same ids for the pieces (each with its leading space) as for the whole.  Most
 pieces of a corpus occur many times, so :class:`PieceEncoder` encodes a piece
 once and finds it again by a 64-bit hash, for many texts at a time and without
-making strings of them.  Its memory is bounded: when it is full, it starts
-afresh.  A Python worker keeps its encoder from task to task.
+making strings of them.  Its memory is bounded: when it is full, it keeps the
+pieces that it met again.  A Python worker keeps its encoder from task to task.
+
+Many tokenizers also part a letter from the punctuation behind it.  Their texts
+are cut there too, as "word", "word," and "word." then share a piece.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -19,7 +23,12 @@ import numpy as np
 
 from quarry.llm.shingles import Spans
 
-_CHARS = 1 << 20
+_CHARS = 1 << 18
+_LEARNED = 1 << 13
+
+_LETTER = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+_STOPS = ',.;:!?)"'
+_STOP = np.isin(np.arange(256), [*_STOPS.encode()])
 
 
 class HashTable:
@@ -42,6 +51,12 @@ class HashTable:
             left, at = left[on], (at[on] + np.uint64(1)) & mask
         return found
 
+    def keys(self) -> np.ndarray:
+        """All keys, in the order of their places."""
+        used, keys = self._keys != 0, np.empty(self.size, dtype=np.uint64)
+        keys[self._places[used]] = self._keys[used]
+        return keys
+
     def add(self, keys: np.ndarray) -> None:
         """Give new, distinct keys the next places in order."""
         places = np.arange(self.size, self.size + len(keys), dtype=np.int32)
@@ -67,7 +82,8 @@ class PieceEncoder:
     With ``plain``, the strings of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, capacity: int = 1_800_000, plain: bool = False) -> None:
+    def __init__(self, path: str, capacity: int = 1 << 19, plain: bool = False) -> None:
+        self._stops_apart = False
         self._load(path, plain)
         self._capacity = capacity
         self._forget()
@@ -78,6 +94,9 @@ class PieceEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = plain
+        added = " ".join(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+        if (cutter := self._tokenizer.pre_tokenizer) and not re.search(f"[A-Za-z][{_STOPS}]", added):
+            self._stops_apart = all([p for p, _ in cutter.pre_tokenize_str(f"ab{stop}")] == ["ab", stop] for stop in _STOPS)
 
     def _ids_of(self, pieces: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -86,18 +105,43 @@ class PieceEncoder:
         self._table = HashTable()
         self._ids = np.zeros(1 << 16, dtype=np.uint32)
         self._start = np.zeros(1 << 16, dtype=np.int64)
+        self._again = np.zeros(1 << 16, dtype=bool)
+
+    def _make_room(self) -> None:
+        """Forget the pieces that weren't met again, or all if too many were."""
+        kept = np.flatnonzero(self._again[: self._table.size])
+        if 2 * len(kept) > self._capacity:
+            kept = kept[:0]
+        keys, (ids, lengths) = self._table.keys()[kept], self._ids_at(kept)
+        self._forget()
+        self._add(keys, ids, lengths)
+
+    def _ids_at(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces at the given places, and how many each has."""
+        source = self._start[place]
+        length = self._start[place + 1] - source
+        before = np.cumsum(length) - length
+        return self._ids[np.repeat(source - before, length) + np.arange(length.sum())], length
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        found = self._ids_of(pieces)
-        known = self._table.size
-        used = self._start[known]
-        ends = used + np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
-        if ends[-1] > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), int(ends[-1])), dtype=np.uint32)])
-        if known + len(found) >= len(self._start):
-            self._start = np.concatenate([self._start, np.zeros(max(len(self._start), len(found) + 1), dtype=np.int64)])
-        self._ids[used : ends[-1]] = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(ends[-1] - used))
-        self._start[known + 1 : known + 1 + len(found)] = ends
+        # Few at a time: what a tokenizer returns takes far more memory than the ids.
+        for at in range(0, len(pieces), _LEARNED):
+            found = self._ids_of(pieces[at : at + _LEARNED])
+            lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+            self._add(keys[at : at + _LEARNED], np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(lengths.sum())), lengths)
+
+    def _add(self, keys: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        known, size = self._table.size, self._table.size + len(keys)
+        used = int(self._start[known])
+        end = used + len(ids)
+        if end > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), end), dtype=np.uint32)])
+        if size >= len(self._start):
+            more = max(len(self._start), len(keys) + 1)
+            self._start = np.concatenate([self._start, np.zeros(more, dtype=np.int64)])
+            self._again = np.concatenate([self._again, np.zeros(more, dtype=bool)])
+        self._ids[used:end] = ids
+        self._start[known + 1 : size + 1] = used + np.cumsum(lengths)
         self._table.add(keys)
 
     def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +165,8 @@ class PieceEncoder:
         space = data == 32
         gap = space | (data == 10) | (data == 0)
         cut = np.flatnonzero(space[1:-1] & ~gap[:-2] & ~gap[2:]) + 1
+        if self._stops_apart:
+            cut = np.concatenate([cut, np.flatnonzero(_LETTER[data[:-1]] & _STOP[data[1:]]) + 1])
         # Texts with other white space, or with control characters, stay whole.
         plain = np.array([t.replace("\n", "").isprintable() for t in texts])
         if not plain.all():
@@ -131,20 +177,18 @@ class PieceEncoder:
         end[np.append(first[1:], len(start)) - 1] -= 1
         keys = Spans(data).hashes(start, end) | np.uint64(1 << 63)  # 0 marks free slots
         place = self._table.find(keys)
-        if len(missing := np.flatnonzero(place < 0)):
-            new, at = np.unique(keys[missing], return_index=True)
-            at = missing[at]
-            if self._table.size + len(new) > self._capacity:
-                self._forget()
-                new, at = np.unique(keys, return_index=True)
-                missing = np.arange(len(keys))
-            whole = data.tobytes()
+        new, at = np.unique(keys[place < 0], return_index=True)
+        if self._table.size + len(new) > self._capacity:
+            self._make_room()
+            place = self._table.find(keys)
+            new, at = np.unique(keys[place < 0], return_index=True)
+        missing = np.flatnonzero(place < 0)
+        self._again[place[place >= 0]] = True
+        if len(missing):
+            at, whole = missing[at], data.tobytes()
             self._learn(new, [whole[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
             place[missing] = self._table.find(keys[missing])
-        source = self._start[place]
-        length = self._start[place + 1] - source
-        before = np.cumsum(length) - length
-        ids = self._ids[np.repeat(source - before, length) + np.arange(length.sum())]
+        ids, length = self._ids_at(place)
         return ids, np.add.reduceat(length, first)
 
 
