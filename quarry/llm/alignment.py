@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,7 @@ from quarry.llm.texts import text_groups, texts_of
 from quarry.llm.tokens import PieceEncoder
 from quarry.session import stored
 
-_PIECES = 800_000
+_PIECES = 1 << 19
 
 #: Bytes that a byte-level BPE writes as the character of the same number; the others follow from 256 on.
 _SHOWN = (*range(33, 127), *range(161, 173), *range(174, 256))
@@ -183,6 +184,12 @@ def align(texts: list[str], byte_file: str, piece_file: str) -> Aligned:
     )
 
 
+def align_rows(part: pa.RecordBatch, byte_file: str, piece_file: str) -> Aligned:
+    """Align the texts of a batch, few at a time: the work takes some hundred times their memory, the result little."""
+    found = zip(*(align(texts_of(few), byte_file, piece_file) for few in text_groups([part], 1 << 17)))
+    return Aligned(*(np.concatenate(c) if isinstance(c[0], np.ndarray) else list(chain.from_iterable(c)) for c in found))
+
+
 def token_groups(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """``doc_id`` and ``groups`` of every row of ``docs``, such as ``11,12|7;13|8,9``.
 
@@ -193,7 +200,7 @@ def token_groups(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_groups(batches):
-            groups = [g.decode() for g in align(texts_of(part), byte_file, piece_file).groups]
+            groups = [g.decode() for g in align_rows(part, byte_file, piece_file).groups]
             yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "groups": pa.array(groups, pa.string())})
 
     return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, groups string")
@@ -214,7 +221,7 @@ def link_strength(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for part in text_groups(batches):
-            found = align(texts_of(part), byte_file, piece_file)
+            found = align_rows(part, byte_file, piece_file)
             place, pairs = pd.factorize(found.link_a << 32 | found.link_b)
             times = np.bincount(place, minlength=len(pairs))
             ends = np.append(0, 4 * np.cumsum(found.n_links)).tolist()

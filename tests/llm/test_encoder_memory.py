@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from quarry.llm.alignment import align, align_rows
 from quarry.llm.tokens import PieceEncoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -51,3 +54,16 @@ def test_ids_next_to_punctuation_are_those_of_the_whole_text():
             want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
             ids, counts = PieceEncoder(f"{FOLDER}/{name}", plain=plain).encode_all(texts)
             assert ids.tolist() == sum(want, []) and counts.tolist() == list(map(len, want))
+
+
+def test_rows_are_aligned_few_at_a_time():
+    texts = [f"Text {i}: some words, then {i * i} more." * 50 for i in range(600)]
+    files = (f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model")
+    whole, peaks = align(texts, *files), []
+    for work in (lambda: align(texts, *files), lambda: align_rows(pa.RecordBatch.from_pydict({"text": texts}), *files)):
+        tracemalloc.start()
+        found = work()
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert all(np.array_equal(a, b) for a, b in zip(found, whole))
+    assert 2 * peaks[1] < peaks[0]
