@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import text_groups, texts_of
+from quarry.llm.texts import binaries, text_groups, texts_of
 from quarry.llm.tokens import PieceEncoder
 from quarry.session import stored
 
@@ -224,12 +224,10 @@ def link_strength(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame
             found = align_rows(part, byte_file, piece_file)
             place, pairs = pd.factorize(found.link_a << 32 | found.link_b)
             times = np.bincount(place, minlength=len(pairs))
-            ends = np.append(0, 4 * np.cumsum(found.n_links)).tolist()
-            whole = memoryview(place.astype("<i4").tobytes())
             documents = {
                 "doc_id": part.column("doc_id"), **{n: pa.array(getattr(found, n), pa.int64()) for n in numbers},
                 "groups_sha256": pa.array([sha256(g).hexdigest() if g else "" for g in found.groups], pa.string()),
-                "links": pa.array([whole[s:e] for s, e in zip(ends, ends[1:])], pa.binary()),
+                "links": binaries(place.astype("<i4"), np.cumsum(found.n_links)),
             }
             usual = {"place": pa.array(np.arange(len(pairs), dtype=np.int32)), "pair": pa.array(pairs, pa.int64()), "times": pa.array(times, pa.int64())}
             for columns, size in ((documents, len(part)), (usual, len(pairs))):

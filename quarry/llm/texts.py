@@ -28,3 +28,12 @@ def text_groups(batches: Iterable[pa.RecordBatch], size: int = 1 << 20, column:
 def texts_of(part: pa.RecordBatch) -> list[str]:
     """The texts of a slice, null as an empty one."""
     return pc.fill_null(part.column("text"), "").to_pylist()
+
+
+def binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Binary values that lie one behind the other in ``values``; each ends before the given element.
+
+    ``pa.array`` over a list of memory views would never free what they show.
+    """
+    offsets = np.append(0, values.itemsize * ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])

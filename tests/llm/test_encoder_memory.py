@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from quarry.llm.alignment import align, align_rows
+from quarry.llm.texts import binaries
 from quarry.llm.tokens import PieceEncoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -67,3 +69,11 @@ def test_rows_are_aligned_few_at_a_time():
         tracemalloc.stop()
         assert all(np.array_equal(a, b) for a, b in zip(found, whole))
     assert 2 * peaks[1] < peaks[0]
+
+
+def test_binary_columns_let_go_of_their_values():
+    values = np.arange(6, dtype="<u4")
+    alive, column = weakref.ref(values), binaries(values, np.array([2, 2, 6]))
+    assert column.to_pylist() == [values[:2].tobytes(), b"", values[2:].tobytes()]
+    del values, column
+    assert alive() is None
