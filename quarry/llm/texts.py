@@ -37,3 +37,8 @@ def binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     """
     offsets = np.append(0, values.itemsize * ends).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def elements_of(column: pa.Array, kind: str) -> np.ndarray:
+    """The elements of all binary values of a column, one value behind the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)

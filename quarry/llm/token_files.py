@@ -20,11 +20,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import text_groups, texts_of
+from quarry.llm.texts import binaries, elements_of, text_groups, texts_of
 from quarry.llm.tokens import encoder
 from quarry.session import stored
 
@@ -33,25 +34,46 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 _MASK = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype=np.uint32)
 
 
-def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit integers."""
+def _codes_at(sizes: np.ndarray) -> np.ndarray:
+    """Where the length codes of documents of these sizes stand, as each begins with a control byte of its own."""
+    room = -(-sizes // 4) * 4
+    return np.repeat(np.cumsum(room - sizes) - (room - sizes), sizes) + np.arange(sizes.sum())
+
+
+def encode_documents(ranks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Control bytes and data bytes of the unsigned 32-bit integers of documents, each with where a document's end.
+
+    The documents lie one behind the other in ``ranks``; ``sizes`` counts the integers of each.
+    """
     code = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    padded = np.zeros(-(-len(code) // 4) * 4, dtype=np.uint8)
-    padded[: len(code)] = code
+    control_ends = np.cumsum(-(-sizes // 4))
+    padded = np.zeros(4 * int(control_ends[-1]), dtype=np.uint8)
+    padded[_codes_at(sizes)] = code
     control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return control.tobytes(), data[np.arange(4) <= code[:, None]].tobytes()
+    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) <= code[:, None]]
+    return control, control_ends, data, np.append(0, np.cumsum(code + 1, dtype=np.int64))[np.cumsum(sizes)]
 
 
-def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The integers behind :func:`encode_ranks`."""
-    length = LENGTHS[np.frombuffer(control, dtype=np.uint8)].ravel()[:count]
+def decode_documents(control: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integers that :func:`encode_documents` wrote for documents of these sizes."""
+    length = LENGTHS[control].ravel()[_codes_at(sizes)]
     start = np.cumsum(length) - length
     # Four bytes from every position; what belongs to the next value is masked out.
-    words = np.ndarray((len(data) + 1,), dtype="<u4", buffer=data + b"\0\0\0\0", strides=(1,))
+    words = np.ndarray((len(data) + 1,), dtype="<u4", buffer=data.tobytes() + b"\0\0\0\0", strides=(1,))
     return words[start] & _MASK[length]
 
 
+def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
+    """Control bytes and data bytes of one document."""
+    control, _, data, _ = encode_documents(ranks, np.array([len(ranks)]))
+    return control.tobytes(), data.tobytes()
+
+
+def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
+    """The integers behind :func:`encode_ranks`."""
+    return decode_documents(np.frombuffer(control, dtype=np.uint8), np.frombuffer(data, dtype=np.uint8), np.array([count]))
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> None:
     """Encode ``text``, end every document with ``end_id`` and write the corpus to ``folder``.
 
@@ -70,9 +92,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> N
             if len(own) > len(total):
                 own, total = total, own
             total[: len(own)] += own
-            offsets = np.append(0, 4 * (ends + np.arange(1, len(ends) + 1))).tolist()
-            whole = memoryview(ids.tobytes())
-            values = pa.array([whole[s:e] for s, e in zip(offsets, offsets[1:])], pa.binary())
+            values = binaries(ids, ends + np.arange(1, len(ends) + 1))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), values, pa.nulls(len(part), pa.list_(pa.int64()))], names)
         # The last row of a task holds its count of each id.
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total], pa.list_(pa.int64()))], names)
@@ -93,12 +113,11 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> N
         encoder.cache_clear()  # a worker that encoded before needs its memory for other things now
         number, before = TaskContext.get().partitionId(), 0
         for part in text_groups(batches, column="ids"):
-            ids = [np.frombuffer(i.as_buffer(), dtype="<u4") for i in part.column("ids")]
-            control, data = zip(*(encode_ranks(rank[i]) for i in ids))
-            sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+            sizes = pc.binary_length(part.column("ids")).to_numpy().astype(np.int64) // 4
+            control, control_ends, data, data_ends = encode_documents(rank[elements_of(part.column("ids"), "<u4")], sizes)
             ends = before + np.cumsum(sizes)
-            columns = [pa.array(sizes), pa.array(control, pa.binary()), pa.array(data, pa.binary())]
-            places = [pa.array(np.full(len(ids), number, dtype=np.int32)), pa.array(ends - sizes)]
+            columns = [pa.array(sizes), binaries(control, control_ends), binaries(data, data_ends)]
+            places = [pa.array(np.full(len(part), number, dtype=np.int32)), pa.array(ends - sizes)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns, *places], coded_names)
             before = int(ends[-1])
 
@@ -120,8 +139,9 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_groups(batches, column="data"):
-            coded = zip(*(part.column(c).to_pylist() for c in ("control", "data", "n_tokens")))
-            ids = pa.array([table[decode_ranks(*row)].tobytes() for row in coded], pa.binary())
+            control, data = (elements_of(part.column(c), "u1") for c in ("control", "data"))
+            sizes = part.column("n_tokens").to_numpy()
+            ids = binaries(table[decode_documents(control, data, sizes)], np.cumsum(sizes))
             kept = ["doc_id", "part", "before", "n_tokens"]
             yield pa.RecordBatch.from_arrays([*map(part.column, kept), ids], [*kept, "ids"])
 

@@ -25,9 +25,12 @@ from quarry.llm.shingles import Spans
 
 _CHARS = 1 << 18
 _LEARNED = 1 << 13
+_JOINED = 1 << 8
 
 _LETTER = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"])
-_STOPS = ',.;:!?)"'
+# The second byte of an accented letter from À to ÿ; × and ÷ are between them.
+_ACCENTED = np.isin(np.arange(256), [b for b in range(0x80, 0xC0) if b not in (0x97, 0xB7)])
+_STOPS = ',.;:!?)"#$%&*/-'
 _STOP = np.isin(np.arange(256), [*_STOPS.encode()])
 
 
@@ -95,11 +98,28 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = plain
         added = " ".join(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
-        if (cutter := self._tokenizer.pre_tokenizer) and not re.search(f"[A-Za-z][{_STOPS}]", added):
+        if (cutter := self._tokenizer.pre_tokenizer) and not re.search(f"[A-Za-z][{re.escape(_STOPS)}]", added):
             self._stops_apart = all([p for p, _ in cutter.pre_tokenize_str(f"ab{stop}")] == ["ab", stop] for stop in _STOPS)
 
     def _ids_of(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        """The ids of each piece.  Single words go through the tokenizer in lines of many, which takes far less time."""
+        found: list[list[int]] = [[]] * len(pieces)
+        single = [p[:1] == " " and p[1:].isalpha() for p in pieces]
+        alone = [i for i, word in enumerate(single) if not word]
+        words = [i for i, word in enumerate(single) if word]
+        lines = [words[i : i + _JOINED] for i in range(0, len(words), _JOINED)]
+        joined = ["".join([pieces[i] for i in line]) for line in lines]
+        for line, e in zip(lines, self._tokenizer.encode_batch(joined, add_special_tokens=False)):
+            ids, of_word = e.ids, e.word_ids
+            if not ids or of_word[-1] != len(line) - 1:
+                alone += line  # the tokenizer parts some of these words
+                continue
+            ends = np.searchsorted(of_word, np.arange(len(line) + 1)).tolist()
+            for i, start, end in zip(line, ends, ends[1:]):
+                found[i] = ids[start:end]
+        for i, e in zip(alone, self._tokenizer.encode_batch_fast([pieces[i] for i in alone], add_special_tokens=False)):
+            found[i] = e.ids
+        return found
 
     def _forget(self) -> None:
         self._table = HashTable()
@@ -166,7 +186,9 @@ class PieceEncoder:
         gap = space | (data == 10) | (data == 0)
         cut = np.flatnonzero(space[1:-1] & ~gap[:-2] & ~gap[2:]) + 1
         if self._stops_apart:
-            cut = np.concatenate([cut, np.flatnonzero(_LETTER[data[:-1]] & _STOP[data[1:]]) + 1])
+            letter = _LETTER[data]
+            letter[1:] |= (data[:-1] == 0xC3) & _ACCENTED[data[1:]]
+            cut = np.concatenate([cut, np.flatnonzero(letter[:-1] & _STOP[data[1:]]) + 1])
         # Texts with other white space, or with control characters, stay whole.
         plain = np.array([t.replace("\n", "").isprintable() for t in texts])
         if not plain.all():

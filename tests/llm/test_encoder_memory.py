@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm.alignment import align, align_rows
 from quarry.llm.texts import binaries
+from quarry.llm.token_files import decode_documents, encode_documents
 from quarry.llm.tokens import PieceEncoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -77,3 +78,26 @@ def test_binary_columns_let_go_of_their_values():
     assert column.to_pylist() == [values[:2].tobytes(), b"", values[2:].tobytes()]
     del values, column
     assert alive() is None
+
+
+def test_words_are_encoded_in_lines_of_many():
+    encoder, calls = PieceEncoder(f"{FOLDER}/word_bpe_49k.json"), []
+    tokenizer = encoder._tokenizer
+
+    class Counted:
+        def __getattr__(self, name):
+            return lambda texts, **how: calls.extend(texts) or getattr(tokenizer, name)(texts, **how)
+
+    encoder._tokenizer = Counted()
+    # Made-up words; the tokenizer parts a letter from the mark behind it.
+    text = "a " + " ".join(f"{a}{b}{a}\u00e9{end}" for a in "bcdfghklmn" for b in "aeiou" for end in ("", ".", "$$$", "&&"))
+    ids, _ = encoder.encode_all([text])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids and len(calls) < 10
+
+
+def test_ranks_of_many_documents_come_back():
+    ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1, 3, 4], dtype=np.uint32)
+    sizes = np.array([5, 0, 1, 3])
+    control, control_ends, data, data_ends = encode_documents(ranks, sizes)
+    assert control_ends.tolist() == [2, 2, 3, 4] and data_ends.tolist() == [9, 9, 13, 19]
+    assert decode_documents(control, data, sizes).tolist() == ranks.tolist()
