@@ -1,21 +1,26 @@
-"""Longest passages that files of the text corpus share, found by prefix doubling.
+"""Longest passages that files of the text corpus share.
 
-Every word of a file has a place.  A passage of twice a known length is named by
-the names of its halves, so passages of 1, 2, 4, 8 … words are compared by two
-hashes each, whatever their length.  Only places whose passage also stands in another file
-go on to the next length: a longer shared passage begins and ends with shorter ones.
+Every word of a file has a place.  Passages of up to 16 words are compared by
+hashes, which blocks of a file's words give without a join.  The search begins
+with 16 words and goes down; a file leaves it at the first length that it shares
+with another file, so the many short passages that files share are never listed.
 
-A passage of any other length is covered by two overlapping ones of the greatest
-power of two that fits.  The exact length for each file is then found by halving:
+Only places whose passage of 16 words also stands in another file go on to longer
+ones.  A passage of twice a known length is named by the names of its halves, and a
+passage of any other length is covered by two overlapping ones of the greatest such
+length that fits.  The exact length for each file is then found by halving:
 each step tests one length per file, for all files together.
 
-Every step is an aggregation and a join by place; no task needs a whole file.
+No step needs a whole file in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,26 +29,125 @@ from quarry.operators.ordering import global_row_number
 from quarry.session import stored
 
 _BLOCK = 4096
+_WORDS = 1 << 16  # words of a file that are hashed together
+_PART = 64  # words of a file that are looked up together
+_GROUP = 1 << 19  # passages that are compared in one group
+_STEPS = 4
+_SPAN = 1 << _STEPS  # words of the longest passages that are hashed at once
 _NAME = ["name1", "name2"]
+_FACTORS = np.random.default_rng(16).integers(1 << 62, size=(2, _SPAN), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_RUN = np.dtype([("name1", "<i8"), ("name2", "<i4"), ("at", "<i4")])
 
 
-def word_places(corpus: DataFrame) -> DataFrame:
-    """``file_uri``, ``place`` and ``word`` for every word of ``corpus`` (``file_uri``, ``line_no``, ``line``).
+def _placed_lines(corpus: DataFrame, files: DataFrame) -> DataFrame:
+    """``file``, ``start`` and ``words`` for every line of ``corpus`` (``file_uri``, ``line_no``, ``line``) with a word.
 
-    ``place`` counts a file's words from 0, its lines in the order of ``line_no``.
-    Words are counted by blocks of lines first, so a long file is never in one task.
+    ``start`` is the place of the line's first word.  Places count a file's words
+    from 0, its lines in the order of ``line_no``.  Words are counted within blocks of
+    lines first, so a long file is never in one task.
     """
-    lines = corpus.select("file_uri", "line_no", alnum_tokens("line").alias("words")).filter(F.size("words") > 0)
-    lines = lines.withColumn("block", F.floor(F.col("line_no") / _BLOCK))
-    earlier = (Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file_uri", "block").agg(F.sum(F.size("words")).alias("n")).select(
-        "file_uri", "block", F.coalesce(F.sum("n").over(Window.partitionBy("file_uri").orderBy("block").rowsBetween(*earlier)), F.lit(0)).alias("first")
-    )
-    within = F.sum(F.size("words")).over(Window.partitionBy("file_uri", "block").orderBy("line_no").rowsBetween(*earlier))
-    placed = lines.withColumn("before", F.coalesce(within, F.lit(0))).join(blocks, ["file_uri", "block"])
-    return placed.select("file_uri", (F.col("first") + F.col("before")).alias("start"), F.posexplode("words").alias("at", "word")).select(
-        "file_uri", (F.col("start") + F.col("at")).alias("place"), "word"
-    )
+    lines = corpus.join(files, "file_uri").select("file", "line_no", alnum_tokens("line").alias("words")).withColumn("count", F.size("words"))
+    lines = lines.filter("count > 0").withColumn("block", F.floor(F.col("line_no") / _BLOCK))
+
+    def earlier(count: str, within: list[str], order: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(count).over(window), F.lit(0))
+
+    lines = stored(lines.select("file", "block", earlier("count", ["file", "block"], "line_no").alias("before"), "count", "words"), "passage-lines")
+    blocks = lines.groupBy("file", "block").agg(F.sum("count").alias("n")).select("file", "block", earlier("n", ["file"], "block").alias("first"))
+    return lines.join(blocks, ["file", "block"]).select("file", (F.col("first") + F.col("before")).alias("start"), "words")
+
+
+def _word_blocks(lines: DataFrame) -> DataFrame:
+    """``file``, ``start`` and hashed ``words`` of blocks of ``_WORDS`` words, each with the words that its last passages need."""
+    size, beyond = F.lit(_WORDS), _SPAN - 1
+    touched = F.sequence(F.floor(F.greatest(F.col("start") - beyond, F.lit(0)) / size), F.floor((F.col("start") + F.size("words") - 1) / size))
+    pieces = lines.select("file", "start", F.transform("words", lambda word: F.xxhash64(word)).alias("words"), F.explode(touched).alias("block"))
+    pieces = pieces.withColumn("at", F.greatest("start", F.col("block") * size))
+    piece = F.slice("words", (F.col("at") - F.col("start") + 1).cast("int"), ((F.col("block") + 1) * size + beyond - F.col("at")).cast("int"))
+    blocks = pieces.groupBy("file", "block").agg(F.sort_array(F.collect_list(F.struct("at", piece.alias("words")))).alias("pieces"))
+    return blocks.select("file", (F.col("block") * size).alias("start"), F.flatten("pieces.words").alias("words"))
+
+
+def _hashed(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit and a 32-bit hash of the passage of ``length`` words at each of the first ``_WORDS`` places."""
+    count = max(0, min(_WORDS, len(words) - length + 1))
+    words = words.view(np.uint64)
+    first, second = (sum((words[i : i + count] * row[i] for i in range(length)), np.zeros(count, np.uint64)) for row in _FACTORS)
+    return first.view(np.int64), (second >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
+    for batch in batches:
+        words = batch.column("words")
+        rest = batch.select([name for name in batch.schema.names if name != "words"]).to_pylist()
+        for i, row in enumerate(rest):
+            yield row, words[i].values.to_numpy()
+
+
+def _all_places(blocks: DataFrame, length: int) -> DataFrame:
+    """``file``, ``place`` and names of every passage of ``length`` words."""
+
+    def spread(batches):
+        for row, words in _block_rows(batches):
+            first, second = _hashed(words, length)
+            places = np.arange(len(first)) + row["start"]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(first), row["file"])), pa.array(places), pa.array(first), pa.array(second.astype(np.int64))], ["file", "place", *_NAME]
+            )
+
+    return blocks.mapInArrow(spread, "file long, place long, name1 long, name2 long")
+
+
+def _shared_by(blocks: DataFrame, length: int, groups: int) -> DataFrame:
+    """Passages of ``length`` words that a file marked ``open`` shares with any other file.
+
+    One row per such file and passage: ``file``, ``place`` (one of them), names and
+    ``files``, the number of files that hold the passage.  Each block sends a passage
+    once, so a frequent one never fills a group.
+    """
+    edges = np.array([(i << 64) // groups - (1 << 63) for i in range(groups)], np.int64)
+
+    def dealt(batches):
+        for row, words in _block_rows(batches):
+            first, second = _hashed(words, length)
+            names, at = np.unique(first, return_index=True)
+            runs = np.empty(len(names), _RUN)
+            runs["name1"], runs["name2"], runs["at"] = names, second[at], at
+            cuts = np.append(np.searchsorted(names, edges), len(names))
+            used = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_pydict({
+                "group": pa.array(used, pa.int64()), "file": pa.array(np.full(len(used), row["file"])), "start": pa.array(np.full(len(used), row["start"])),
+                "open": pa.array(np.full(len(used), row["open"])), "runs": pa.array([runs[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary()),
+            })
+
+    def compared(table: pa.Table) -> pa.Table:
+        packed = [np.frombuffer(run, _RUN) for run in table["runs"].to_pylist()]
+        runs, sent = np.concatenate(packed), np.repeat(np.arange(len(packed)), [len(run) for run in packed])
+        file, start, is_open = (table[name].to_numpy() for name in ("file", "start", "open"))
+        order = np.argsort(runs["name1"])
+        names = runs["name1"][order]
+        # Most passages stand in one block only; the others are sorted by file.
+        twin = names[1:] == names[:-1]
+        order = order[np.append(twin, False) | np.insert(twin, 0, False)]
+        runs, sent = runs[order], sent[order]
+        order = np.lexsort((file[sent], runs["name2"], runs["name1"]))
+        runs, sent = runs[order], sent[order]
+        held = file[sent]
+        new = np.ones(len(runs), bool)
+        new[1:] = (runs["name1"][1:] != runs["name1"][:-1]) | (runs["name2"][1:] != runs["name2"][:-1])
+        new_file = new.copy()
+        new_file[1:] |= held[1:] != held[:-1]
+        passage = np.cumsum(new) - 1
+        files = np.bincount(passage[new_file], minlength=1)[passage] if len(runs) else passage
+        kept = new_file & (files > 1) & is_open[sent].astype(bool)
+        return pa.table({
+            "file": held[kept], "place": start[sent[kept]] + runs["at"][kept], "name1": runs["name1"][kept],
+            "name2": runs["name2"][kept].astype(np.int64), "files": files[kept].astype(np.int64),
+        })
+
+    sent = blocks.mapInArrow(dealt, "group long, file long, start long, open boolean, runs binary")
+    return sent.groupBy("group").applyInArrow(compared, "file long, place long, name1 long, name2 long, files long")
 
 
 def _names(*parts: tuple[Column, Column]) -> list[Column]:
@@ -66,18 +170,12 @@ def _of_length(levels: DataFrame, lengths: DataFrame) -> DataFrame:
     return _shared(named, "length")
 
 
-def longest_shared_passages(corpus: DataFrame) -> DataFrame:
-    """``file_uri``, ``passage``, ``tokens`` and ``files`` for each file that shares a word with another.
+def _long_passages(now: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The longest shared passages, given all places (``file``, ``place``, names) of the shared ones of ``_SPAN`` words.
 
-    ``passage`` is the longest run of words of the file that another file holds
-    too, the smallest as text if there are several.  ``files`` counts the files
-    that hold it.  Letter case, punctuation and line breaks don't matter.
+    Returns the passages of each file (``file``, ``length``, names), and one place of each passage with its number of ``files``.
     """
-    uris = stored(global_row_number(corpus.select("file_uri").distinct(), [F.col("file_uri")], "file"), "passage-files")
-    words = stored(word_places(corpus).join(uris, "file_uri").select("file", "place", "word"), "passage-words")
-
-    span, found = 1, []
-    now = stored(_shared(words.select("file", "place", *_names((F.col("word"), F.col("word"))))), "passages")
+    span, found = _SPAN, []
     while not found or not now.isEmpty():
         found.append(now.withColumn("span", F.lit(span).cast("long")))
         after = now.select("file", (F.col("place") - span).alias("place"), *(F.col(name).alias(f"next_{name}") for name in _NAME))
@@ -88,19 +186,72 @@ def longest_shared_passages(corpus: DataFrame) -> DataFrame:
     levels = reduce(DataFrame.unionByName, found)
 
     best = stored(levels.groupBy("file").agg(F.max("span").alias("span")).withColumn("length", F.col("span")), "passage-lengths")
-    for more in (1 << step for step in reversed(range(len(found) - 1))):
+    for more in (1 << step for step in reversed(range(_STEPS + len(found) - 1))):
         tried = best.filter(F.col("span") > more).withColumn("length", F.col("length") + more)
         longer = _of_length(levels, tried.select("span", "length")).select("file", "length").distinct()
         reached = tried.join(longer, ["file", "length"], "left_semi").select("file", F.col("length").alias("longer"))
         best = stored(best.join(reached, "file", "left").select("file", "span", F.coalesce("longer", "length").alias("length")), "passage-lengths")
 
-    # Each passage is spelled out once, from one of the places where it stands.
     passages = stored(_of_length(levels, best.select("span", "length")), "longest-passages")
     wanted = passages.join(best, ["file", "length"]).select("file", "length", *_NAME).distinct()
     once = passages.groupBy("length", *_NAME).agg(F.min(F.struct("file", "place")).alias("at"), F.count_distinct("file").alias("files"))
-    once = once.join(wanted.select("length", *_NAME).distinct(), ["length", *_NAME], "left_semi")
-    places = once.select("length", *_NAME, "files", "at.file", F.explode(F.expr("sequence(at.place, at.place + length - 1)")).alias("place"))
-    spelled = places.join(words, ["file", "place"]).groupBy("length", *_NAME, "files").agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))
-    texts = spelled.select("length", *_NAME, F.struct(F.array_join("words.word", " ").alias("passage"), "files").alias("found"))
+    return wanted, once.join(wanted.select("length", *_NAME).distinct(), ["length", *_NAME], "left_semi")
+
+
+def _listed(shared: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The same two tables as :func:`_long_passages`, for passages of one ``length`` as :func:`_shared_by` gives them."""
+    shared = shared.withColumn("length", F.lit(length).cast("long"))
+    once = shared.groupBy("length", *_NAME).agg(F.min(F.struct("file", "place")).alias("at"), F.max("files").alias("files"))
+    return shared.select("file", "length", *_NAME), once
+
+
+def _spelled(once: DataFrame, lines: DataFrame) -> DataFrame:
+    """``length``, names, ``files`` and text (``passage``) of passages, read at the place ``at``."""
+
+    def parts(start: Column, count: Column) -> Column:
+        return F.explode(F.sequence(F.floor(start / _PART), F.floor((start + count - 1) / _PART))).alias("part")
+
+    asked = once.select("length", *_NAME, "files", "at.file", "at.place", parts(F.col("at.place"), F.col("length")))
+    held = lines.select("file", "start", "words", parts(F.col("start"), F.size("words")))
+    both = held.join(asked, ["file", "part"])
+    both = both.withColumn("from", F.greatest("start", "place", F.col("part") * _PART)).withColumn(
+        "to", F.least(F.col("start") + F.size("words"), F.col("place") + F.col("length"), (F.col("part") + 1) * _PART)
+    )
+    piece = F.slice("words", (F.col("from") - F.col("start") + 1).cast("int"), (F.col("to") - F.col("from")).cast("int"))
+    pieces = both.filter(F.col("from") < F.col("to")).select("length", *_NAME, "files", F.struct("from", piece.alias("words")).alias("piece"))
+    texts = pieces.groupBy("length", *_NAME, "files").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    return texts.select("length", *_NAME, "files", F.array_join(F.flatten("pieces.words"), " ").alias("passage"))
+
+
+def longest_shared_passages(corpus: DataFrame) -> DataFrame:
+    """``file_uri``, ``passage``, ``tokens`` and ``files`` for each file that shares a word with another.
+
+    ``passage`` is the longest run of words of the file that another file holds
+    too, the smallest as text if there are several.  ``files`` counts the files
+    that hold it.  Letter case, punctuation and line breaks don't matter.
+    """
+    uris = stored(global_row_number(corpus.select("file_uri").distinct(), [F.col("file_uri")], "file"), "passage-files")
+    lines = _placed_lines(corpus, uris)
+    blocks = stored(_word_blocks(lines), "passage-blocks")
+    groups = 1 + (blocks.agg(F.sum(F.size("words"))).first()[0] or 0) // _GROUP
+
+    shared = stored(_shared_by(blocks.withColumn("open", F.lit(True)), _SPAN, groups), "passages")
+    if shared.isEmpty():
+        found = [_listed(shared, _SPAN)]
+    else:
+        places = _all_places(blocks, _SPAN).join(shared.select(*_NAME).distinct(), _NAME, "left_semi")
+        found = [_long_passages(stored(places, "passages"))]
+    left = stored(blocks.select("file").distinct().join(shared, "file", "left_anti"), "passage-files")
+    for length in reversed(range(1, _SPAN)):
+        if left.isEmpty():
+            break
+        marked = blocks.join(left.withColumn("open", F.lit(True)), "file", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+        shared = stored(_shared_by(marked, length, groups), "passages")
+        found.append(_listed(shared, length))
+        left = stored(left.join(shared, "file", "left_anti"), "passage-files")
+    wanted, once = (reduce(DataFrame.unionByName, part) for part in zip(*found))
+
+    # Each passage is spelled out once, from one of the places where it stands.
+    texts = _spelled(once, lines).select("length", *_NAME, F.struct("passage", "files").alias("found"))
     chosen = wanted.join(texts, ["length", *_NAME]).groupBy("file", "length").agg(F.min("found").alias("found"))
     return chosen.join(uris, "file").select("file_uri", "found.passage", F.col("length").alias("tokens"), "found.files")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
+from quarry.operators import passages
 from quarry.operators.passages import longest_shared_passages
-from quarry.session import read_table
+from quarry.session import read_table, stored
 
 
 def brute_force(rows):
@@ -45,3 +47,30 @@ def test_passages_across_lines_and_of_any_length(spark):
     found = {tuple(r) for r in longest_shared_passages(corpus).collect()}
     assert found == brute_force(corpus.collect()) and {r[2] for r in found} == {1, 7, 13, 40}
     assert longest_shared_passages(corpus.filter("false")).count() == 0
+
+
+def test_short_passages_that_all_files_share_are_not_listed(spark, monkeypatch):
+    # Made-up words, so few that every two or three of them stand together in all files.
+    words = random.Random(3).choices([f"w{i}" for i in range(12)], k=8000)
+    rows = [(f"file{i % 4}", i // 4, " ".join(words[10 * i : 10 * i + 10])) for i in range(800)]
+    corpus = spark.createDataFrame(rows, "file_uri string, line_no long, line string")
+    listed = []
+
+    def counted(df, purpose):
+        table = stored(df, purpose)
+        listed.append(table.count() if purpose == "passages" else 0)
+        return table
+
+    monkeypatch.setattr(passages, "stored", counted)
+    assert {tuple(r) for r in longest_shared_passages(corpus).collect()} == brute_force(corpus.collect())
+    assert sum(listed) < len(words) / 10
+
+
+def test_passages_in_files_of_many_blocks(spark):
+    # Made-up words; one file is a single line, and copies stand where its blocks of 65,536 words meet.
+    short, long = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("s", 12), ("l", 70)))
+    whole = " ".join([*(f"a{i}" for i in range(65_530)), short, *(f"b{i}" for i in range(65_480)), long, "c"])
+    rows = [("whole", 0, whole), ("short", 0, short), ("long", 0, "d " + long[:90]), ("long", 9000, long[90:] + " e")]
+    corpus = spark.createDataFrame(rows, "file_uri string, line_no long, line string")
+    found = {tuple(r) for r in longest_shared_passages(corpus).collect()}
+    assert found == {("whole", long, 70, 2), ("long", long, 70, 2), ("short", short, 12, 2)}
