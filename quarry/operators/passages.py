@@ -1,11 +1,12 @@
 """Longest passages that files of the text corpus share.
 
-Every word of a file has a place.  Passages of up to 16 words are compared by
+Every word of a file has a place.  Passages of up to 8 words are compared by
 hashes, which blocks of a file's words give without a join.  The search begins
-with 16 words and goes down; a file leaves it at the first length that it shares
+with 8 words and goes down; a file leaves it at the first length that it shares
 with another file, so the many short passages that files share are never listed.
+Each length compares all words of the corpus, so there are few of them.
 
-Only places whose passage of 16 words also stands in another file go on to longer
+Only places whose passage of 8 words also stands in another file go on to longer
 ones.  A passage of twice a known length is named by the names of its halves, and a
 passage of any other length is covered by two overlapping ones of the greatest such
 length that fits.  The exact length for each file is then found by halving:
@@ -32,7 +33,7 @@ _BLOCK = 4096
 _WORDS = 1 << 16  # words of a file that are hashed together
 _PART = 64  # words of a file that are looked up together
 _GROUP = 1 << 19  # passages that are compared in one group
-_STEPS = 4
+_STEPS = 3
 _SPAN = 1 << _STEPS  # words of the longest passages that are hashed at once
 _NAME = ["name1", "name2"]
 _FACTORS = np.random.default_rng(16).integers(1 << 62, size=(2, _SPAN), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -55,6 +56,7 @@ def _placed_lines(corpus: DataFrame, files: DataFrame) -> DataFrame:
 
     lines = stored(lines.select("file", "block", earlier("count", ["file", "block"], "line_no").alias("before"), "count", "words"), "passage-lines")
     blocks = lines.groupBy("file", "block").agg(F.sum("count").alias("n")).select("file", "block", earlier("n", ["file"], "block").alias("first"))
+    blocks = stored(blocks, "passage-offsets")  # of known size, so Spark needn't shuffle the lines if it is small
     return lines.join(blocks, ["file", "block"]).select("file", (F.col("first") + F.col("before")).alias("start"), "words")
 
 
@@ -85,26 +87,29 @@ def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.nd
             yield row, words[i].values.to_numpy()
 
 
-def _all_places(blocks: DataFrame, length: int) -> DataFrame:
-    """``file``, ``place`` and names of every passage of ``length`` words."""
+def _all_places(blocks: DataFrame, length: int, shared: DataFrame) -> DataFrame:
+    """``file``, ``place`` and names wherever a passage of ``shared`` stands, which :func:`_shared_by` gives once for each block."""
 
-    def spread(batches):
+    def repeated(batches):
         for row, words in _block_rows(batches):
             first, second = _hashed(words, length)
-            places = np.arange(len(first)) + row["start"]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(first), row["file"])), pa.array(places), pa.array(first), pa.array(second.astype(np.int64))], ["file", "place", *_NAME]
-            )
+            again = np.delete(np.arange(len(first)), np.unique(first, return_index=True)[1])
+            yield pa.RecordBatch.from_pydict({
+                "file": pa.array(np.full(len(again), row["file"])), "start": pa.array(np.full(len(again), row["start"])),
+                "place": pa.array(again + row["start"]), "name1": pa.array(first[again]), "name2": pa.array(second[again].astype(np.int64)),
+            })
 
-    return blocks.mapInArrow(spread, "file long, place long, name1 long, name2 long")
+    others = blocks.mapInArrow(repeated, "file long, start long, place long, name1 long, name2 long")
+    others = others.join(shared.select("file", "start", *_NAME), ["file", "start", *_NAME], "left_semi")
+    return shared.select("file", "place", *_NAME).unionByName(others.select("file", "place", *_NAME))
 
 
 def _shared_by(blocks: DataFrame, length: int, groups: int) -> DataFrame:
     """Passages of ``length`` words that a file marked ``open`` shares with any other file.
 
-    One row per such file and passage: ``file``, ``place`` (one of them), names and
-    ``files``, the number of files that hold the passage.  Each block sends a passage
-    once, so a frequent one never fills a group.
+    One row per passage and block of such a file: ``file``, ``start`` of the block, the
+    first ``place`` in it, names and ``files``, the number of files that hold the passage.
+    Each block sends a passage once, so a frequent one never fills a group.
     """
     edges = np.array([(i << 64) // groups - (1 << 63) for i in range(groups)], np.int64)
 
@@ -140,14 +145,14 @@ def _shared_by(blocks: DataFrame, length: int, groups: int) -> DataFrame:
         new_file[1:] |= held[1:] != held[:-1]
         passage = np.cumsum(new) - 1
         files = np.bincount(passage[new_file], minlength=1)[passage] if len(runs) else passage
-        kept = new_file & (files > 1) & is_open[sent].astype(bool)
+        kept = (files > 1) & is_open[sent].astype(bool)
         return pa.table({
-            "file": held[kept], "place": start[sent[kept]] + runs["at"][kept], "name1": runs["name1"][kept],
+            "file": held[kept], "start": start[sent[kept]], "place": start[sent[kept]] + runs["at"][kept], "name1": runs["name1"][kept],
             "name2": runs["name2"][kept].astype(np.int64), "files": files[kept].astype(np.int64),
         })
 
     sent = blocks.mapInArrow(dealt, "group long, file long, start long, open boolean, runs binary")
-    return sent.groupBy("group").applyInArrow(compared, "file long, place long, name1 long, name2 long, files long")
+    return sent.groupBy("group").applyInArrow(compared, "file long, start long, place long, name1 long, name2 long, files long")
 
 
 def _names(*parts: tuple[Column, Column]) -> list[Column]:
@@ -177,12 +182,15 @@ def _long_passages(now: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     span, found = _SPAN, []
     while not found or not now.isEmpty():
-        found.append(now.withColumn("span", F.lit(span).cast("long")))
         after = now.select("file", (F.col("place") - span).alias("place"), *(F.col(name).alias(f"next_{name}") for name in _NAME))
         doubled = now.join(after, ["file", "place"]).select(
             "file", "place", *_names((F.col("name1"), F.col("name2")), (F.col("next_name1"), F.col("next_name2")))
         )
-        now, span = stored(_shared(doubled), "passages"), 2 * span
+        longer = stored(_shared(doubled), "passages")
+        # Files that share longer passages need these only where another file shares no longer ones.
+        last = now.join(longer.select("file").distinct(), "file", "left_anti").select(*_NAME).distinct()
+        found.append(stored(now.join(last, _NAME, "left_semi").withColumn("span", F.lit(span).cast("long")), "passages"))
+        now, span = longer, 2 * span
     levels = reduce(DataFrame.unionByName, found)
 
     best = stored(levels.groupBy("file").agg(F.max("span").alias("span")).withColumn("length", F.col("span")), "passage-lengths")
@@ -239,8 +247,7 @@ def longest_shared_passages(corpus: DataFrame) -> DataFrame:
     if shared.isEmpty():
         found = [_listed(shared, _SPAN)]
     else:
-        places = _all_places(blocks, _SPAN).join(shared.select(*_NAME).distinct(), _NAME, "left_semi")
-        found = [_long_passages(stored(places, "passages"))]
+        found = [_long_passages(stored(_all_places(blocks, _SPAN, shared), "passages"))]
     left = stored(blocks.select("file").distinct().join(shared, "file", "left_anti"), "passage-files")
     for length in reversed(range(1, _SPAN)):
         if left.isEmpty():
@@ -252,6 +259,6 @@ def longest_shared_passages(corpus: DataFrame) -> DataFrame:
     wanted, once = (reduce(DataFrame.unionByName, part) for part in zip(*found))
 
     # Each passage is spelled out once, from one of the places where it stands.
-    texts = _spelled(once, lines).select("length", *_NAME, F.struct("passage", "files").alias("found"))
+    texts = _spelled(stored(once, "passages-to-spell"), lines).select("length", *_NAME, F.struct("passage", "files").alias("found"))
     chosen = wanted.join(texts, ["length", *_NAME]).groupBy("file", "length").agg(F.min("found").alias("found"))
     return chosen.join(uris, "file").select("file_uri", "found.passage", F.col("length").alias("tokens"), "found.files")

@@ -66,6 +66,18 @@ def test_short_passages_that_all_files_share_are_not_listed(spark, monkeypatch):
     assert sum(listed) < len(words) / 10
 
 
+def test_few_lengths_are_compared_over_the_whole_corpus(spark, monkeypatch):
+    # Made-up words; a and b share 9 words, c and d 12, e and f 20, in which 8 words come again and again.
+    copies = {"ab": [f"s{i}" for i in range(9)], "cd": [f"t{i}" for i in range(12)], "ef": ["r"] * 17 + ["u0", "u1", "u2"]}
+    rows = [(name, i, line) for pair, words in copies.items() for name in pair for i, line in enumerate([f"{name}0 {name}1", " ".join(words), f"{name}2"])]
+    corpus = spark.createDataFrame([*rows, (None, 0, "s0 s1"), ("g", 0, None), ("h", 0, "")], "file_uri string, line_no long, line string")
+    compared, shared_by = [], passages._shared_by
+    monkeypatch.setattr(passages, "_shared_by", lambda blocks, length, groups: compared.append(length) or shared_by(blocks, length, groups))
+    found = {tuple(r) for r in longest_shared_passages(corpus).collect()}
+    assert found == {(name, " ".join(words), len(words), 2) for pair, words in copies.items() for name in pair}
+    assert len(compared) == 1
+
+
 def test_passages_in_files_of_many_blocks(spark):
     # Made-up words; one file is a single line, and copies stand where its blocks of 65,536 words meet.
     short, long = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("s", 12), ("l", 70)))
