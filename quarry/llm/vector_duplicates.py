Near-duplicate vectors: larger cells, and no products of guests with guests

Symptom: op5_embedding_near_dedup took 1872 CPU seconds per GB over 51,282 vectors, 1026 of them in Python and 778 in the JVM.
Evidence: The vectors were cut into 16 cells so small that most rows in them were guests from other cells: 288,464 rows, all compared with all. Vectors went through pandas one array at a time, and a sort by whole vectors brought the results back to the rows.
Fix: The number of cells follows the largest label, guests are compared with vectors at home only, each pair of blocks is one product without its mirror image, vectors are passed as Arrow columns, and equal vectors are found again by two 64-bit hashes.
Effect: at 0.6 GB of input CPU 374 -> 306 s, shuffle 0.19 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 138 -> 68 MB; at 6 GB of input CPU 6864 -> 1069 s, shuffle 3.49 -> 7.78 GB, spill 57.58 -> 0.00 GB, read 1.87 -> 1.88 GB, longest task 199 -> 17 s, peak JVM execution memory of a task 1242 -> 109 MB; with hot keys, at 0.6 GB of input CPU 213 -> 296 s, shuffle 0.14 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 105 -> 69 MB.

@@ -6,9 +6,11 @@ enough may still lie on either side of a border between cells.  They are then
 both within the angle of the limit from that border, so a vector is also sent,
 as a guest, to every earlier cell whose border is that near.  No link is lost.
 
-Within a cell, rows are cut into blocks and every pair of blocks is one matrix
-product, so a large cell is spread over many tasks.  A product hands on counts
-and one link per vector, not all pairs.
+Within a cell, rows are cut into blocks, and each block of vectors at home meets
+every other block once, in one matrix product.  So a large cell is spread over many
+tasks, and guests never meet guests.  A product hands on counts and one link per
+vector, not all pairs.  There are so many cells that one holds about a block of the
+largest label, as smaller ones would mostly hold guests.
 
 Centroids are fitted to at most ``SAMPLE`` vectors, chosen by a hash of their
 ids.  They only steer the work: which links are found doesn't depend on them.
@@ -19,7 +21,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +33,9 @@ SAMPLE, MOST_CELLS = 20_000, 256
 BLOCK = 1024
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
-    rows = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Unit vectors of vectors of one length."""
+    rows = np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # squares of the rest neither overflow nor vanish
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -48,13 +52,13 @@ def spherical_centroids(vectors: np.ndarray, cells: int, steps: int = 10) -> np.
     return centroids
 
 
-def _local_roots(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id that each row of a symmetric link matrix reaches."""
+def _local_roots(rows: np.ndarray, columns: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id that each row reaches over the links between ``rows`` and ``columns``."""
     root = ids.copy()
-    rows, columns = np.nonzero(near)
     while len(rows):
         before = root.copy()
         np.minimum.at(root, rows, before[columns])
+        np.minimum.at(root, columns, before[rows])
         if (root == before).all():
             break
     return root
@@ -75,19 +79,22 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     )
     rows = vectors.filter(F.coalesce(usable, F.lit(False)))
     classes = stored(rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vector-classes")
-    size = classes.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size = classes.groupBy(F.size("embedding").alias("size"), "label").count().orderBy(F.desc("count"), "size").first()
     if size is None:
         centroids = np.zeros((1, 1))
     else:
-        some = classes.filter(F.size("embedding") == size[0]).orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
-        sample = _unit(some.select("embedding").toPandas()["embedding"])
-        centroids = spherical_centroids(sample, int(np.clip((size[1] / 200) ** 0.5, 1, min(MOST_CELLS, len(sample)))))
+        cells = int(np.clip(size["count"] / BLOCK, 1, MOST_CELLS))
+        some = classes.filter(F.size("embedding") == size["size"]).orderBy(F.xxhash64("id"), "id").limit(min(SAMPLE, 1000 * cells))
+        sample = _unit(some.select("embedding").toArrow()["embedding"])
+        centroids = spherical_centroids(sample, min(cells, len(sample)))
     gaps = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)
     reach = (1 - cosine**2) ** 0.5 + 1e-9
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for length, part in pdf.groupby(pdf["embedding"].str.len()):
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["embedding"])
+            for length in lengths.unique().to_pylist():
+                part = batch.filter(pc.equal(lengths, length))
                 # Centroids of another length are cut or filled with zeros; any directions will do.
                 own = np.zeros((len(centroids), length))
                 own[:, : centroids.shape[1]] = centroids[:, :length]
@@ -95,47 +102,52 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
                 product = _unit(part["embedding"]) @ own.T
                 home = product.argmax(axis=1)
                 border = product.max(axis=1, keepdims=True) - product
-                guest = (border <= reach * apart[home]) & (np.arange(len(own)) < home[:, None])
-                row, cell = np.nonzero(guest)
-                row, cell = np.concatenate([np.arange(len(part)), row]), np.concatenate([home, cell])
-                yield part.iloc[row].assign(cell=cell, guest=np.arange(len(row)) >= len(part), length=length)
+                row, cell = np.nonzero((border <= reach * apart[home]) & (np.arange(len(own)) < home[:, None]))
+                row, cell = np.concatenate([np.arange(len(home)), row]), np.concatenate([home, cell])
+                beside = {"cell": cell.astype(np.int32), "guest": np.arange(len(row)) >= len(home), "length": np.full(len(row), length, np.int32)}
+                yield pa.RecordBatch.from_pydict(dict(zip(part.schema.names, part.take(pa.array(row)).columns)) | beside)
 
     kind = dict(classes.dtypes)
     schema = ", ".join(f"{c} {kind[c]}" for c in classes.columns) + ", cell int, guest boolean, length int"
-    placed = stored(classes.mapInPandas(place, schema), "vector-cells")
+    placed = stored(classes.mapInArrow(place, schema), "vector-cells")
     key = ["label", "length", "cell"]
-    blocks = placed.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    blocks = placed.groupBy(*key).agg(
+        F.ceil(F.count_if(~F.col("guest")) / BLOCK).cast("int").alias("homes"), F.ceil(F.count_if("guest") / BLOCK).cast("int").alias("guests")
+    )
+    blocks = stored(blocks.filter("homes > 0"), "vector-blocks")  # of known size, so Spark needn't shuffle the vectors if it is small
+    # The blocks of guests have the numbers after those of vectors at home.
+    block = F.when(F.col("guest"), F.col("homes") + F.pmod(F.xxhash64("id"), "guests")).otherwise(F.pmod(F.xxhash64("id"), "homes")).cast("int")
+    met = F.col("homes") + F.when(F.col("guest"), 0).otherwise(F.col("guests"))
     dealt = (
         placed.join(blocks, key)
         .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+        .select(*key, "id", "copies", "embedding", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
 
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("id")
-        unit, ids, guest, own = (_unit(pdf["embedding"]), pdf["id"].to_numpy(), pdf["guest"].to_numpy(), pdf["block"].to_numpy())
-        near = unit @ unit.T >= cosine
-        near &= ~(guest[:, None] & guest[None])  # two guests meet in the home of one of them
-        if pdf["low"].iloc[0] != pdf["high"].iloc[0]:
-            near &= own[:, None] != own[None]
-        np.fill_diagonal(near, False)
-        links = near @ pdf["copies"].to_numpy(dtype=np.float64)
+    def compare(table: pa.Table) -> pa.Table:
+        unit, ids, copies, block = (_unit(table["embedding"]), *(table[name].to_numpy() for name in ("id", "copies", "block")))
+        low, high = (np.flatnonzero(block == table[name][0].as_py()) for name in ("low", "high"))
+        rows, columns = np.divmod(np.flatnonzero(unit[low] @ unit[high].T >= cosine), max(1, len(high)))
+        rows, columns = low[rows], high[columns]
+        if table["low"][0] == table["high"][0]:
+            rows, columns = rows[rows < columns], columns[rows < columns]
+        links = np.bincount(rows, copies[columns], len(ids)) + np.bincount(columns, copies[rows], len(ids))
         found = links > 0
-        return pd.DataFrame({"id": ids[found], "links": links[found].astype(np.int64), "root": _local_roots(near, ids)[found]})
+        return pa.table({"id": ids[found], "links": links[found].astype(np.int64), "root": _local_roots(rows, columns, ids)[found]})
 
-    compared = dealt.groupBy(*key, "low", "high").applyInPandas(compare, "id long, links long, root long")
+    compared = dealt.groupBy(*key, "low", "high").applyInArrow(compare, "id long, links long, root long")
     compared = stored(compared, "vector-links")
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
     grouped = connected_components(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    found = classes.join(links, "id", "left").join(grouped, F.col("id") == F.col("node"), "left").select(
-        "label", "embedding",
+    # Equal vectors are found again by two hashes, which are shorter than a vector.
+    name = {"name1": F.xxhash64(F.lit(1), "embedding"), "name2": F.xxhash64(F.lit(2), "embedding")}
+    found = classes.withColumns(name).join(links, "id", "left").join(grouped, F.col("id") == F.col("node"), "left").select(
+        "label", *name,
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
     )
-    linked = rows.select("vec_id", "label", "embedding").join(found, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
+    linked = rows.withColumns(name).select("vec_id", "label", *name).join(found, ["label", *name]).select("vec_id", "n_links", "component_id")
     alone = vectors.filter(~F.coalesce(usable, F.lit(False))).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
     )

@@ -8,9 +8,10 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.llm import url_rules
+from quarry.llm import url_rules, vector_duplicates
 from quarry.llm.components import connected_components
 from quarry.llm.vector_duplicates import near_vectors
+from quarry.session import stored
 
 LISTED = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
 
@@ -108,3 +109,27 @@ def test_vectors_match_brute_force(spark):
     assert [got[i].n_links for i in range(len(rows))] == near.sum(axis=1).tolist()
     assert [got[i].component_id for i in range(len(rows))] == root.tolist()
     assert near_vectors(df.filter(F.lit(False))).count() == 0
+
+
+def test_vectors_of_small_labels_are_not_copied_and_cells_change_no_link(spark, monkeypatch):
+    # Made-up vectors in groups of three near ones; the last rows repeat an id, a vector with -0.0 for 0.0, and a whole row.
+    draw, rows = np.random.default_rng(5), []
+    for i in range(3000):
+        base = draw.normal(size=8) if i % 3 == 0 else base
+        rows.append((i, (base + draw.normal(size=8) * 0.04).tolist(), i // 3 % 8))
+    rows += [(7, rows[30][1], rows[30][2]), (4000, [0.0] * 7 + [1.0], 0), (4001, [-0.0] * 7 + [1.0], 0), rows[5]]
+    rows += [(5000, draw.normal(size=8).tolist(), 9) for _ in range(100)]  # one id for many vectors leaves other blocks empty
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    placed = []
+
+    def counted(table, purpose):
+        table = stored(table, purpose)
+        placed.extend([table.count()] if purpose == "vector-cells" else [])
+        return table
+
+    monkeypatch.setattr(vector_duplicates, "stored", counted)
+    found = sorted(near_vectors(df).collect())
+    assert placed == [len(rows) - 3]
+    assert [(r.n_links > 0, r.component_id) for r in found if r.vec_id in (4000, 4001)] == [(True, 4000)] * 2
+    monkeypatch.setattr(vector_duplicates, "BLOCK", 40)
+    assert sorted(near_vectors(df).collect()) == found and placed[1] > len(rows)
